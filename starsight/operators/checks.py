@@ -185,3 +185,5 @@ SELECT CAST(count(*) AS BIGINT) AS total_lines,
        CAST(sum(sales_amount) FILTER (WHERE order_date IS NOT NULL) AS BIGINT) AS dated_sales
 FROM fact_sales
 """
+
+SCAN_TABLE_SQL = "SELECT * FROM fact_sales"

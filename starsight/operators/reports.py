@@ -380,3 +380,5 @@ SELECT product_name, category, subcategory, cost, first_order_date, last_order_d
 FROM agg WHERE first_order_date <> last_order_date
 """
 )
+
+CUSTOMER_REPORT_SNAPSHOT_SQL = f"SELECT DATE '2025-01-01' AS as_of, * FROM ({CUSTOMER_REPORT_SQL})"

@@ -277,3 +277,16 @@ SELECT CASE WHEN total_sales > 50000 THEN 'High PerFormance'
        CAST(count(*) AS BIGINT) AS total_products, CAST(sum(total_sales) AS BIGINT) AS total_sales
 FROM g GROUP BY 1
 """
+
+
+def _matrix_sql() -> str:
+    from starsight.operators.reports import CUSTOMER_REPORT_SQL
+
+    return (
+        "SELECT age_bin, customer_segment, CAST(count(*) AS BIGINT) AS total_customers, "
+        f"CAST(sum(total_sales) AS BIGINT) AS total_sales FROM ({CUSTOMER_REPORT_SQL}) "
+        "WHERE customer_key IS NOT NULL GROUP BY 1, 2"
+    )
+
+
+CUSTOMER_AGE_SEGMENT_MATRIX_SQL = _matrix_sql()

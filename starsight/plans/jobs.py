@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsight.operators import checks, performance, reports, segments, trends
+from starsight.plans import warehouse
+from starsight.sources import landing as landing_files
 from starsight.sources import read_star, read_table
 
 # Standard run parameters.
@@ -236,3 +238,130 @@ def replayed_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_control_totals(spark: SparkSession, folder: str) -> DataFrame:
     t = read_star(spark, folder)
     return checks.warehouse_control_totals(t.sales, t.customers, t.products)
+
+
+# Warehouse loads and publication.  Tables built from a source folder live under
+# warehouse.default_location(spark, folder), registered in default_database(folder).
+def _location(spark: SparkSession, folder: str) -> str:
+    return warehouse.default_location(spark, folder)
+
+
+def load_customers_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh of dim_customers from the landing files; bad lines quarantined."""
+    return warehouse.load_entity(spark, read_star(spark, folder).landing, "customers", _location(spark, folder))
+
+
+def load_products_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh of dim_products from the landing files; bad lines quarantined."""
+    return warehouse.load_entity(spark, read_star(spark, folder).landing, "products", _location(spark, folder))
+
+
+def load_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh of fact_sales from the landing files; bad lines quarantined."""
+    return warehouse.load_entity(spark, read_star(spark, folder).landing, "sales", _location(spark, folder))
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landing line the three loads reject, written to the quarantine table."""
+    return warehouse.quarantine_bad_lines(spark, read_star(spark, folder).landing, _location(spark, folder))
+
+
+def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse from the folder's landing lines; rows loaded and rejected."""
+    return warehouse.load_warehouse(
+        spark, read_star(spark, folder).landing, warehouse.default_database(folder), _location(spark, folder)
+    )
+
+
+def landing_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return landing_files.landing_file_summary(read_star(spark, folder).landing)
+
+
+def merge_customer_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the landed customer lines into the folder's customer register."""
+    t = read_star(spark, folder)
+    path = f"{_location(spark, folder)}/merged/dim_customers"
+    return warehouse.merge_files(spark, t.customers, t.landing, "customers", "customer_key", path)
+
+
+def merge_product_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the landed product lines into the folder's product catalogue."""
+    t = read_star(spark, folder)
+    path = f"{_location(spark, folder)}/merged/dim_products"
+    return warehouse.merge_files(spark, t.products, t.landing, "products", "product_key", path)
+
+
+def publish_customer_report_view(spark: SparkSession, folder: str, as_of=CLOSE_DATE, name: str = "customer_report") -> DataFrame:
+    """Publish the customer report as a live view over the folder's tables and read it.
+
+    The view is first created under a working name and then renamed, as a release
+    would do."""
+    db = warehouse.default_database(folder) + "_published"
+    warehouse.register_source_tables(spark, db, folder, ("fact_sales", "dim_customers"))
+    spark.sql(f"DROP VIEW IF EXISTS `{db}`.`{name}`")
+    warehouse.publish_report_view(spark, db, f"{name}_draft", as_of=as_of)
+    return warehouse.rename_view(spark, db, f"{name}_draft", name)
+
+
+def export_customer_report_csv(spark: SparkSession, folder: str, as_of=CLOSE_DATE) -> DataFrame:
+    """Write the customer report as header CSV files and read it back."""
+    path = f"{_location(spark, folder)}/exports/customer_report_csv"
+    return warehouse.export_csv(spark, customer_report(spark, folder, as_of), path)
+
+
+def customer_report_snapshot(spark: SparkSession, folder: str, as_of=CLOSE_DATE) -> DataFrame:
+    """Store the customer report as the ``as_of`` partition of its history table."""
+    path = f"{_location(spark, folder)}/history/customer_report"
+    return warehouse.snapshot(spark, customer_report(spark, folder, as_of), as_of, path)
+
+
+def dedupe_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the order lines with exact repeats collapsed, as a cleaned fact table."""
+    path = f"{_location(spark, folder)}/fact_sales_clean"
+    return warehouse.replace_table(spark, checks.dedupe_sales_lines(read_star(spark, folder).sales), path, staged=False)
+
+
+def refresh_sales_marts(spark: SparkSession, folder: str, as_of=CLOSE_DATE) -> DataFrame:
+    """Recompute the thirteen core analyses and replace one result table each."""
+    builders = {
+        "sales_by_year": lambda: sales_by_year(spark, folder),
+        "sales_by_month": lambda: sales_by_month(spark, folder),
+        "sales_by_period_label": lambda: sales_by_period_label(spark, folder),
+        "monthly_running_sales": lambda: monthly_running_sales(spark, folder),
+        "yearly_running_sales": lambda: yearly_running_sales(spark, folder),
+        "product_yearly_performance": lambda: product_yearly_performance(spark, folder),
+        "category_share": lambda: category_share(spark, folder),
+        "product_cost_segments": lambda: product_cost_segments(spark, folder),
+        "customer_segments": lambda: customer_segments(spark, folder),
+        "customer_report": lambda: customer_report(spark, folder, as_of),
+        "multi_date_products": lambda: multi_date_products(spark, folder),
+        "product_report_total_cost": lambda: product_report_total_cost(spark, folder, as_of),
+        "product_report": lambda: product_report(spark, folder, as_of),
+    }
+    return warehouse.refresh_tables(spark, builders, f"{_location(spark, folder)}/marts")
+
+
+def _marts_sql() -> str:
+    sources = {
+        "sales_by_year": trends.SALES_BY_YEAR_SQL,
+        "sales_by_month": trends.SALES_BY_MONTH_SQL,
+        "sales_by_period_label": trends.SALES_BY_PERIOD_LABEL_SQL,
+        "monthly_running_sales": trends.MONTHLY_RUNNING_SALES_SQL,
+        "yearly_running_sales": trends.YEARLY_RUNNING_SALES_SQL,
+        "product_yearly_performance": performance.PRODUCT_YEARLY_PERFORMANCE_SQL,
+        "category_share": performance.CATEGORY_SHARE_SQL,
+        "product_cost_segments": segments.PRODUCT_COST_SEGMENTS_SQL,
+        "customer_segments": segments.CUSTOMER_SEGMENTS_SQL,
+        "customer_report": reports.CUSTOMER_REPORT_SQL,
+        "multi_date_products": reports.MULTI_DATE_PRODUCTS_SQL,
+        "product_report_total_cost": reports.PRODUCT_REPORT_TOTAL_COST_SQL,
+        "product_report": reports.PRODUCT_REPORT_SQL,
+    }
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, CAST((SELECT count(*) FROM ({sql})) AS BIGINT) AS row_count"
+        for name, sql in sources.items()
+    )
+
+
+# Reference SQL (DuckDB): the row count of each mart table.
+REFRESH_SALES_MARTS_SQL = _marts_sql()
