@@ -49,24 +49,71 @@ CUSTOMER_REPORT_COLUMNS = [
 _LINE_COLUMNS = ["customer_key", "order_number", "product_key", "order_date", "sales_amount", "quantity"]
 
 
-def _customer_figures(lines: DataFrame, by: list) -> DataFrame:
-    return lines.groupBy(*by).agg(
-        F.countDistinct("order_number").alias("total_orders"),
-        F.sum("sales_amount").cast("bigint").alias("total_sales"),
-        F.countDistinct("product_key").alias("total_products"),
+def customer_state(lines: DataFrame) -> DataFrame:
+    """Mergeable per-customer state of dated lines: one row per (customer_key, kind,
+    value), where kind 'order' rows carry an order number with that order's sums and
+    dates, and kind 'product' rows a product key.
+
+    Distinct orders and products of any set of customers are then plain row counts (or
+    distinct counts across customers), and two states merge by regrouping, which lets
+    batch, streaming and incremental runs share one roll-up.  Each line expands into
+    two rows in one scan, the same work Spark's own rewrite of two distinct counts does.
+    """
+    tagged = lines.select(
+        "customer_key",
+        F.inline(
+            F.array(
+                F.struct(
+                    F.lit("order").alias("kind"),
+                    F.col("order_number").alias("value"),
+                    F.col("sales_amount").cast("bigint").alias("sales"),
+                    F.col("quantity").cast("bigint").alias("quantity"),
+                    F.col("order_date").alias("first_order_date"),
+                    F.col("order_date").alias("last_order_date"),
+                ),
+                F.struct(
+                    F.lit("product").alias("kind"),
+                    F.col("product_key").cast("string").alias("value"),
+                    F.lit(None).cast("bigint").alias("sales"),
+                    F.lit(None).cast("bigint").alias("quantity"),
+                    F.lit(None).cast("date").alias("first_order_date"),
+                    F.lit(None).cast("date").alias("last_order_date"),
+                ),
+            )
+        ),
+    )
+    return regroup_customer_state(tagged)
+
+
+def regroup_customer_state(state: DataFrame) -> DataFrame:
+    """Collapse state rows (or the union of several states) to one row per
+    (customer_key, kind, value)."""
+    return state.groupBy("customer_key", "kind", "value").agg(
+        F.sum("sales").alias("sales"),
+        F.sum("quantity").alias("quantity"),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+    )
+
+
+def _figures_of_state(state: DataFrame, by: list, distinct: bool) -> DataFrame:
+    def count_kind(kind: str):
+        value = F.when(F.col("kind") == kind, F.col("value"))
+        return F.countDistinct(value) if distinct else F.count(value)
+
+    return state.groupBy(*by).agg(
+        count_kind("order").alias("total_orders"),
+        F.sum("sales").cast("bigint").alias("total_sales"),
+        count_kind("product").alias("total_products"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
     )
 
 
-def customer_report_figures(lines: DataFrame, customers: DataFrame, as_of=None) -> DataFrame:
+def customer_figures_from_state(state: DataFrame, customers: DataFrame, as_of=None) -> DataFrame:
     """Per report row (customer key, number, name, age): distinct orders and products,
-    sums, first and last order dates, before any KPI is derived.
-
-    ``lines`` are already restricted to the dated lines that take part.
-    """
-    lines = lines.select(*_LINE_COLUMNS)
+    sums, first and last order dates, from a regrouped customer state."""
     clock = as_date(as_of)
     dim = (
         customers.where(F.col("customer_key").isNotNull())
@@ -79,7 +126,7 @@ def customer_report_figures(lines: DataFrame, customers: DataFrame, as_of=None)
         .groupBy("customer_key", "customer_number", "customer_name", "age")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    per_key = _customer_figures(lines, ["customer_key"])
+    per_key = _figures_of_state(state, ["customer_key"], distinct=False)
     matched = per_key.join(dim, "customer_key").select(
         "customer_key",
         "customer_number",
@@ -94,13 +141,13 @@ def customer_report_figures(lines: DataFrame, customers: DataFrame, as_of=None)
     )
     known = dim.select("customer_key").distinct()
     orphan_keys = per_key.select("customer_key").join(known, "customer_key", "left_anti")
-    orphan_lines = lines.join(
+    orphan_state = state.join(
         orphan_keys.withColumnRenamed("customer_key", "orphan_key"),
         F.col("customer_key").eqNullSafe(F.col("orphan_key")),
         "left_semi",
     )
     # Grouping by a constant keeps "no unmatched lines" as no row at all.
-    orphans = _customer_figures(orphan_lines.withColumn("unmatched", F.lit(True)), ["unmatched"]).select(
+    orphans = _figures_of_state(orphan_state.withColumn("unmatched", F.lit(True)), ["unmatched"], distinct=True).select(
         F.lit(None).cast("bigint").alias("customer_key"),
         F.lit(None).cast("string").alias("customer_number"),
         F.lit(" ").alias("customer_name"),
@@ -115,6 +162,11 @@ def customer_report_figures(lines: DataFrame, customers: DataFrame, as_of=None)
     return matched.unionByName(orphans)
 
 
+def customer_report_figures(lines: DataFrame, customers: DataFrame, as_of=None) -> DataFrame:
+    """Report figures of the given dated lines (see :func:`customer_state`)."""
+    return customer_figures_from_state(customer_state(lines.select(*_LINE_COLUMNS)), customers, as_of)
+
+
 def customer_kpis(figures: DataFrame, as_of=None, min_months: int = 12, vip_spend: int = 5000, as_written: bool = False) -> DataFrame:
     """Derives bands, segment, lifespan, recency and averages from report figures."""
     clock = as_date(as_of)
@@ -193,6 +245,59 @@ def _product_figures(lines: DataFrame, keys: list[str], approximate: bool = Fals
     )
 
 
+def product_state(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Mergeable state of dated lines per product group (name, category, subcategory,
+    unit cost): one row per (group, kind, value), kind 'order' carrying an order
+    number with that order's sums and dates, kind 'customer' a customer key."""
+    tagged = _product_lines(sales, products).select(
+        *PRODUCT_GROUP,
+        "cost",
+        F.inline(
+            F.array(
+                F.struct(
+                    F.lit("order").alias("kind"),
+                    F.col("order_number").alias("value"),
+                    F.col("sales_amount").cast("bigint").alias("sales"),
+                    F.col("quantity").cast("bigint").alias("quantity"),
+                    F.col("order_date").alias("first_order_date"),
+                    F.col("order_date").alias("last_order_date"),
+                ),
+                F.struct(
+                    F.lit("customer").alias("kind"),
+                    F.col("customer_key").cast("string").alias("value"),
+                    F.lit(None).cast("bigint").alias("sales"),
+                    F.lit(None).cast("bigint").alias("quantity"),
+                    F.lit(None).cast("date").alias("first_order_date"),
+                    F.lit(None).cast("date").alias("last_order_date"),
+                ),
+            )
+        ),
+    )
+    return regroup_product_state(tagged)
+
+
+def regroup_product_state(state: DataFrame) -> DataFrame:
+    return state.groupBy(*PRODUCT_GROUP, "cost", "kind", "value").agg(
+        F.sum("sales").alias("sales"),
+        F.sum("quantity").alias("quantity"),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+    )
+
+
+def product_report_from_state(state: DataFrame, as_of=None, high: int = 50000, mid: int = 10000) -> DataFrame:
+    """The unit-cost product report from a regrouped product state."""
+    figures = state.groupBy(*PRODUCT_GROUP, "cost").agg(
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+        F.count(F.when(F.col("kind") == "customer", F.col("value"))).alias("total_customers"),
+        F.count(F.when(F.col("kind") == "order", F.col("value"))).alias("total_orders"),
+        F.sum("quantity").cast("bigint").alias("total_quantity"),
+        F.sum("sales").cast("bigint").alias("total_sales"),
+    )
+    return _product_kpis(figures, "cost", as_of, high, mid, False)
+
+
 def multi_date_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Data check: product groups (name, category, subcategory, unit cost) sold on more
     than one distinct date, with first and last dates and totals."""

@@ -13,6 +13,9 @@ from starsight.operators import checks, performance, reports, segments, trends
 from starsight.plans import warehouse
 from starsight.sources import landing as landing_files
 from starsight.sources import read_star, read_table
+from starsight.streaming import analyses as stream_analyses
+from starsight.streaming import loads as stream_loads
+from starsight.streaming import runtime
 
 # Standard run parameters.
 CLOSE_DATE = "2025-01-01"  # date that ages, recency and report snapshots are measured at
@@ -365,3 +368,59 @@ def _marts_sql() -> str:
 
 # Reference SQL (DuckDB): the row count of each mart table.
 REFRESH_SALES_MARTS_SQL = _marts_sql()
+
+
+# Stream jobs.  Each reads the folder's fact_sales (or landing_lines) as a file
+# stream, processes whatever has arrived, and returns the current result; a rerun
+# resumes from its checkpoint.
+def _sales_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return runtime.sales_stream(spark, runtime.table_glob(folder, "fact_sales"))
+
+
+def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    run = runtime.stream_run(spark, "monthly_sales", folder)
+    return stream_analyses.stream_monthly_sales(spark, _sales_stream(spark, folder), run)
+
+
+def stream_sales_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    run = runtime.stream_run(spark, "sales_by_year", folder)
+    return stream_analyses.stream_sales_by_year(spark, _sales_stream(spark, folder), run)
+
+
+def stream_monthly_running_sales(spark: SparkSession, folder: str) -> DataFrame:
+    run = runtime.stream_run(spark, "monthly_running_sales", folder)
+    return stream_analyses.stream_monthly_running_sales(spark, _sales_stream(spark, folder), run)
+
+
+def stream_product_yearly_performance(spark: SparkSession, folder: str) -> DataFrame:
+    run = runtime.stream_run(spark, "product_yearly_performance", folder)
+    products = read_star(spark, folder).products
+    return stream_analyses.stream_product_yearly_performance(spark, _sales_stream(spark, folder), products, run)
+
+
+def stream_category_share(spark: SparkSession, folder: str) -> DataFrame:
+    run = runtime.stream_run(spark, "category_share", folder)
+    products = read_star(spark, folder).products
+    return stream_analyses.stream_category_share(spark, _sales_stream(spark, folder), products, run)
+
+
+def stream_customer_report(spark: SparkSession, folder: str, as_of=CLOSE_DATE) -> DataFrame:
+    run = runtime.stream_run(spark, "customer_report", folder)
+    customers = read_star(spark, folder).customers
+    return stream_analyses.stream_customer_report(spark, _sales_stream(spark, folder), customers, run, as_of)
+
+
+def monthly_sales_on_time(spark: SparkSession, folder: str, grace_days: int = GRACE_DAYS) -> DataFrame:
+    run = runtime.stream_run(spark, f"monthly_sales_on_time_{grace_days}", folder)
+    return stream_analyses.stream_monthly_sales_on_time(spark, _sales_stream(spark, folder), run, grace_days)
+
+
+def stream_dedup_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
+    run = runtime.stream_run(spark, "dedup_sales_lines", folder)
+    return stream_loads.stream_dedup_sales_lines(spark, _sales_stream(spark, folder), run)
+
+
+def stream_load_sales_files(spark: SparkSession, folder: str) -> DataFrame:
+    run = runtime.stream_run(spark, "load_sales_files", folder)
+    lines = runtime.landing_stream(spark, runtime.table_glob(folder, "landing_lines"))
+    return stream_loads.stream_load_sales_files(spark, lines, run)

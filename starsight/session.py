@@ -41,11 +41,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     warehouse directory, which is shared storage wherever tables are shared, and is
     registered with the SparkContext so that ``DataFrame.checkpoint`` uses it too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = warehouse_root(spark).rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
