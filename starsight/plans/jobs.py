@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsight.operators import checks, performance, reports, segments, trends
-from starsight.plans import warehouse
+from starsight.operators import basket, checks, clusters, forecast, performance, reports, segments, trends
+from starsight.plans import incremental, warehouse
+from starsight.session import checkpoint_root, source_tag
 from starsight.sources import landing as landing_files
 from starsight.sources import read_star, read_table
 from starsight.streaming import analyses as stream_analyses
@@ -424,3 +425,38 @@ def stream_load_sales_files(spark: SparkSession, folder: str) -> DataFrame:
     run = runtime.stream_run(spark, "load_sales_files", folder)
     lines = runtime.landing_stream(spark, runtime.table_glob(folder, "landing_lines"))
     return stream_loads.stream_load_sales_files(spark, lines, run)
+
+
+# Incremental reports; state is kept under the shared checkpoint folder.
+def _incremental_base(spark: SparkSession, name: str, folder: str) -> str:
+    return f"{checkpoint_root(spark)}/starsight/incremental/{name}/{source_tag(runtime.STATE_VERSION, folder)}"
+
+
+def incremental_customer_report(spark: SparkSession, folder: str, as_of=CLOSE_DATE) -> DataFrame:
+    t = read_star(spark, folder)
+    base = _incremental_base(spark, "customer_report", folder)
+    return incremental.incremental_customer_report(spark, t.sales, t.customers, base, as_of)
+
+
+def incremental_product_report(spark: SparkSession, folder: str, as_of=CLOSE_DATE) -> DataFrame:
+    t = read_star(spark, folder)
+    base = _incremental_base(spark, "product_report", folder)
+    return incremental.incremental_product_report(spark, t.sales, t.products, base, as_of)
+
+
+# Basket analyses, forecast and clusters.
+def frequently_bought_together(spark: SparkSession, folder: str, min_orders: int = MIN_ORDERS) -> DataFrame:
+    return basket.frequently_bought_together(read_star(spark, folder).sales, min_orders)
+
+
+def product_co_purchase_groups(spark: SparkSession, folder: str, min_orders: int = MIN_ORDERS) -> DataFrame:
+    return basket.product_co_purchase_groups(read_star(spark, folder).sales, min_orders)
+
+
+def monthly_sales_forecast(spark: SparkSession, folder: str, horizon: int = 12) -> DataFrame:
+    return forecast.monthly_sales_forecast(read_star(spark, folder).sales, horizon)
+
+
+def customer_rfm_clusters(spark: SparkSession, folder: str, as_of=CLOSE_DATE, k: int = 4) -> DataFrame:
+    t = read_star(spark, folder)
+    return clusters.customer_rfm_clusters(t.sales, t.customers, as_of, k)
