@@ -115,19 +115,17 @@ def read_csv(spark: SparkSession, path: str, struct: T.StructType, sep: str = ",
     df = (
         spark.read.schema(struct)
         .options(header=header, sep=sep, quote="", escape="", mode="FAILFAST", enforceSchema=True)
-        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, lineSep=None)
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)
     )
-    checks = []
+    # The range check replaces the column itself, so it runs wherever the column is read.
     for name, (lo, hi) in (ranges or {}).items():
-        checks.append(
-            F.when(
-                F.col(name).isNotNull() & ~F.col(name).between(lo, hi),
-                F.raise_error(F.concat(F.lit(f"{name} out of range [{lo}, {hi}]: "), F.col(name).cast("string"))),
-            )
+        value = F.col(name)
+        failure = F.raise_error(F.concat(F.lit(f"{name} out of range [{lo}, {hi}]: "), value.cast("string")))
+        df = df.withColumn(
+            name,
+            F.when(value.isNotNull() & ~value.between(lo, hi), failure.cast(df.schema[name].dataType)).otherwise(value),
         )
-    if checks:
-        df = df.withColumn("_checked", F.coalesce(*checks)).drop("_checked")
     return df
 
 
