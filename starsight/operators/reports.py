@@ -13,7 +13,7 @@ merge; the product table is small enough to broadcast and is joined per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsight.functions import (
@@ -26,7 +26,7 @@ from starsight.functions import (
     product_segment,
     year_boundaries,
 )
-from starsight.operators.common import join_products, times, within
+from starsight.operators.common import BROADCAST_ROW_LIMIT, join_products, times, within
 
 CUSTOMER_REPORT_COLUMNS = [
     "customer_key",
@@ -225,7 +225,36 @@ def _product_lines(sales: DataFrame, products: DataFrame, start=None, end=None)
     return join_products(lines, products, PRODUCT_GROUP + ["cost"])
 
 
-def _product_figures(lines: DataFrame, keys: list[str], approximate: bool = False) -> DataFrame:
+def product_groups(products: DataFrame, keys: list[str]) -> DataFrame:
+    """Each catalogue row with a compact ``group_id`` shared by all rows with equal
+    ``keys`` (NULLs equal): the dense rank of the attribute tuple.  The rank is
+    deterministic, so every use of the mapping agrees, and it is computed over the
+    catalogue alone, whose size does not grow with the order lines."""
+    order = [F.col(c).asc_nulls_first() for c in keys]
+    return (
+        products.where(F.col("product_key").isNotNull())
+        .select("product_key", *dict.fromkeys(keys + ["cost"]))
+        .withColumn("group_id", F.dense_rank().over(Window.orderBy(*order)))
+    )
+
+
+def _product_figures(
+    sales: DataFrame, products: DataFrame, keys: list[str], start=None, end=None, approximate: bool = False
+) -> DataFrame:
+    """Figures per product group.  Lines are joined to a (product_key, group_id, cost)
+    mapping and aggregated on the bigint ``group_id``, so the shuffles carry one
+    number instead of the group's text attributes, which are joined back to the
+    aggregated rows from the catalogue."""
+    mapping = product_groups(products, keys)
+    broadcastable = mapping.count() <= BROADCAST_ROW_LIMIT
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if broadcastable else df
+
+    lines = within(sales, start, end).select(
+        "product_key", "customer_key", "order_number", "order_date", "sales_amount", "quantity"
+    )
+    joined = lines.join(side(mapping.select("product_key", "group_id", F.col("cost").alias("line_cost"))), "product_key")
     if approximate:
         from starsight.operators.trends import HLL_LG_K
 
@@ -234,14 +263,32 @@ def _product_figures(lines: DataFrame, keys: list[str], approximate: bool = Fals
     else:
         customers = F.countDistinct("customer_key")
         orders = F.countDistinct("order_number")
-    return lines.groupBy(*keys).agg(
+    figures = joined.groupBy("group_id").agg(
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         customers.alias("total_customers"),
         orders.alias("total_orders"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.sum("sales_amount").cast("bigint").alias("total_sales"),
-        F.sum("cost").cast("bigint").alias("total_cost"),
+        F.sum("line_cost").cast("bigint").alias("total_cost"),
+    )
+    attributes = mapping.select("group_id", *keys).distinct()
+    return figures.join(side(attributes), "group_id").drop("group_id")
+
+
+def multi_date_products(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Data check: product groups (name, category, subcategory, unit cost) sold on more
+    than one distinct date, with first and last dates and totals."""
+    figures = _product_figures(sales, products, PRODUCT_GROUP + ["cost"])
+    return figures.where(F.col("first_order_date") != F.col("last_order_date")).select(
+        *PRODUCT_GROUP,
+        "cost",
+        "first_order_date",
+        "last_order_date",
+        "total_customers",
+        "total_orders",
+        "total_quantity",
+        "total_sales",
     )
 
 
@@ -298,22 +345,6 @@ def product_report_from_state(state: DataFrame, as_of=None, high: int = 50000, m
     return _product_kpis(figures, "cost", as_of, high, mid, False)
 
 
-def multi_date_products(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Data check: product groups (name, category, subcategory, unit cost) sold on more
-    than one distinct date, with first and last dates and totals."""
-    figures = _product_figures(_product_lines(sales, products), PRODUCT_GROUP + ["cost"])
-    return figures.where(F.col("first_order_date") != F.col("last_order_date")).select(
-        *PRODUCT_GROUP,
-        "cost",
-        "first_order_date",
-        "last_order_date",
-        "total_customers",
-        "total_orders",
-        "total_quantity",
-        "total_sales",
-    )
-
-
 def _product_kpis(figures: DataFrame, cost_column: str, as_of, high: int, mid: int, as_written: bool) -> DataFrame:
     clock = as_date(as_of)
     sub = F.col("total_customers").alias("subcategory") if as_written else F.col("subcategory")
@@ -344,7 +375,7 @@ def product_report_total_cost(
     """One KPI row per sold product group (name, category, subcategory) with the unit
     cost summed once per line.  ``as_written`` repeats the customer count in the
     subcategory column, as the original report does."""
-    figures = _product_figures(_product_lines(sales, products), PRODUCT_GROUP)
+    figures = _product_figures(sales, products, PRODUCT_GROUP)
     return _product_kpis(figures, "total_cost", as_of, high, mid, as_written)
 
 
@@ -360,14 +391,14 @@ def product_report(
 ) -> DataFrame:
     """One KPI row per sold product group (name, category, subcategory, unit cost).
     ``start`` and ``end`` restrict the lines to a period of order dates."""
-    figures = _product_figures(_product_lines(sales, products, start, end), PRODUCT_GROUP + ["cost"])
+    figures = _product_figures(sales, products, PRODUCT_GROUP + ["cost"], start, end)
     return _product_kpis(figures, "cost", as_of, high, mid, as_written)
 
 
 def approx_product_report(sales: DataFrame, products: DataFrame, as_of=None, high: int = 50000, mid: int = 10000) -> DataFrame:
     """The unit-cost product report with sketch-estimated distinct customers and orders;
     dates, sums and the segment stay exact."""
-    figures = _product_figures(_product_lines(sales, products), PRODUCT_GROUP + ["cost"], approximate=True)
+    figures = _product_figures(sales, products, PRODUCT_GROUP + ["cost"], approximate=True)
     clock = as_date(as_of)
     return figures.withColumn(
         "lifespan", month_boundaries(F.col("first_order_date"), F.col("last_order_date"))

@@ -21,7 +21,7 @@ from starsight.functions import (
     year_boundaries,
 )
 from starsight.operators.common import customer_copies, dated, join_products, times
-from starsight.operators.reports import PRODUCT_GROUP, _product_figures, _product_lines
+from starsight.operators.reports import PRODUCT_GROUP, _product_lines
 
 
 def product_cost_segments(products: DataFrame, bounds: tuple[int, int, int] = (100, 500, 1000)) -> DataFrame:
