@@ -226,25 +226,28 @@ def _product_lines(sales: DataFrame, products: DataFrame, start=None, end=None)
 
 
 def product_groups(products: DataFrame, keys: list[str]) -> DataFrame:
-    """Each catalogue row with a compact ``group_id`` shared by all rows with equal
-    ``keys`` (NULLs equal): the dense rank of the attribute tuple.  The rank is
-    deterministic, so every use of the mapping agrees, and it is computed over the
-    catalogue alone, whose size does not grow with the order lines."""
+    """Each catalogue row with a compact group id shared by all rows with equal
+    ``keys`` (NULLs equal): ``group_hash``, a 64-bit hash of the attributes, and
+    ``group_rank``, the attribute tuple's dense rank among tuples with that hash, which
+    keeps the id exact should two tuples ever share a hash.  Both are deterministic, so
+    every use of the mapping agrees, and the ranking window is partitioned by the hash,
+    so it never gathers the catalogue into one task."""
     order = [F.col(c).asc_nulls_first() for c in keys]
     return (
         products.where(F.col("product_key").isNotNull())
         .select("product_key", *dict.fromkeys(keys + ["cost"]))
-        .withColumn("group_id", F.dense_rank().over(Window.orderBy(*order)))
+        .withColumn("group_hash", F.xxhash64(*[F.col(c) for c in keys]))
+        .withColumn("group_rank", F.dense_rank().over(Window.partitionBy("group_hash").orderBy(*order)))
     )
 
 
 def _product_figures(
     sales: DataFrame, products: DataFrame, keys: list[str], start=None, end=None, approximate: bool = False
 ) -> DataFrame:
-    """Figures per product group.  Lines are joined to a (product_key, group_id, cost)
-    mapping and aggregated on the bigint ``group_id``, so the shuffles carry one
-    number instead of the group's text attributes, which are joined back to the
-    aggregated rows from the catalogue."""
+    """Figures per product group.  Lines are joined to a (product_key, group id, cost)
+    mapping and aggregated on the numeric group id, so the shuffles carry two numbers
+    instead of the group's text attributes, which are joined back to the aggregated
+    rows from the catalogue."""
     mapping = product_groups(products, keys)
     broadcastable = mapping.count() <= BROADCAST_ROW_LIMIT
 
@@ -254,7 +257,8 @@ def _product_figures(
     lines = within(sales, start, end).select(
         "product_key", "customer_key", "order_number", "order_date", "sales_amount", "quantity"
     )
-    joined = lines.join(side(mapping.select("product_key", "group_id", F.col("cost").alias("line_cost"))), "product_key")
+    group = ["group_hash", "group_rank"]
+    joined = lines.join(side(mapping.select("product_key", *group, F.col("cost").alias("line_cost"))), "product_key")
     if approximate:
         from starsight.operators.trends import HLL_LG_K
 
@@ -263,7 +267,7 @@ def _product_figures(
     else:
         customers = F.countDistinct("customer_key")
         orders = F.countDistinct("order_number")
-    figures = joined.groupBy("group_id").agg(
+    figures = joined.groupBy(*group).agg(
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         customers.alias("total_customers"),
@@ -272,8 +276,8 @@ def _product_figures(
         F.sum("sales_amount").cast("bigint").alias("total_sales"),
         F.sum("line_cost").cast("bigint").alias("total_cost"),
     )
-    attributes = mapping.select("group_id", *keys).distinct()
-    return figures.join(side(attributes), "group_id").drop("group_id")
+    attributes = mapping.select(*group, *keys).distinct()
+    return figures.join(side(attributes), group).drop(*group)
 
 
 def multi_date_products(sales: DataFrame, products: DataFrame) -> DataFrame:
