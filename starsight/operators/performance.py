@@ -99,6 +99,38 @@ def category_yearly_share(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def category_yearly_growth(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each category's yearly sales against its previous selling year: that year and
+    its sales (the previous row, which may lie more than one year back), the
+    difference, the growth in percent (NULL without a previous year or when it sold
+    nothing) and 'Increase' / 'Decrease' / 'No Change' (NULL without a previous year).
+
+    Lines are summed per (year, category) first, so the window sees one row per
+    category and year."""
+    lines = join_products(dated(sales).select("product_key", "order_date", "sales_amount"), products, ["category"])
+    yearly = lines.groupBy(F.year("order_date").cast("int").alias("order_year"), "category").agg(
+        F.sum("sales_amount").cast("bigint").alias("current_sales")
+    )
+    ordered = Window.partitionBy("category").orderBy("order_year")
+    diff = F.col("current_sales") - F.col("prev_year_sales")
+    growth = F.try_divide(diff.cast("double") * F.lit(100.0), F.col("prev_year_sales").cast("double"))
+    return (
+        yearly.withColumn("prev_year", F.lag("order_year").over(ordered))
+        .withColumn("prev_year_sales", F.lag("current_sales").over(ordered))
+        .select(
+            "order_year",
+            "category",
+            "current_sales",
+            "prev_year",
+            "prev_year_sales",
+            diff.cast("bigint").alias("diff_from_prev"),
+            F.when(F.col("prev_year_sales") != 0, growth).alias("growth_pct"),
+            F.when(diff > 0, "Increase").when(diff < 0, "Decrease").when(diff == 0, "No Change").alias("change_label"),
+        )
+        .orderBy(F.col("category").asc_nulls_first(), "order_year")
+    )
+
+
 def subcategory_share(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each subcategory's sales and rounded share within its category (all lines)."""
     lines = join_products(sales.select("product_key", "sales_amount"), products, ["category", "subcategory"])
@@ -220,6 +252,27 @@ SELECT order_year, category, total_sales,
 FROM c ORDER BY order_year, total_sales DESC
 """
 
+CATEGORY_YEARLY_GROWTH_SQL = """
+WITH y AS (
+  SELECT CAST(year(f.order_date) AS INTEGER) AS order_year, p.category,
+         CAST(sum(f.sales_amount) AS BIGINT) AS current_sales
+  FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key
+  WHERE f.order_date IS NOT NULL GROUP BY 1, 2),
+l AS (
+  SELECT *, lag(order_year) OVER (PARTITION BY category ORDER BY order_year) AS prev_year,
+         lag(current_sales) OVER (PARTITION BY category ORDER BY order_year) AS prev_year_sales
+  FROM y)
+SELECT order_year, category, current_sales, prev_year, prev_year_sales,
+       CAST(current_sales - prev_year_sales AS BIGINT) AS diff_from_prev,
+       CASE WHEN prev_year_sales <> 0
+            THEN CAST(current_sales - prev_year_sales AS DOUBLE) * CAST(100.0 AS DOUBLE) / CAST(prev_year_sales AS DOUBLE)
+       END AS growth_pct,
+       CASE WHEN current_sales > prev_year_sales THEN 'Increase'
+            WHEN current_sales < prev_year_sales THEN 'Decrease'
+            WHEN current_sales = prev_year_sales THEN 'No Change' END AS change_label
+FROM l ORDER BY category NULLS FIRST, order_year
+"""
+
 SUBCATEGORY_SHARE_SQL = """
 WITH c AS (
   SELECT p.category, p.subcategory, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales

@@ -7,7 +7,7 @@ only then joined to the customer table, so the join never sees raw lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsight.functions import (
@@ -20,7 +20,7 @@ from starsight.functions import (
     product_segment,
     year_boundaries,
 )
-from starsight.operators.common import customer_copies, dated, join_products, times
+from starsight.operators.common import customer_copies, dated, join_products, small_side, times
 from starsight.operators.reports import PRODUCT_GROUP, _product_lines
 
 
@@ -131,6 +131,44 @@ def first_order_cohorts(sales: DataFrame, customers: DataFrame, min_months: int
     )
 
 
+def customer_retention_curve(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Retention by first-order cohort: for every cohort month and every month offset
+    at which any of its customers bought again (0 is the first month itself), how many
+    of the cohort's customers bought in that month, the cohort's size, and their ratio.
+    Only registered customers count; a customer is counted once however many rows the
+    register holds for them.
+
+    Lines shrink to distinct (customer, month) pairs by a partial aggregate before any
+    shuffle, so a customer holding a third of all lines becomes at most one row per
+    month; the cohort of each customer is a window over those few rows.  The register
+    is met with an inner join on distinct keys after that reduction (a semi join would
+    be pushed below it, onto the raw lines)."""
+    registered = customers.where(F.col("customer_key").isNotNull()).select("customer_key").distinct()
+    active = (
+        dated(sales)
+        .select("customer_key", month_start(F.col("order_date")).alias("order_month"))
+        .distinct()
+        .join(small_side(registered), "customer_key")
+    )
+    cohort = F.min("order_month").over(Window.partitionBy("customer_key"))
+    curve = (
+        active.withColumn("cohort_month", cohort)
+        .groupBy(
+            "cohort_month",
+            F.months_between("order_month", "cohort_month").cast("int").alias("months_since_first"),
+        )
+        .agg(F.count("customer_key").alias("active_customers"))
+    )
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month")
+    )
+    return (
+        curve.withColumn("cohort_customers", size)
+        .withColumn("retention_rate", F.col("active_customers").cast("double") / F.col("cohort_customers").cast("double"))
+        .orderBy("cohort_month", "months_since_first")
+    )
+
+
 def customer_age_segment_matrix(report: DataFrame) -> DataFrame:
     """Customer-report rows per (age band, segment), without the unmatched-lines row."""
     return (
@@ -245,6 +283,26 @@ SELECT CAST(date_trunc('month', first_date) AS DATE) AS cohort_month,
 FROM s GROUP BY 1 ORDER BY 1
 """
 
+CUSTOMER_RETENTION_CURVE_SQL = """
+WITH a AS (
+  SELECT DISTINCT f.customer_key, CAST(date_trunc('month', f.order_date) AS DATE) AS order_month
+  FROM fact_sales f
+  WHERE f.order_date IS NOT NULL
+    AND f.customer_key IN (SELECT customer_key FROM dim_customers WHERE customer_key IS NOT NULL)),
+c AS (
+  SELECT customer_key, order_month, min(order_month) OVER (PARTITION BY customer_key) AS cohort_month FROM a),
+r AS (
+  SELECT cohort_month, CAST(date_diff('month', cohort_month, order_month) AS INTEGER) AS months_since_first,
+         CAST(count(*) AS BIGINT) AS active_customers
+  FROM c GROUP BY 1, 2)
+SELECT cohort_month, months_since_first, active_customers,
+       max(CASE WHEN months_since_first = 0 THEN active_customers END) OVER (PARTITION BY cohort_month) AS cohort_customers,
+       CAST(active_customers AS DOUBLE)
+         / CAST(max(CASE WHEN months_since_first = 0 THEN active_customers END) OVER (PARTITION BY cohort_month) AS DOUBLE)
+         AS retention_rate
+FROM r ORDER BY cohort_month, months_since_first
+"""
+
 SEGMENT_CATEGORY_SALES_SQL = """
 WITH s AS (
   SELECT c.customer_key, sum(f.sales_amount) AS spend,

@@ -91,6 +91,11 @@ def category_yearly_share(spark: SparkSession, folder: str) -> DataFrame:
     return performance.category_yearly_share(t.sales, t.products)
 
 
+def category_yearly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_star(spark, folder)
+    return performance.category_yearly_growth(t.sales, t.products)
+
+
 def subcategory_share(spark: SparkSession, folder: str) -> DataFrame:
     t = read_star(spark, folder)
     return performance.subcategory_share(t.sales, t.products)
@@ -146,6 +151,11 @@ def first_order_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return segments.first_order_cohorts(t.sales, t.customers)
 
 
+def customer_retention_curve(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_star(spark, folder)
+    return segments.customer_retention_curve(t.sales, t.customers)
+
+
 def customer_age_segment_matrix(spark: SparkSession, folder: str, as_of=CLOSE_DATE) -> DataFrame:
     return segments.customer_age_segment_matrix(customer_report(spark, folder, as_of))
 
@@ -411,6 +421,12 @@ def stream_customer_report(spark: SparkSession, folder: str, as_of=CLOSE_DATE) -
     return stream_analyses.stream_customer_report(spark, _sales_stream(spark, folder), customers, run, as_of)
 
 
+def stream_product_report(spark: SparkSession, folder: str, as_of=CLOSE_DATE) -> DataFrame:
+    run = runtime.stream_run(spark, "product_report", folder)
+    products = read_star(spark, folder).products
+    return stream_analyses.stream_product_report(spark, _sales_stream(spark, folder), products, run, as_of)
+
+
 def monthly_sales_on_time(spark: SparkSession, folder: str, grace_days: int = GRACE_DAYS) -> DataFrame:
     run = runtime.stream_run(spark, f"monthly_sales_on_time_{grace_days}", folder)
     return stream_analyses.stream_monthly_sales_on_time(spark, _sales_stream(spark, folder), run, grace_days)

@@ -112,6 +112,18 @@ def stream_customer_report(
     return reports.customer_kpis(reports.customer_figures_from_state(current, customers, as_of), as_of)
 
 
+def stream_product_report(
+    spark: SparkSession, lines: DataFrame, products: DataFrame, run: StreamRun, as_of=None, available_now: bool = True
+) -> DataFrame:
+    """The unit-cost product report kept current as lines arrive; the product table is
+    static.  The stream keeps the mergeable product state (one row per product group
+    and order, and per product group and customer), and the report is rolled up from
+    it."""
+    state = reports.product_state(lines, products)
+    current = _run(spark, state, run, reports.PRODUCT_GROUP + ["cost", "kind", "value"], available_now)
+    return reports.product_report_from_state(current, as_of)
+
+
 def stream_monthly_sales_on_time(
     spark: SparkSession, lines: DataFrame, run: StreamRun, grace_days: int = 30, available_now: bool = True
 ) -> DataFrame:

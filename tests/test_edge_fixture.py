@@ -9,8 +9,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import types as T
 
+from starsight import schema
 from starsight.operators import performance, reports, segments, trends
-from tests.fixtures import edge_tables, expected
+from tests.fixtures import edge_tables, expected, table
 
 AS_OF = "2014-02-01"
 D = T.DateType()
@@ -242,3 +243,58 @@ def test_multi_date_products_keeps_groups_with_two_dates(edge):
     sales, _, products = edge
     got = {(r["product_name"], r["cost"]) for r in reports.multi_date_products(sales, products).collect()}
     assert got == {("Alpha", 1000), ("Beta", 500), ("Gamma", 100), ("Delta", 99)}
+
+
+def test_category_yearly_growth(edge):
+    sales, _, products = edge
+    got = rows(performance.category_yearly_growth(sales, products))
+    # Bikes 2012: O1 + O3 (Beta); 2013: O2, O4, O8, O12 (Beta).  Gear skips 2013, so
+    # 2014 compares with 2012.  The NULL category (Delta) sells only in 2013.
+    want = [
+        (2013, None, 4000, None, None, None, None, None),
+        (2012, "Bikes", 7000, None, None, None, None, None),
+        (2013, "Bikes", 53001, 2012, 7000, 46001, pytest.approx(46001 * 100 / 7000), "Increase"),
+        (2012, "Gear", 1100, None, None, None, None, None),
+        (2014, "Gear", 101, 2012, 1100, -999, pytest.approx(-999 * 100 / 1100), "Decrease"),
+    ]
+    assert got == want
+
+
+def test_category_yearly_growth_flat_and_zero_years(spark):
+    products = table(spark, "product_key,category\n1,Caps\n", schema.PRODUCTS)
+    sales = table(
+        spark,
+        "order_number,product_key,order_date,sales_amount\n"
+        "A,1,2020-03-01,0\nB,1,2021-03-01,50\nC,1,2022-03-01,50\n",
+        schema.SALES,
+    )
+    got = rows(performance.category_yearly_growth(sales, products))
+    assert got == [
+        (2020, "Caps", 0, None, None, None, None, None),
+        (2021, "Caps", 50, 2020, 0, 50, None, "Increase"),
+        (2022, "Caps", 50, 2021, 50, 0, 0.0, "No Change"),
+    ]
+
+
+def test_customer_retention_curve(spark):
+    customers = table(spark, "customer_key,customer_number\n1,C1\n1,C1\n2,C2\n3,C3\n4,C4\n", schema.CUSTOMERS)
+    # Customer 1 buys twice in January and once in March; customer 4 only has an
+    # undated line; customer 9 is not registered; one line has no customer.
+    sales = table(
+        spark,
+        "order_number,customer_key,order_date,sales_amount\n"
+        "A,1,2020-01-05,10\nB,1,2020-01-20,10\nC,1,2020-03-01,10\n"
+        "D,2,2020-01-31,10\nE,2,2020-02-01,10\n"
+        "F,3,2020-02-10,10\nG,3,2021-02-10,10\n"
+        "H,4,,10\nI,9,2020-01-01,10\nJ,,2020-01-01,10\n",
+        schema.SALES,
+    )
+    got = rows(segments.customer_retention_curve(sales, customers))
+    jan, feb = dt.date(2020, 1, 1), dt.date(2020, 2, 1)
+    assert got == [
+        (jan, 0, 2, 2, 1.0),
+        (jan, 1, 1, 2, 0.5),
+        (jan, 2, 1, 2, 0.5),
+        (feb, 0, 1, 1, 1.0),
+        (feb, 12, 1, 1, 1.0),
+    ]

@@ -83,6 +83,12 @@ def test_streams_end_equal_to_batch(spark, scratch_dir):
             ),
             reports.customer_report(whole, customers, as_of="2014-02-01"),
         ),
+        (
+            analyses.stream_product_report(
+                spark, stream, products, runtime.stream_run(spark, "t_product_report", landing_dir), as_of="2014-02-01"
+            ),
+            reports.product_report(whole, products, as_of="2014-02-01"),
+        ),
         (
             analyses.stream_monthly_sales_on_time(spark, stream, runtime.stream_run(spark, "t_on_time", landing_dir), 30),
             monthly_sales_on_time(whole, 30),
