@@ -30,12 +30,15 @@ def within(sales: DataFrame, start=None, end=None) -> DataFrame:
 
 def small_side(dim: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark a dimension for broadcast once its row count is proven within
-    ``limit_rows``; otherwise leave the join strategy to the planner.
+    ``limit_rows``; otherwise leave the join strategy to the planner."""
+    return F.broadcast(dim) if within_rows(dim, limit_rows) else dim
 
-    The count runs on the projected dimension only, which for Parquet reads row-group
-    metadata, not the data.
-    """
-    return F.broadcast(dim) if dim.count() <= limit_rows else dim
+
+def within_rows(df: DataFrame, limit_rows: int) -> bool:
+    """Whether ``df`` has at most ``limit_rows`` rows.  Counting stops after
+    ``limit_rows + 1`` rows, so proving a large table too big costs no more than
+    proving a small one small."""
+    return df.limit(limit_rows + 1).count() <= limit_rows
 
 
 def join_products(lines: DataFrame, products: DataFrame, columns: list[str], on: str = "product_key") -> DataFrame:

@@ -26,7 +26,7 @@ from starsight.functions import (
     product_segment,
     year_boundaries,
 )
-from starsight.operators.common import BROADCAST_ROW_LIMIT, join_products, times, within
+from starsight.operators.common import BROADCAST_ROW_LIMIT, join_products, times, within, within_rows
 
 CUSTOMER_REPORT_COLUMNS = [
     "customer_key",
@@ -249,7 +249,7 @@ def _product_figures(
     instead of the group's text attributes, which are joined back to the aggregated
     rows from the catalogue."""
     mapping = product_groups(products, keys)
-    broadcastable = mapping.count() <= BROADCAST_ROW_LIMIT
+    broadcastable = within_rows(mapping, BROADCAST_ROW_LIMIT)
 
     def side(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if broadcastable else df
