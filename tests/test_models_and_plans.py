@@ -47,6 +47,10 @@ def test_pairs_and_groups_match_brute_force(spark):
     }
     got = {tuple(r) for r in basket.frequently_bought_together(sales, min_orders).collect()}
     assert got == want and want
+    # Chunks of two or three products: every basket is paired in pieces.
+    for chunk_size in (2, 3):
+        chunked = {tuple(r) for r in basket.frequently_bought_together(sales, min_orders, chunk_size).collect()}
+        assert chunked == want
 
     parent = {}
 
@@ -157,3 +161,22 @@ def test_edge_sales_running_total_ends_at_dated_total(spark):
     customers = table(spark, EDGE_CUSTOMERS, schema.CUSTOMERS)
     report_total = reports.customer_report(sales, customers, "2014-02-01").agg(F.sum("total_sales")).first()[0]
     assert report_total == dated_total
+
+
+def test_one_huge_basket_is_paired_in_chunks(spark):
+    # One order holds 60 products, a third of all lines; the rest are pairs.
+    rows = [("BIG", p, 1, dt.date(2024, 1, 1), 1) for p in range(1, 61)]
+    rows += [(f"S{i}", p, 2, dt.date(2024, 1, 1), 1) for i in range(40) for p in (1 + i % 7, 2 + i % 7)]
+    rows += [("BIG", 5, 1, dt.date(2024, 1, 2), 1)]
+    sales = sales_rows(spark, rows)
+    orders = defaultdict(set)
+    for o, p, *_ in rows:
+        orders[o].add(p)
+    pair_count, item_count = Counter(), Counter()
+    for items in orders.values():
+        item_count.update(items)
+        pair_count.update(itertools.combinations(sorted(items), 2))
+    want = {(a, b, n, item_count[a], item_count[b]) for (a, b), n in pair_count.items() if n >= 1}
+    for chunk_size in (7, 256):
+        got = {tuple(r) for r in basket.frequently_bought_together(sales, 1, chunk_size).collect()}
+        assert got == want and len(got) == len(pair_count)
