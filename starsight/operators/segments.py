@@ -22,6 +22,7 @@ from starsight.functions import (
 )
 from starsight.operators.common import customer_copies, dated, join_products, small_side, times
 from starsight.operators.reports import PRODUCT_GROUP, _product_lines
+from starsight.session import checkpoint_root
 
 
 def product_cost_segments(products: DataFrame, bounds: tuple[int, int, int] = (100, 500, 1000)) -> DataFrame:
@@ -169,6 +170,66 @@ def customer_retention_curve(sales: DataFrame, customers: DataFrame) -> DataFram
     )
 
 
+def product_abc_classes(
+    sales: DataFrame, products: DataFrame, a_share: float = 0.8, b_share: float = 0.95, blocks: int | None = None
+) -> DataFrame:
+    """Pareto classes of the catalogued products by sales (all lines, dated or not):
+    each product's total, the cumulative sales and share of all sales down to and
+    including it in ranking order (sales descending, NULL last, then key), and its
+    class: 'A' while the products ranked ahead of it hold less than ``a_share`` of all
+    sales, 'B' below ``b_share``, else 'C' (NULL when all sales sum to zero).  A
+    product counts once however many catalogue rows it has; lines of uncatalogued
+    products are left out.
+
+    The running sum over the whole ranking is computed in ``blocks`` contiguous
+    ranges (default: the shuffle partition count): rows are range-partitioned by the
+    ranking, each block's running sum is a window over that block only, and the sales
+    of the blocks ahead come from a window over one total per block.  No task sees
+    more than one block of products.  The block ids are checkpointed so that every use
+    of them agrees.
+    """
+    spark = sales.sparkSession
+    n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    known = products.where(F.col("product_key").isNotNull()).select("product_key").distinct()
+    totals = (
+        sales.where(F.col("product_key").isNotNull())
+        .groupBy("product_key")
+        .agg(F.sum("sales_amount").cast("bigint").alias("total_sales"))
+        .join(small_side(known), "product_key")
+    )
+    ranking = [F.col("total_sales").desc_nulls_last(), F.col("product_key").asc()]
+    checkpoint_root(spark)
+    ranged = totals.repartitionByRange(n, *ranking).withColumn("block", F.spark_partition_id()).checkpoint()
+    ahead_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("block")
+        .agg(F.coalesce(F.sum("total_sales"), F.lit(0)).alias("block_sales"))
+        .withColumn("before_block", F.coalesce(F.sum("block_sales").over(ahead_blocks), F.lit(0)))
+        .withColumn("overall", F.sum("block_sales").over(Window.partitionBy()))
+        .drop("block_sales")
+    )
+    ahead_in_block = Window.partitionBy("block").orderBy(*ranking).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = F.col("before_block") + F.coalesce(F.sum("total_sales").over(ahead_in_block), F.lit(0))
+    cumulative = (F.col("sales_ahead") + F.coalesce(F.col("total_sales"), F.lit(0))).cast("bigint")
+    share_ahead = F.try_divide(F.col("sales_ahead").cast("double"), F.col("overall").cast("double"))
+    return (
+        ranged.join(F.broadcast(offsets), "block")
+        .withColumn("sales_ahead", ahead)
+        .select(
+            "product_key",
+            "total_sales",
+            cumulative.alias("cum_sales"),
+            F.try_divide(cumulative.cast("double"), F.col("overall").cast("double")).alias("cum_share"),
+            F.when(F.col("overall") == 0, F.lit(None).cast("string"))
+            .when(share_ahead < a_share, "A")
+            .when(share_ahead < b_share, "B")
+            .otherwise("C")
+            .alias("abc_class"),
+        )
+        .orderBy(*ranking)
+    )
+
+
 def customer_age_segment_matrix(report: DataFrame) -> DataFrame:
     """Customer-report rows per (age band, segment), without the unmatched-lines row."""
     return (
@@ -303,6 +364,28 @@ SELECT cohort_month, months_since_first, active_customers,
 FROM r ORDER BY cohort_month, months_since_first
 """
 
+PRODUCT_ABC_CLASSES_SQL = """
+WITH t AS (
+  SELECT f.product_key, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+  FROM fact_sales f
+  WHERE f.product_key IN (SELECT product_key FROM dim_products WHERE product_key IS NOT NULL)
+  GROUP BY 1),
+r AS (
+  SELECT *,
+         coalesce(sum(total_sales) OVER (ORDER BY total_sales DESC NULLS LAST, product_key
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS sales_ahead,
+         coalesce(sum(total_sales) OVER (), 0) AS overall
+  FROM t)
+SELECT product_key, total_sales,
+       CAST(sales_ahead + coalesce(total_sales, 0) AS BIGINT) AS cum_sales,
+       CASE WHEN overall <> 0 THEN CAST(sales_ahead + coalesce(total_sales, 0) AS DOUBLE) / CAST(overall AS DOUBLE) END AS cum_share,
+       CASE WHEN overall = 0 THEN NULL
+            WHEN CAST(sales_ahead AS DOUBLE) / CAST(overall AS DOUBLE) < 0.8 THEN 'A'
+            WHEN CAST(sales_ahead AS DOUBLE) / CAST(overall AS DOUBLE) < 0.95 THEN 'B'
+            ELSE 'C' END AS abc_class
+FROM r ORDER BY total_sales DESC NULLS LAST, product_key
+"""
+
 SEGMENT_CATEGORY_SALES_SQL = """
 WITH s AS (
   SELECT c.customer_key, sum(f.sales_amount) AS spend,

@@ -156,6 +156,11 @@ def customer_retention_curve(spark: SparkSession, folder: str) -> DataFrame:
     return segments.customer_retention_curve(t.sales, t.customers)
 
 
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_star(spark, folder)
+    return segments.product_abc_classes(t.sales, t.products)
+
+
 def customer_age_segment_matrix(spark: SparkSession, folder: str, as_of=CLOSE_DATE) -> DataFrame:
     return segments.customer_age_segment_matrix(customer_report(spark, folder, as_of))
 

@@ -298,3 +298,29 @@ def test_customer_retention_curve(spark):
         (feb, 0, 1, 1, 1.0),
         (feb, 12, 1, 1, 1.0),
     ]
+
+
+def test_product_abc_classes_across_block_counts(spark):
+    # Product 9 is not catalogued; 2 and 3 tie; 6 has only a NULL amount; 1 has two
+    # catalogue rows.
+    products = table(spark, "product_key\n1\n1\n2\n3\n4\n5\n6\n7\n", schema.PRODUCTS)
+    sales = table(
+        spark,
+        "order_number,product_key,sales_amount\n"
+        "A,1,500\nB,1,300\nC,2,100\nD,3,100\nE,4,60\nF,5,-10\nG,6,\nH,9,1000\nI,7,50\n",
+        schema.SALES,
+    )
+    # Overall 1100.  Ahead shares: 1: 0, 2: 800/1100, 3: 900/1100, 4: 1000/1100,
+    # 7: 1060/1100, 5: 1110/1100, 6: 1100/1100.
+    want = [
+        (1, 800, 800, 800 / 1100, "A"),
+        (2, 100, 900, 900 / 1100, "A"),
+        (3, 100, 1000, 1000 / 1100, "B"),
+        (4, 60, 1060, 1060 / 1100, "B"),
+        (7, 50, 1110, 1110 / 1100, "C"),
+        (5, -10, 1100, 1.0, "C"),
+        (6, None, 1100, 1.0, "C"),
+    ]
+    for blocks in (1, 2, 3, 16):
+        got = rows(segments.product_abc_classes(sales, products, blocks=blocks))
+        assert got == want, blocks
