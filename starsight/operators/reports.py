@@ -215,6 +215,28 @@ def customer_report(
     return customer_kpis(figures, as_of, min_months, vip_spend, as_written)
 
 
+def win_back_list(report: DataFrame, months: int = 6) -> DataFrame:
+    """Registered buyers whose last order lies more than ``months`` month boundaries
+    before the report's close date, most valuable first, for win-back campaigns: the
+    customer-report rows of such customers (the unmatched-lines row is not a customer)
+    with their recency, segment and value."""
+    return (
+        report.where(F.col("customer_key").isNotNull() & (F.col("recency") > months))
+        .select(
+            "customer_key",
+            "customer_number",
+            "customer_name",
+            "customer_segment",
+            "last_order_date",
+            "recency",
+            "total_orders",
+            "total_sales",
+            "avg_order_value",
+        )
+        .orderBy(F.col("total_sales").desc_nulls_last(), "customer_key")
+    )
+
+
 PRODUCT_GROUP = ["product_name", "category", "subcategory"]
 
 
@@ -522,3 +544,12 @@ FROM agg WHERE first_order_date <> last_order_date
 )
 
 CUSTOMER_REPORT_SNAPSHOT_SQL = f"SELECT DATE '2025-01-01' AS as_of, * FROM ({CUSTOMER_REPORT_SQL})"
+
+# Reference SQL (DuckDB): the win-back list at close date 2025-01-01, 6 months.
+CUSTOMER_WIN_BACK_LIST_SQL = f"""
+SELECT customer_key, customer_number, customer_name, customer_segment, last_order_date, recency,
+       total_orders, total_sales, avg_order_value
+FROM ({CUSTOMER_REPORT_SQL}) r
+WHERE customer_key IS NOT NULL AND recency > 6
+ORDER BY total_sales DESC NULLS LAST, customer_key
+"""

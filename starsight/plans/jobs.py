@@ -25,6 +25,7 @@ PERIOD_END = "2024-12-31"
 TOP_N = 5  # products listed per category
 MIN_ORDERS = 5  # orders two products must share to count as bought together
 GRACE_DAYS = 30  # days after a month closes that its lines still count as on time
+WIN_BACK_MONTHS = 6  # months without an order after which a customer is listed for win-back
 
 
 # Trends.
@@ -193,6 +194,10 @@ def customer_report_for_period(
     return reports.customer_report(t.sales, t.customers, as_of, start=start, end=end)
 
 
+def customer_win_back_list(spark: SparkSession, folder: str, as_of=CLOSE_DATE, months: int = WIN_BACK_MONTHS) -> DataFrame:
+    return reports.win_back_list(customer_report(spark, folder, as_of), months)
+
+
 def multi_date_products(spark: SparkSession, folder: str) -> DataFrame:
     t = read_star(spark, folder)
     return reports.multi_date_products(t.sales, t.products)

@@ -324,3 +324,14 @@ def test_product_abc_classes_across_block_counts(spark):
     for blocks in (1, 2, 3, 16):
         got = rows(segments.product_abc_classes(sales, products, blocks=blocks))
         assert got == want, blocks
+
+
+def test_win_back_list(edge):
+    sales, customers, _ = edge
+    report = reports.customer_report(sales, customers, as_of=AS_OF)
+    # Last orders: 1 and 2 in January 2013 (13 months before), 4, 5 and 6 in June 2013
+    # (8 months), 3 in January 2014 (1 month); 7 has no dated line; 98 and 99 are not
+    # registered.
+    got = [(r["customer_key"], r["recency"], r["total_sales"]) for r in reports.win_back_list(report, 6).collect()]
+    assert got == [(5, 8, 45000), (1, 13, 5001), (2, 13, 5000), (4, 8, 300), (6, 8, -7)]
+    assert [r["customer_key"] for r in reports.win_back_list(report, 8).collect()] == [1, 2]
