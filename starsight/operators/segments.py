@@ -132,12 +132,9 @@ def first_order_cohorts(sales: DataFrame, customers: DataFrame, min_months: int
     )
 
 
-def customer_retention_curve(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Retention by first-order cohort: for every cohort month and every month offset
-    at which any of its customers bought again (0 is the first month itself), how many
-    of the cohort's customers bought in that month, the cohort's size, and their ratio.
-    Only registered customers count; a customer is counted once however many rows the
-    register holds for them.
+def _active_months(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Distinct (customer_key, order_month) of registered customers' dated lines, with
+    each customer's first month as ``cohort_month``.
 
     Lines shrink to distinct (customer, month) pairs by a partial aggregate before any
     shuffle, so a customer holding a third of all lines becomes at most one row per
@@ -151,9 +148,17 @@ def customer_retention_curve(sales: DataFrame, customers: DataFrame) -> DataFram
         .distinct()
         .join(small_side(registered), "customer_key")
     )
-    cohort = F.min("order_month").over(Window.partitionBy("customer_key"))
+    return active.withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_key")))
+
+
+def customer_retention_curve(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Retention by first-order cohort: for every cohort month and every month offset
+    at which any of its customers bought again (0 is the first month itself), how many
+    of the cohort's customers bought in that month, the cohort's size, and their ratio.
+    Only registered customers count; a customer is counted once however many rows the
+    register holds for them (see :func:`_active_months`)."""
     curve = (
-        active.withColumn("cohort_month", cohort)
+        _active_months(sales, customers)
         .groupBy(
             "cohort_month",
             F.months_between("order_month", "cohort_month").cast("int").alias("months_since_first"),
@@ -170,6 +175,25 @@ def customer_retention_curve(sales: DataFrame, customers: DataFrame) -> DataFram
     )
 
 
+def new_and_returning_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Registered customers buying in each month, split into those buying for the
+    first time and those who had bought in an earlier month, with the returning
+    share, ascending by month."""
+    return (
+        _active_months(sales, customers)
+        .groupBy("order_month")
+        .agg(
+            F.count("customer_key").alias("buyers"),
+            F.count(F.when(F.col("order_month") == F.col("cohort_month"), True)).alias("new_customers"),
+            F.count(F.when(F.col("order_month") > F.col("cohort_month"), True)).alias("returning_customers"),
+        )
+        .withColumn(
+            "returning_share", F.col("returning_customers").cast("double") / F.col("buyers").cast("double")
+        )
+        .orderBy("order_month")
+    )
+
+
 def product_abc_classes(
     sales: DataFrame, products: DataFrame, a_share: float = 0.8, b_share: float = 0.95, blocks: int | None = None
 ) -> DataFrame:
@@ -364,6 +388,21 @@ SELECT cohort_month, months_since_first, active_customers,
 FROM r ORDER BY cohort_month, months_since_first
 """
 
+NEW_AND_RETURNING_CUSTOMERS_SQL = """
+WITH a AS (
+  SELECT DISTINCT f.customer_key, CAST(date_trunc('month', f.order_date) AS DATE) AS order_month
+  FROM fact_sales f
+  WHERE f.order_date IS NOT NULL
+    AND f.customer_key IN (SELECT customer_key FROM dim_customers WHERE customer_key IS NOT NULL)),
+c AS (
+  SELECT customer_key, order_month, min(order_month) OVER (PARTITION BY customer_key) AS cohort_month FROM a)
+SELECT order_month, CAST(count(*) AS BIGINT) AS buyers,
+       CAST(count(*) FILTER (WHERE order_month = cohort_month) AS BIGINT) AS new_customers,
+       CAST(count(*) FILTER (WHERE order_month > cohort_month) AS BIGINT) AS returning_customers,
+       CAST(count(*) FILTER (WHERE order_month > cohort_month) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS returning_share
+FROM c GROUP BY 1 ORDER BY 1
+"""
+
 PRODUCT_ABC_CLASSES_SQL = """
 WITH t AS (
   SELECT f.product_key, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales

@@ -157,6 +157,11 @@ def customer_retention_curve(spark: SparkSession, folder: str) -> DataFrame:
     return segments.customer_retention_curve(t.sales, t.customers)
 
 
+def new_and_returning_customers(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_star(spark, folder)
+    return segments.new_and_returning_customers(t.sales, t.customers)
+
+
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     t = read_star(spark, folder)
     return segments.product_abc_classes(t.sales, t.products)

@@ -276,7 +276,7 @@ def test_category_yearly_growth_flat_and_zero_years(spark):
     ]
 
 
-def test_customer_retention_curve(spark):
+def retention_tables(spark):
     customers = table(spark, "customer_key,customer_number\n1,C1\n1,C1\n2,C2\n3,C3\n4,C4\n", schema.CUSTOMERS)
     # Customer 1 buys twice in January and once in March; customer 4 only has an
     # undated line; customer 9 is not registered; one line has no customer.
@@ -289,6 +289,11 @@ def test_customer_retention_curve(spark):
         "H,4,,10\nI,9,2020-01-01,10\nJ,,2020-01-01,10\n",
         schema.SALES,
     )
+    return sales, customers
+
+
+def test_customer_retention_curve(spark):
+    sales, customers = retention_tables(spark)
     got = rows(segments.customer_retention_curve(sales, customers))
     jan, feb = dt.date(2020, 1, 1), dt.date(2020, 2, 1)
     assert got == [
@@ -335,3 +340,16 @@ def test_win_back_list(edge):
     got = [(r["customer_key"], r["recency"], r["total_sales"]) for r in reports.win_back_list(report, 6).collect()]
     assert got == [(5, 8, 45000), (1, 13, 5001), (2, 13, 5000), (4, 8, 300), (6, 8, -7)]
     assert [r["customer_key"] for r in reports.win_back_list(report, 8).collect()] == [1, 2]
+
+
+def test_new_and_returning_customers(spark):
+    sales, customers = retention_tables(spark)
+    got = rows(segments.new_and_returning_customers(sales, customers))
+    # January: 1 and 2 are new.  February: 2 returns, 3 is new.  March: 1 returns.
+    # February 2021: 3 returns.
+    assert got == [
+        (dt.date(2020, 1, 1), 2, 2, 0, 0.0),
+        (dt.date(2020, 2, 1), 2, 1, 1, 0.5),
+        (dt.date(2020, 3, 1), 1, 0, 1, 1.0),
+        (dt.date(2021, 2, 1), 1, 0, 1, 1.0),
+    ]
