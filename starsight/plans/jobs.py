@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsight.operators import basket, checks, clusters, forecast, performance, reports, segments, trends
+from starsight.operators import basket, checks, clusters, forecast, performance, reports, segments, timeliness, trends
 from starsight.plans import incremental, warehouse
 from starsight.session import checkpoint_root, source_tag
 from starsight.sources import landing as landing_files
@@ -241,6 +241,10 @@ def approx_product_report(spark: SparkSession, folder: str, as_of=CLOSE_DATE) ->
 
 
 # Data checks.
+def shipping_performance_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return timeliness.shipping_performance_by_month(read_star(spark, folder).sales)
+
+
 def scan_table(spark: SparkSession, folder: str, name: str = "fact_sales") -> DataFrame:
     """Every row and column of one table, unchanged."""
     return read_table(spark, folder, name)

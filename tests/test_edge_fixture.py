@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import types as T
 
 from starsight import schema
-from starsight.operators import performance, reports, segments, trends
+from starsight.operators import performance, reports, segments, timeliness, trends
 from tests.fixtures import edge_tables, expected, table
 
 AS_OF = "2014-02-01"
@@ -353,3 +353,20 @@ def test_new_and_returning_customers(spark):
         (dt.date(2020, 3, 1), 1, 0, 1, 1.0),
         (dt.date(2021, 2, 1), 1, 0, 1, 1.0),
     ]
+
+
+def test_shipping_performance_by_month(spark):
+    sales = table(
+        spark,
+        "order_number,order_date,shipping_date,due_date\n"
+        "A,2020-01-01,2020-01-04,2020-01-13\nB,2020-01-20,2020-02-05,2020-02-01\n"
+        "C,2020-01-31,,2020-02-12\nD,,2020-01-09,2020-01-13\nE,2020-02-01,2020-02-01,2020-02-13\n",
+        schema.SALES,
+    )
+    got = rows(timeliness.shipping_performance_by_month(sales))
+    # January: A ships in 3 days, B in 16 days and after its due date, C has not
+    # shipped; D has no order date.  February: E ships the same day.
+    assert got == [
+        (dt.date(2020, 1, 1), 3, 2, 9.5, 16, 1, 1),
+        (dt.date(2020, 2, 1), 1, 1, 0.0, 0, 0, 0),
+    ]
