@@ -70,6 +70,19 @@ def duplicate_dimension_keys(customers: DataFrame, products: DataFrame, sales: D
     )
 
 
+def mispriced_sales_lines(sales: DataFrame) -> DataFrame:
+    """Every line whose stored amount differs from price times quantity, with the
+    expected amount and the difference (stored minus expected); lines missing any of
+    the three values cannot be checked and are left out.  Repeats kept."""
+    expected = (F.col("price").cast("bigint") * F.col("quantity").cast("bigint")).alias("expected_amount")
+    return (
+        sales.where(F.col("sales_amount").isNotNull() & F.col("price").isNotNull() & F.col("quantity").isNotNull())
+        .select(*SALES_COLUMNS, expected)
+        .where(F.col("sales_amount").cast("bigint") != F.col("expected_amount"))
+        .withColumn("amount_difference", F.col("sales_amount").cast("bigint") - F.col("expected_amount"))
+    )
+
+
 def replayed_sales_lines(sales: DataFrame) -> DataFrame:
     """Groups of lines equal in every column (NULLs equal) stored more than once."""
     return (
@@ -176,6 +189,14 @@ FROM fact_sales GROUP BY ALL HAVING count(*) >= 2
 
 DEDUPE_SALES_LINES_SQL = "SELECT DISTINCT * FROM fact_sales"
 
+MISPRICED_SALES_LINES_SQL = """
+SELECT *, CAST(price AS BIGINT) * CAST(quantity AS BIGINT) AS expected_amount,
+       CAST(sales_amount AS BIGINT) - CAST(price AS BIGINT) * CAST(quantity AS BIGINT) AS amount_difference
+FROM fact_sales
+WHERE sales_amount IS NOT NULL AND price IS NOT NULL AND quantity IS NOT NULL
+  AND CAST(sales_amount AS BIGINT) <> CAST(price AS BIGINT) * CAST(quantity AS BIGINT)
+"""
+
 WAREHOUSE_CONTROL_TOTALS_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS total_lines,
        CAST(count(*) FILTER (WHERE order_date IS NULL) AS BIGINT) AS undated_lines,

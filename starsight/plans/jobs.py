@@ -264,6 +264,10 @@ def duplicate_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
     return checks.duplicate_dimension_keys(t.customers, t.products, t.sales)
 
 
+def mispriced_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.mispriced_sales_lines(read_star(spark, folder).sales)
+
+
 def replayed_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     return checks.replayed_sales_lines(read_star(spark, folder).sales)
 

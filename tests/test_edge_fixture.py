@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import types as T
 
 from starsight import schema
-from starsight.operators import performance, reports, segments, timeliness, trends
+from starsight.operators import checks, performance, reports, segments, timeliness, trends
 from tests.fixtures import edge_tables, expected, table
 
 AS_OF = "2014-02-01"
@@ -370,3 +370,16 @@ def test_shipping_performance_by_month(spark):
         (dt.date(2020, 1, 1), 3, 2, 9.5, 16, 1, 1),
         (dt.date(2020, 2, 1), 1, 1, 0.0, 0, 0, 0),
     ]
+
+
+def test_mispriced_sales_lines(spark):
+    sales = table(
+        spark,
+        "order_number,sales_amount,quantity,price\n"
+        "A,10,2,5\nB,9,2,5\nC,-1,1,4\nD,,1,4\nE,4,,4\nB,9,2,5\nF,65025,255,255\n",
+        schema.SALES,
+    )
+    found = checks.mispriced_sales_lines(sales).collect()
+    got = sorted((r["order_number"], r["expected_amount"], r["amount_difference"]) for r in found)
+    # B is short by one and stored twice; C is negative; D and E cannot be checked.
+    assert got == [("B", 10, -1), ("B", 10, -1), ("C", 4, -5)]
