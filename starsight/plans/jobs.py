@@ -488,6 +488,10 @@ def frequently_bought_together(spark: SparkSession, folder: str, min_orders: int
     return basket.frequently_bought_together(read_star(spark, folder).sales, min_orders)
 
 
+def basket_lift(spark: SparkSession, folder: str, min_orders: int = MIN_ORDERS) -> DataFrame:
+    return basket.basket_lift(read_star(spark, folder).sales, min_orders)
+
+
 def product_co_purchase_groups(spark: SparkSession, folder: str, min_orders: int = MIN_ORDERS) -> DataFrame:
     return basket.product_co_purchase_groups(read_star(spark, folder).sales, min_orders)
 

@@ -180,3 +180,11 @@ def test_one_huge_basket_is_paired_in_chunks(spark):
     for chunk_size in (7, 256):
         got = {tuple(r) for r in basket.frequently_bought_together(sales, 1, chunk_size).collect()}
         assert got == want and len(got) == len(pair_count)
+
+
+def test_basket_lift(spark):
+    rows = [("O1", 1), ("O1", 2), ("O2", 1), ("O2", 2), ("O2", 2), ("O3", 1), ("O4", 3), (None, 1), ("O5", None)]
+    sales = sales_rows(spark, [(o, p, 1, dt.date(2024, 1, 1), 1) for o, p in rows])
+    got = [tuple(r) for r in basket.basket_lift(sales, 2).collect()]
+    # Four orders hold a product; 1 is in three of them, 2 in two, both in two.
+    assert got == [(1, 2, 2, 3, 2, 2 / 3, 1.0, 2 * 4 / (3 * 2))]
