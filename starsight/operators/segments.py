@@ -88,6 +88,29 @@ def sales_by_country_year(sales: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def country_monthly_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Monthly distinct customers, distinct orders, units and sales per customer
+    country (dated lines matched to customers), ascending by country (NULL first) and
+    month.  Lines are summed per (customer, month, order) before meeting the customer
+    table, and repeated customer rows multiply the sums."""
+    per_order = (
+        dated(sales)
+        .groupBy("customer_key", month_start(F.col("order_date")).alias("order_month"), "order_number")
+        .agg(F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("sales"))
+    )
+    joined = per_order.join(customer_copies(customers, "country"), "customer_key")
+    return (
+        joined.groupBy("country", "order_month")
+        .agg(
+            F.countDistinct("customer_key").alias("total_customers"),
+            F.countDistinct("order_number").alias("total_orders"),
+            F.sum(times("quantity")).cast("bigint").alias("total_quantity"),
+            F.sum(times("sales")).cast("bigint").alias("total_sales"),
+        )
+        .orderBy(F.col("country").asc_nulls_first(), "order_month")
+    )
+
+
 def age_bin_sales(sales: DataFrame, customers: DataFrame, as_of=None) -> DataFrame:
     """Buying customers, orders and sales per age band as of ``as_of`` (default today).
 
@@ -340,6 +363,17 @@ WHERE f.order_date IS NOT NULL
 GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2
 """
 
+COUNTRY_MONTHLY_SALES_SQL = """
+SELECT c.country, CAST(date_trunc('month', f.order_date) AS DATE) AS order_month,
+       CAST(count(DISTINCT c.customer_key) AS BIGINT) AS total_customers,
+       CAST(count(DISTINCT f.order_number) AS BIGINT) AS total_orders,
+       CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key
+WHERE f.order_date IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2
+"""
+
 AGE_BIN_SALES_SQL = """
 WITH b AS (
   SELECT f.customer_key, f.order_number, f.sales_amount,

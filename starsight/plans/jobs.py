@@ -142,6 +142,11 @@ def sales_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
     return segments.sales_by_country_year(t.sales, t.customers)
 
 
+def country_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_star(spark, folder)
+    return segments.country_monthly_sales(t.sales, t.customers)
+
+
 def age_bin_sales(spark: SparkSession, folder: str, as_of=CLOSE_DATE) -> DataFrame:
     t = read_star(spark, folder)
     return segments.age_bin_sales(t.sales, t.customers, as_of)

@@ -383,3 +383,17 @@ def test_mispriced_sales_lines(spark):
     got = sorted((r["order_number"], r["expected_amount"], r["amount_difference"]) for r in found)
     # B is short by one and stored twice; C is negative; D and E cannot be checked.
     assert got == [("B", 10, -1), ("B", 10, -1), ("C", 4, -5)]
+
+
+def test_country_monthly_sales(edge):
+    sales, customers, _ = edge
+    got = rows(segments.country_monthly_sales(sales, customers))
+    # The edge register has no countries.  Customer 7 has only an undated line; 98
+    # and 99 are not registered.
+    assert got == [
+        (None, dt.date(2012, 1, 1), 2, 2, 203, 8000),
+        (None, dt.date(2012, 12, 1), 1, 1, 1, 100),
+        (None, dt.date(2013, 1, 1), 2, 2, 3, 2001),
+        (None, dt.date(2013, 6, 1), 3, 4, 14, 45293),
+        (None, dt.date(2014, 1, 1), 1, 1, 1, 101),
+    ]
