@@ -8,7 +8,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsight.llm import bpe, packing, site_quality
+from starsight.llm import bpe, packing, site_quality, toxicity
 from starsight.llm import exact_duplicates as exact
 from starsight.llm import personal_data as personal
 from starsight.llm import quality_rules as rules
@@ -97,3 +97,14 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality score of every document and whether it is good enough to keep."""
     scored = site_quality.score_quality(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
     return scored.select("doc_id", "text_score", "site_score", "score", (F.col("score") >= 0.5).alias("kept"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The toxicity of every document.  A fifth of the documents, chosen by a checksum of
+    their id, is held out: their labels are never read."""
+    docs = read(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    field = toxicity.fit(docs, read(spark, sf_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, field).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans"
+    )
