@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starsight.llm import bpe, packing, site_quality, toxicity
 from starsight.llm import exact_duplicates as exact
+from starsight.llm import near_duplicates as near
 from starsight.llm import personal_data as personal
 from starsight.llm import quality_rules as rules
 from starsight.llm.tables import read, record_batch
@@ -108,3 +109,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, field).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans"
     )
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the smallest document it is connected to by near-duplicate links."""
+    return near.near_duplicates(read(spark, sf_dir, "documents")).select("doc_id", "n_shingles", "component_id")
