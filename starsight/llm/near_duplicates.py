@@ -11,7 +11,7 @@ among the first (1 - t) of each.  This holds for every order, so a pair must pas
 
 Candidates of one shingle are first compared with a single one of them.  That links groups
 of copies without forming their pairs; afterwards only candidates that are still in
-different groups are compared with each other.
+different groups are compared with each other, so no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -99,7 +99,19 @@ def _frequent(docs: DataFrame, width: int, sample_rows: int, least: int = 4) ->
     return np.unique(np.array([r[0] for r in rows.mapInArrow(sets, "token long").collect()], dtype=np.int64).view(np.uint64))
 
 
-def _compared(pairs: DataFrame, outlines: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """The shingles of the ``wanted`` rows."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(batch.column(0).to_pylist(), batch.column(1), strict=True)
+            yield record_batch([(row, shingles(text.as_py(), width).tobytes()) for row, text in rows], "row long, tokens binary")
+
+    chosen = texts.join(stored(wanted.select("row").distinct(), "wanted"), "row", "left_semi")
+    return stored(chosen.select("row", "text").mapInArrow(sets, "row long, tokens binary"), "sets")
+
+
+def _compared(pairs: DataFrame, outlines: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, as (src, dst)."""
     left, right = (outlines.select(*(F.col(c).alias(f"{side}_{c}") for c in ("row", "size", "second", "spread"))) for side in "ab")
     both = pairs.join(left, F.col("a") == F.col("a_row")).join(right, F.col("b") == F.col("b_row"))
@@ -116,14 +128,6 @@ def _compared(pairs: DataFrame, outlines: DataFrame, texts: DataFrame, width: in
             yield record_batch(kept, "a long, b long")
 
     left_over = stored(both.select("a", "b", *columns).mapInArrow(promising, "a long, b long"), "pairs")
-    involved = stored(left_over.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "involved")
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = zip(batch.column(0).to_pylist(), batch.column(1), strict=True)
-            yield record_batch([(row, shingles(text.as_py(), width).tobytes()) for row, text in rows], "row long, tokens binary")
-
-    full = stored(texts.join(involved, "row", "left_semi").select("row", "text").mapInArrow(sets, "row long, tokens binary"), "sets")
     both = left_over.join(full.select(F.col("row").alias("a"), F.col("tokens").alias("x")), "a").join(
         full.select(F.col("row").alias("b"), F.col("tokens").alias("y")), "b"
     )
@@ -141,6 +145,22 @@ def _compared(pairs: DataFrame, outlines: DataFrame, texts: DataFrame, width: in
     return stored(both.select("a", "b", "x", "y").mapInArrow(similar, "src long, dst long"), "links")
 
 
+def _pairs(some: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) that share a shingle, are of similar size and not yet connected."""
+    one, other = (df.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "size", "part"))) for df, side in ((some, "a"), (others, "b")))
+    alike = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    pairs = one.join(other, (one["token"] == other["token"]) & (F.col("part_a") != F.col("part_b")) & alike)
+    return pairs.select(F.least("row_a", "row_b").alias("a"), F.greatest("row_a", "row_b").alias("b")).distinct()
+
+
+def _apart(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """The candidates of shingles whose documents are not all in one component."""
+    parts = groups.drop("part").join(components.withColumnRenamed("vertex", "row"), "row", "left")
+    parts = stored(parts.select("token", "row", "size", F.coalesce("component", "row").alias("part")), "parts")
+    still = parts.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    return stored(parts.join(still.select("token"), "token"), "apart")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80, sample_rows: int = 2000
 ) -> DataFrame:
@@ -182,28 +202,22 @@ def near_duplicates(
     vertices = outlines.join(same.select(F.col("vertex").alias("row")), "row", "left_semi")
 
     tokens = vertices.select("row", "size", F.explode("first").alias("token"))
-    pivots = tokens.groupBy("token").agg(F.min("row").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    groups = stored(tokens.join(pivots, "token"), "groups")
-    stars = groups.where("row <> pivot").select(F.col("pivot").alias("a"), F.col("row").alias("b")).distinct()
-    links = _compared(stars, vertices, texts, width, percent)
-
-    # What the first comparison left apart, shingle by shingle.
-    found = connected_components(links)
-    labelled = groups.join(found, groups["row"] == found["vertex"], "left").select(
-        "token", "row", "size", F.coalesce("component", "row").alias("part")
-    )
-    open_tokens = labelled.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    apart = stored(labelled.join(open_tokens.select("token"), "token"), "apart")
-    one, other = (apart.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "size", "part"))) for side in "ab")
-    rest = (
-        one.join(other, "token")
-        .where("row_a < row_b and part_a <> part_b")
-        .where((100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")))
-        .select(F.col("row_a").alias("a"), F.col("row_b").alias("b"))
-        .distinct()
-        .join(stars, ["a", "b"], "left_anti")
-    )
-    links = links.unionByName(_compared(rest, vertices, texts, width, percent))
+    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("token")
+    groups = stored(tokens.join(shared, "token").withColumn("part", F.col("row")), "groups")
+    full = _sets(texts, groups, width)
+    links = None
+    # First one document stands for all candidates of its shingles, then a random one for
+    # those of each shingle; the pairs that are still apart come last.
+    for pivot in (F.col("row"), F.xxhash64("token", "row"), None):
+        if links is not None:
+            groups = _apart(groups, connected_components(links))
+        if pivot is None:
+            pairs = _pairs(groups, groups, percent)
+        else:
+            chosen = groups.groupBy("token").agg(F.min(F.struct(pivot.alias("order"), *(F.col(c).alias(c) for c in ("row", "size", "part")))).alias("p"))
+            pairs = _pairs(chosen.select("token", "p.row", "p.size", "p.part"), groups, percent)
+        found = _compared(pairs, vertices, full, percent)
+        links = found if links is None else links.unionByName(found)
     components = stored(connected_components(links), "components")
 
     merged = same.join(components, same["vertex"] == components["vertex"], "left").select(

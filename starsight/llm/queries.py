@@ -13,6 +13,7 @@ from starsight.llm import exact_duplicates as exact
 from starsight.llm import near_duplicates as near
 from starsight.llm import personal_data as personal
 from starsight.llm import quality_rules as rules
+from starsight.llm.repeats import remove_repeats
 from starsight.llm.tables import read, record_batch
 from starsight.llm.url_model import UrlRule, judge_urls
 
@@ -114,3 +115,9 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the smallest document it is connected to by near-duplicate links."""
     return near.near_duplicates(read(spark, sf_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    rest = remove_repeats(read(spark, sf_dir, "documents"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
