@@ -1,9 +1,8 @@
 """Data checks on the loaded tables: orphan and undated lines, repeated dimension keys,
 replayed lines, and control totals.
 
-Matching is decided per key, not per line: the fact keys are reduced to their
-distinct values, compared with the dimension's keys, and only the (usually small) set
-of unmatched keys is brought back to the lines.
+Lines are matched against the distinct keys of a dimension, so repeated dimension rows
+never repeat lines.
 """
 
 from __future__ import annotations
@@ -11,30 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsight.operators.common import small_side
 from starsight.schema import SALES_COLUMNS
 
 
-def unmatched_keys(sales: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Distinct fact values of ``key`` (NULL included) that no dimension row carries."""
-    known = dim.where(F.col(key).isNotNull()).select(key).distinct()
-    return sales.select(key).distinct().join(known, key, "left_anti")
-
-
-def _flag(lines: DataFrame, missing: DataFrame, key: str, flag: str) -> DataFrame:
-    marks = missing.select(F.col(key).alias(f"_{flag}_key"), F.lit(True).alias(flag))
-    joined = lines.join(small_side(marks), lines[key].eqNullSafe(marks[f"_{flag}_key"]), "left")
-    return joined.drop(f"_{flag}_key").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
 def orphan_sales_lines(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every line whose customer or product key is NULL or matches no dimension row, with
-    ``missing_customer`` and ``missing_product`` flags; repeats kept."""
-    flagged = _flag(sales, unmatched_keys(sales, customers, "customer_key"), "customer_key", "missing_customer")
-    flagged = _flag(flagged, unmatched_keys(sales, products, "product_key"), "product_key", "missing_product")
-    return flagged.where(F.col("missing_customer") | F.col("missing_product")).select(
-        *SALES_COLUMNS, "missing_customer", "missing_product"
-    )
+    ``missing_customer`` and ``missing_product`` flags; repeats kept.  The lines are read
+    once and meet the distinct keys of each dimension."""
+    flagged = sales
+    for dim, key, flag in ((customers, "customer_key", "missing_customer"), (products, "product_key", "missing_product")):
+        known = dim.where(F.col(key).isNotNull()).select(key).distinct().withColumn("known", F.lit(True))
+        flagged = flagged.join(known, key, "left").withColumn(flag, F.col("known").isNull()).drop("known")
+    return flagged.where("missing_customer or missing_product").select(*SALES_COLUMNS, "missing_customer", "missing_product")
 
 
 def undated_sales_lines(sales: DataFrame) -> DataFrame:

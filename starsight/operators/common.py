@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from starsight.functions import as_date
 
-# Dimensions at or below this many rows are broadcast to every task, so the fact
-# table is joined where it lies, without a shuffle and without regard to key skew.
-# Above it the planner chooses; AQE still splits skewed partitions of a shuffle join.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def dated(sales: DataFrame) -> DataFrame:
     """Order lines with an order date; every dated analysis starts here."""
@@ -28,31 +23,13 @@ def within(sales: DataFrame, start=None, end=None) -> DataFrame:
     return out
 
 
-def small_side(dim: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a dimension for broadcast once its row count is proven within
-    ``limit_rows``; otherwise leave the join strategy to the planner."""
-    return F.broadcast(dim) if within_rows(dim, limit_rows) else dim
-
-
-def within_rows(df: DataFrame, limit_rows: int) -> bool:
-    """Whether ``df`` has at most ``limit_rows`` rows.  Counting stops after
-    ``limit_rows + 1`` rows, so proving a large table too big costs no more than
-    proving a small one small."""
-    return df.limit(limit_rows + 1).count() <= limit_rows
-
-
 def join_products(lines: DataFrame, products: DataFrame, columns: list[str], on: str = "product_key") -> DataFrame:
     """Inner-join lines to product attributes.  A line matching k product rows appears
     k times; unmatched lines drop.  ``on='product_id'`` matches the line's product key
-    against the catalogue's source-system number instead."""
+    against the catalogue's source-system number instead.  The planner broadcasts a small
+    catalogue by its measured size, and splits hot products of a shuffled one."""
     dim = products.where(F.col(on).isNotNull()).select(F.col(on).alias("product_key"), *columns)
-    return lines.join(small_side(dim), "product_key")
-
-
-def join_customers(lines: DataFrame, customers: DataFrame, columns: list[str]) -> DataFrame:
-    """Inner-join lines to customer attributes; a line matching k rows appears k times."""
-    dim = customers.where(F.col("customer_key").isNotNull()).select("customer_key", *columns)
-    return lines.join(small_side(dim), "customer_key")
+    return lines.join(dim, "product_key")
 
 
 def customer_copies(customers: DataFrame, *columns) -> DataFrame:

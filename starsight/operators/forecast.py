@@ -23,7 +23,7 @@ def monthly_sales_forecast(sales: DataFrame, horizon: int = 12) -> DataFrame:
     months from the first order month; each calendar month's seasonal index is the
     mean of its actual-to-trend ratios (1 where the trend is not positive).  Months
     without lines count as zero sales in the fit.  Output: one row per future month
-    with the forecast, its trend and seasonal index.
+    with the forecast, its trend and seasonal index.  A falling trend ends at zero sales.
     """
     monthly = dated(sales).groupBy(month_start(F.col("order_date")).alias("order_month")).agg(
         F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("double").alias("y")
@@ -66,7 +66,7 @@ def monthly_sales_forecast(sales: DataFrame, horizon: int = 12) -> DataFrame:
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"), "order_month", "t", "a", "b"
     ).select(
         F.add_months(F.col("order_month"), F.col("step")).alias("forecast_month"),
-        (F.col("a") + F.col("b") * (F.col("t") + F.col("step"))).alias("trend_sales"),
+        F.greatest(F.col("a") + F.col("b") * (F.col("t") + F.col("step")), F.lit(0.0)).alias("trend_sales"),
     )
     return (
         future.join(season, F.month("forecast_month") == F.col("calendar_month"), "left")

@@ -26,7 +26,7 @@ from starsight.functions import (
     product_segment,
     year_boundaries,
 )
-from starsight.operators.common import BROADCAST_ROW_LIMIT, join_products, times, within, within_rows
+from starsight.operators.common import dated, join_products, times, within
 
 CUSTOMER_REPORT_COLUMNS = [
     "customer_key",
@@ -271,16 +271,11 @@ def _product_figures(
     instead of the group's text attributes, which are joined back to the aggregated
     rows from the catalogue."""
     mapping = product_groups(products, keys)
-    broadcastable = within_rows(mapping, BROADCAST_ROW_LIMIT)
-
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if broadcastable else df
-
     lines = within(sales, start, end).select(
         "product_key", "customer_key", "order_number", "order_date", "sales_amount", "quantity"
     )
     group = ["group_hash", "group_rank"]
-    joined = lines.join(side(mapping.select("product_key", *group, F.col("cost").alias("line_cost"))), "product_key")
+    joined = lines.join(mapping.select("product_key", *group, F.col("cost").alias("line_cost")), "product_key")
     if approximate:
         from starsight.operators.trends import HLL_LG_K
 
@@ -299,7 +294,7 @@ def _product_figures(
         F.sum("line_cost").cast("bigint").alias("total_cost"),
     )
     attributes = mapping.select(*group, *keys).distinct()
-    return figures.join(side(attributes), group).drop(*group)
+    return figures.join(attributes, group).drop(*group)
 
 
 def multi_date_products(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -322,9 +317,26 @@ def product_state(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Mergeable state of dated lines per product group (name, category, subcategory,
     unit cost): one row per (group, kind, value), kind 'order' carrying an order
     number with that order's sums and dates, kind 'customer' a customer key."""
-    tagged = _product_lines(sales, products).select(
-        *PRODUCT_GROUP,
-        "cost",
+    return regroup_product_state(_tagged(_product_lines(sales, products), [*PRODUCT_GROUP, "cost"]))
+
+
+def product_key_state(sales: DataFrame) -> DataFrame:
+    """The same for dated lines per product key: it stays valid when products are renamed."""
+    return regroup_product_key_state(_tagged(dated(sales).where("product_key is not null"), ["product_key"]))
+
+
+def regroup_product_key_state(state: DataFrame) -> DataFrame:
+    return _regrouped(state, ["product_key"])
+
+
+def with_current_products(state: DataFrame, products: DataFrame) -> DataFrame:
+    """A product key state as a state per product group, by the catalogue as it stands."""
+    return regroup_product_state(join_products(state, products, [*PRODUCT_GROUP, "cost"]))
+
+
+def _tagged(lines: DataFrame, by: list[str]) -> DataFrame:
+    return lines.select(
+        *by,
         F.inline(
             F.array(
                 F.struct(
@@ -346,11 +358,14 @@ def product_state(sales: DataFrame, products: DataFrame) -> DataFrame:
             )
         ),
     )
-    return regroup_product_state(tagged)
 
 
 def regroup_product_state(state: DataFrame) -> DataFrame:
-    return state.groupBy(*PRODUCT_GROUP, "cost", "kind", "value").agg(
+    return _regrouped(state, [*PRODUCT_GROUP, "cost"])
+
+
+def _regrouped(state: DataFrame, by: list[str]) -> DataFrame:
+    return state.groupBy(*by, "kind", "value").agg(
         F.sum("sales").alias("sales"),
         F.sum("quantity").alias("quantity"),
         F.min("first_order_date").alias("first_order_date"),

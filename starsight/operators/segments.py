@@ -20,7 +20,7 @@ from starsight.functions import (
     product_segment,
     year_boundaries,
 )
-from starsight.operators.common import customer_copies, dated, join_products, small_side, times
+from starsight.operators.common import customer_copies, dated, join_products, times
 from starsight.operators.reports import PRODUCT_GROUP, _product_lines
 from starsight.session import checkpoint_root
 
@@ -169,7 +169,7 @@ def _active_months(sales: DataFrame, customers: DataFrame) -> DataFrame:
         dated(sales)
         .select("customer_key", month_start(F.col("order_date")).alias("order_month"))
         .distinct()
-        .join(small_side(registered), "customer_key")
+        .join(registered, "customer_key")
     )
     return active.withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_key")))
 
@@ -242,7 +242,7 @@ def product_abc_classes(
         sales.where(F.col("product_key").isNotNull())
         .groupBy("product_key")
         .agg(F.sum("sales_amount").cast("bigint").alias("total_sales"))
-        .join(small_side(known), "product_key")
+        .join(known, "product_key")
     )
     ranking = [F.col("total_sales").desc_nulls_last(), F.col("product_key").asc()]
     checkpoint_root(spark)

@@ -1,12 +1,12 @@
 """Incremental reports: fold only the order lines loaded since the last run into a
 stored, mergeable state, and derive the report from that state.
 
-Lines are taken in whole ``loaded_at`` calendar days, oldest first.  A run reads the
-last committed progress entry, folds every later day (up to ``through_day``) into the
-state, writes the new state to the slot the committed state does not use, and only
-then commits a progress entry naming that slot and the last folded day.  A run that
-stops before its commit leaves the committed state untouched, so the next run redoes
-the same days; a run with no new lines changes nothing.
+Lines are taken in whole ``loaded_at`` calendar days, oldest first.  A run reads the last
+committed progress entry and folds the later days that are over into the state.  Each
+batch of days is written to the slot that the committed state does not use and then
+committed by a progress entry naming that slot and the last folded day, so a run that
+stops goes on from the last batch it committed.  The newest day may still get lines: it is
+part of every result but is committed only when a later day has begun.
 """
 
 from __future__ import annotations
@@ -43,28 +43,33 @@ def fold_new_days(
     regroup: Callable[[DataFrame], DataFrame],
     state_schema: T.StructType,
     through_day=None,
+    days_per_commit: int = 1000,
 ) -> DataFrame:
-    """Fold the lines of days after the last committed day into the state kept at
-    ``base`` and return the committed state."""
+    """Fold the days after the last committed one into the state kept at ``base`` and return
+    the state of all lines, those of the newest day and without a load time included."""
     commit = _last_commit(spark, base)
     day = F.to_date("loaded_at")
-    pending = sales if commit is None else sales.where(day > F.lit(commit["last_day"]))
+    pending = sales if commit is None else sales.where((day > F.lit(commit["last_day"])) | day.isNull())
     if through_day is not None:
-        pending = pending.where(day <= F.lit(through_day).cast("date"))
-    newest = pending.agg(F.max(day).alias("d")).collect()[0]["d"]
+        pending = pending.where((day <= F.lit(through_day).cast("date")) | day.isNull())
+    days = sorted(r["d"] for r in pending.select(day.alias("d")).distinct().where("d is not null").collect())
     if commit is not None:
         current = read_or_empty(spark, f"{base}/state/slot={commit['slot']}", state_schema)
     else:
         current = spark.createDataFrame([], state_schema)
-    if newest is None:
-        return current
-    merged = regroup(current.unionByName(to_state(pending)))
     version = 0 if commit is None else commit["version"] + 1
-    slot = version % 2
-    merged.write.mode("overwrite").parquet(f"{base}/state/slot={slot}")
-    entry = spark.createDataFrame([(version, newest, slot)], _PROGRESS)
-    entry.write.mode("overwrite").parquet(f"{base}/progress/version={version}")
-    return spark.read.schema(state_schema).parquet(f"{base}/state/slot={slot}")
+    over = days[:-1]
+    for at in range(0, len(over), days_per_commit):
+        batch = over[at : at + days_per_commit]
+        slot = version % 2
+        merged = regroup(current.unionByName(to_state(pending.where(day.between(batch[0], batch[-1])))))
+        merged.write.mode("overwrite").parquet(f"{base}/state/slot={slot}")
+        entry = spark.createDataFrame([(version, batch[-1], slot)], _PROGRESS)
+        entry.write.mode("overwrite").parquet(f"{base}/progress/version={version}")
+        current = spark.read.schema(state_schema).parquet(f"{base}/state/slot={slot}")
+        version += 1
+    rest = pending.where((day == F.lit(days[-1])) | day.isNull()) if days else pending
+    return regroup(current.unionByName(to_state(rest)))
 
 
 def incremental_customer_report(
@@ -86,9 +91,8 @@ def incremental_product_report(
     """The unit-cost product report kept current by folding in only newly loaded days.
     The product table is read as it stands at each run."""
 
-    def to_state(lines: DataFrame) -> DataFrame:
-        return reports.product_state(lines, products)
-
-    schema = to_state(sales).schema
-    state = fold_new_days(spark, sales, base, to_state, reports.regroup_product_state, schema, through_day)
-    return reports.product_report_from_state(state, as_of)
+    schema = reports.product_key_state(sales).schema
+    state = fold_new_days(
+        spark, sales, base, reports.product_key_state, reports.regroup_product_key_state, schema, through_day
+    )
+    return reports.product_report_from_state(reports.with_current_products(state, products), as_of)

@@ -82,10 +82,10 @@ def _field_problem(name: str, dtype: T.DataType, raw: Column, layout: Layout) ->
     if name in layout.ranges:
         lo, hi = layout.ranges[name]
         value = raw.try_cast("decimal(38,0)")
-        ok = raw.rlike("^-?[0-9]+$") & value.isNotNull() & value.between(F.lit(lo), F.lit(hi))
+        ok = raw.rlike(r"\A-?[0-9]+\z") & value.isNotNull() & value.between(F.lit(lo), F.lit(hi))
         return F.when(~ok, F.lit(f"bad integer in {name}"))
     if isinstance(dtype, T.DateType):
-        ok = raw.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_timestamp(raw, F.lit("yyyy-MM-dd")).isNotNull()
+        ok = raw.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.try_to_timestamp(raw, F.lit("yyyy-MM-dd")).isNotNull()
         return F.when(~ok, F.lit(f"bad date in {name}"))
     return F.lit(None).cast("string")
 

@@ -22,7 +22,7 @@ from starsight.session import checkpoint_root, source_tag
 
 # Bumped whenever the layout of stored stream state changes, so that old state is
 # never resumed by code that reads it differently.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 
 def table_glob(folder: str, table: str) -> str:

@@ -161,3 +161,13 @@ def test_snapshot_replaces_only_its_partition(spark, scratch_dir):
     rerun = warehouse.snapshot(spark, reports.customer_report(sales, customers, "2014-02-01"), "2014-02-01", path)
     assert rerun.count() == first == 7
     assert spark.read.parquet(path).count() == 14
+
+
+def test_stray_carriage_returns_in_integers_are_rejected(spark):
+    # Invented lines: a carriage return inside the row, and a doubled one at its end.
+    data = lines(spark, {"sales_20240101_a.csv": [HEADER, "SO1,1\r,20,,,,5,1,5", "SO2,1,20,,,,5,1,5\r\r", "SO3,1,20,,,,5,1,5\r"]})
+    assert [r["order_number"] for r in landing.good_rows(data, "sales").collect()] == ["SO3"]
+    assert [(r["line_number"], r["reason"]) for r in landing.rejected_lines(data).orderBy("line_number").collect()] == [
+        (2, "bad integer in product_key"),
+        (3, "bad integer in price"),
+    ]

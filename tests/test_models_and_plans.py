@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsight import schema
-from starsight.operators import basket, clusters, forecast, reports, trends
+from starsight.operators import basket, clusters, forecast, performance, reports, trends
+from starsight.operators.components import connected_components
 from starsight.sources import read_star
 from tests.fixtures import EDGE_CUSTOMERS, EDGE_SALES, table
 
@@ -71,10 +72,26 @@ def test_pairs_and_groups_match_brute_force(spark):
     assert got_groups == expect_groups
 
 
-def test_connected_groups_on_a_long_chain(spark):
-    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101)], "src long, dst long")
-    got = {r["product_key"]: r["group_id"] for r in basket.connected_groups(edges).collect()}
-    assert all(got[i] == 1 for i in range(1, 41)) and got[101] == 100
+def test_components_of_a_long_chain(spark):
+    # The smallest key stands at the far end of the chain.
+    path = [*range(2, 401), 1]
+    edges = spark.createDataFrame([*zip(path, path[1:]), (1000, 1001), (1001, 1000), (7, 7)], "src long, dst long")
+    got = {r["vertex"]: r["component"] for r in connected_components(edges).collect()}
+    assert got == dict.fromkeys(range(1, 401), 1) | {1000: 1000, 1001: 1000}
+
+
+def test_forecast_of_falling_sales_ends_at_zero(spark):
+    rows = [(f"SO{m}", 1, 1, dt.date(2024, m, 1), 700 - 100 * m) for m in range(1, 7)]
+    got = forecast.monthly_sales_forecast(sales_rows(spark, rows), horizon=4).collect()
+    assert [r["forecast_sales"] for r in got] == [0, 0, 0, 0]
+
+
+def test_building_a_report_starts_no_job(spark):
+    sales = sales_rows(spark, [("O1", 1, 1, dt.date(2024, 1, 1), 5)])
+    products = spark.createDataFrame([(1, "Bikes")], "product_key long, category string")
+    spark.sparkContext.setJobGroup("building", "category share")
+    performance.category_share(sales, products)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
 
 
 def test_forecast_recovers_trend_and_season(spark):

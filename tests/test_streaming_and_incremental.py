@@ -150,3 +150,18 @@ def test_incremental_reports_fold_day_by_day(spark, scratch_dir):
         got_p = incremental.incremental_product_report(spark, whole, products, base_p, "2014-02-01", through_day=day)
     assert bag(got_c) == bag(reports.customer_report(whole, customers, as_of="2014-02-01"))
     assert bag(got_p) == bag(reports.product_report(whole, products, as_of="2014-02-01"))
+
+
+def test_incremental_reports_take_later_lines_of_a_day_and_new_names(spark, scratch_dir):
+    stamped, _ = arriving_sales(spark)
+    customers, products = table(spark, EDGE_CUSTOMERS, schema.CUSTOMERS), table(spark, EDGE_PRODUCTS, schema.PRODUCTS)
+    same_day = stamped.withColumn("loaded_at", F.lit(dt.datetime(2014, 3, 1, 8)))
+    evening = same_day.where("order_number = 'O3'").withColumn("loaded_at", F.lit(dt.datetime(2014, 3, 1, 18)))
+    renamed = products.withColumn("product_name", F.concat("product_name", F.lit(" II")))
+    base = os.path.join(scratch_dir, "r")
+    whole = same_day.unionByName(evening)
+    for sales, catalogue in ((same_day, products), (whole, renamed)):
+        got_c = incremental.incremental_customer_report(spark, sales, customers, base + "c", "2014-02-01")
+        got_p = incremental.incremental_product_report(spark, sales, catalogue, base + "p", "2014-02-01")
+    assert bag(got_c) == bag(reports.customer_report(whole, customers, as_of="2014-02-01"))
+    assert bag(got_p) == bag(reports.product_report(whole, renamed, as_of="2014-02-01"))
