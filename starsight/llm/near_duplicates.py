@@ -11,7 +11,8 @@ among the first (1 - t) of each.  This holds for every order, so a pair must pas
 
 Candidates of one shingle are first compared with a single one of them.  That links groups
 of copies without forming their pairs; afterwards only candidates that are still in
-different groups are compared with each other.
+different groups are compared with each other.  These must also leave room for enough overlap
+after the shared shingle, and their sketches must not differ by more than similar sets can.
 """
 
 from __future__ import annotations
@@ -70,6 +71,14 @@ def _spread(tokens: np.ndarray, ranges: int) -> np.ndarray:
     return np.minimum(np.bincount((tokens >> np.uint64(20)).astype(np.int64) & (ranges - 1), minlength=ranges), 255).astype(np.uint8)
 
 
+def _sketch(tokens: np.ndarray, words: int = 8) -> np.ndarray:
+    """For each of ``64 * words`` hash ranges, whether it holds an odd number of tokens.  Two
+    sketches differ in no more bits than their sets have tokens of their own."""
+    bits = 64 * words
+    odd = np.bincount((tokens >> np.uint64(8)).astype(np.int64) & (bits - 1), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _ranges(length: int) -> int:
     return 1 << max(4, (length // 2).bit_length())
 
@@ -165,14 +174,14 @@ def near_duplicates(
                 second = np.sort((_first(~found[::-1], backwards, percent) >> np.uint64(32)).astype(np.uint32))
                 rows.append(
                     (row.as_py(), key.as_py(), len(found), xxhash.xxh3_128_digest(found.tobytes()), first.view(np.int64).tolist(),
-                     second.tobytes(), _spread(found, _ranges(len(found))).tobytes())
+                     second.tobytes(), _spread(found, _ranges(len(found))).tobytes(), _sketch(found).tolist())
                 )
             columns = zip(*rows, strict=True) if rows else [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
-    names = ["row", "id", "size", "digest", "first", "second", "spread"]
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.binary()]
-    schema = "row long, id long, size int, digest binary, first array<long>, second binary, spread binary"
+    names = ["row", "id", "size", "digest", "first", "second", "spread", "sketch"]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.list_(pa.int64())]
+    schema = "row long, id long, size int, digest binary, first array<long>, second binary, spread binary, sketch array<long>"
     outlines = stored(texts.mapInArrow(outline, schema), "outlines")
 
     # Documents with equal sets are one vertex: the row of the smallest id among them.
@@ -181,7 +190,7 @@ def near_duplicates(
     same = stored(same.select("digest", "name", "vertex"), "classes")
     vertices = outlines.join(same.select(F.col("vertex").alias("row")), "row", "left_semi")
 
-    tokens = vertices.select("row", "size", F.explode("first").alias("token"))
+    tokens = vertices.select("row", "size", F.posexplode("first").alias("at", "token"))
     pivots = tokens.groupBy("token").agg(F.min("row").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     groups = stored(tokens.join(pivots, "token"), "groups")
     stars = groups.where("row <> pivot").select(F.col("pivot").alias("a"), F.col("row").alias("b")).distinct()
@@ -190,15 +199,23 @@ def near_duplicates(
     # What the first comparison left apart, shingle by shingle.
     found = connected_components(links)
     labelled = groups.join(found, groups["row"] == found["vertex"], "left").select(
-        "token", "row", "size", F.coalesce("component", "row").alias("part")
+        "token", "row", "size", "at", F.coalesce("component", "row").alias("part")
     )
     open_tokens = labelled.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    apart = stored(labelled.join(open_tokens.select("token"), "token"), "apart")
-    one, other = (apart.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "size", "part"))) for side in "ab")
+    apart = labelled.join(open_tokens.select("token"), "token").join(vertices.select("row", "sketch"), "row")
+    apart = stored(apart, "apart")
+    one, other = (
+        apart.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "size", "at", "part", "sketch"))) for side in "ab"
+    )
+    # The first shingle that two sets share in the common order has all others behind it.
+    both_sizes = F.col("size_a") + F.col("size_b")
+    behind = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
+    differing = sum(F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(8))
     rest = (
         one.join(other, "token")
         .where("row_a < row_b and part_a <> part_b")
-        .where((100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")))
+        .where((100 + percent) * behind >= percent * both_sizes)
+        .where((100 + percent) * differing <= (100 - percent) * both_sizes)
         .select(F.col("row_a").alias("a"), F.col("row_b").alias("b"))
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
