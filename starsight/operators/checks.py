@@ -89,51 +89,37 @@ def warehouse_control_totals(sales: DataFrame, customers: DataFrame, products: D
     """One row of validation totals: lines, undated lines, lines without a customer or
     product row, and total and dated sales.  Repeated dimension rows change nothing.
 
-    Orphan line counts are summed from per-key line counts, so no line is joined."""
-    per_customer = sales.groupBy("customer_key").agg(F.count(F.lit(1)).alias("n"))
-    per_product = sales.groupBy("product_key").agg(F.count(F.lit(1)).alias("n"))
-    known_c = customers.where(F.col("customer_key").isNotNull()).select("customer_key").distinct()
-    known_p = products.where(F.col("product_key").isNotNull()).select("product_key").distinct()
-    no_customer = per_customer.join(known_c, "customer_key", "left_anti").select(
-        F.lit("lines_without_customer").alias("metric"), F.col("n").alias("value")
+    The lines are read once and summed per customer and per product key before the keys
+    are looked up, so no line is joined."""
+    keys = {"customer_key": customers, "product_key": products}
+    tagged = sales.select(
+        "order_date",
+        F.col("sales_amount").cast("bigint").alias("amount"),
+        F.inline(F.array(*(F.struct(F.lit(k).alias("kind"), F.col(k).cast("bigint").alias("key")) for k in keys))),
     )
-    no_product = per_product.join(known_p, "product_key", "left_anti").select(
-        F.lit("lines_without_product").alias("metric"), F.col("n").alias("value")
+    dated_line = F.col("order_date").isNotNull()
+    per_key = tagged.groupBy("kind", "key").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(~dated_line).alias("undated"),
+        F.sum("amount").alias("amount"),
+        F.sum(F.when(dated_line, F.col("amount"))).alias("dated_amount"),
     )
-    totals = sales.select(
-        F.lit(1).alias("n"),
-        F.when(F.col("order_date").isNull(), 1).alias("undated"),
-        F.col("sales_amount"),
-        F.when(F.col("order_date").isNotNull(), F.col("sales_amount")).alias("dated_amount"),
-    ).agg(
-        F.count("n").alias("total_lines"),
-        F.count("undated").alias("undated_lines"),
-        F.sum("sales_amount").alias("total_sales"),
-        F.sum("dated_amount").alias("dated_sales"),
-    )
-    long = totals.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("metric"), F.col(c).cast("bigint").alias("value"))
-                    for c in ("total_lines", "undated_lines", "total_sales", "dated_sales")
-                ]
-            )
-        ).alias("m")
-    ).select("m.metric", "m.value")
-    allm = long.unionByName(no_customer).unionByName(no_product)
-
-    def pick(name: str, zero: bool):
-        value = F.sum(F.when(F.col("metric") == name, F.col("value")))
-        return (F.coalesce(value, F.lit(0)) if zero else value).cast("bigint").alias(name)
-
-    return allm.agg(
-        pick("total_lines", True),
-        pick("undated_lines", True),
-        pick("lines_without_customer", True),
-        pick("lines_without_product", True),
-        pick("total_sales", False),
-        pick("dated_sales", False),
+    known = None
+    for k, dim in keys.items():
+        part = dim.select(F.lit(k).alias("kind"), F.col(k).cast("bigint").alias("key"), F.lit(True).alias("known")).distinct()
+        known = part if known is None else known.unionByName(part)
+    by_customer, missing = F.col("kind") == "customer_key", F.col("known").isNull()
+
+    def count(which, lines="lines"):
+        return F.coalesce(F.sum(F.when(which, F.col(lines))), F.lit(0)).cast("bigint")
+
+    return per_key.join(known, ["kind", "key"], "left").agg(
+        count(by_customer).alias("total_lines"),
+        count(by_customer, "undated").alias("undated_lines"),
+        count(by_customer & missing).alias("lines_without_customer"),
+        count(~by_customer & missing).alias("lines_without_product"),
+        F.sum(F.when(by_customer, F.col("amount"))).cast("bigint").alias("total_sales"),
+        F.sum(F.when(by_customer, F.col("dated_amount"))).cast("bigint").alias("dated_sales"),
     )
 
 

@@ -1,11 +1,10 @@
 """Customer and product KPI reports.
 
 The customer report groups by dimension attributes (key, number, name, age), with all
-unmatched order lines collapsed into one row.  It is planned as: order lines aggregated
-to customer-key grain first (partial aggregation absorbs a hot customer), joined to the
-customer table afterwards (one row per key on each side), with repeated customer rows
-multiplying the sums.  Only the unmatched lines are aggregated together for the
-collapsed row, since distinct counts cannot be added across keys.
+unmatched order lines collapsed into one row.  The order lines are read once and reduced
+to distinct orders and products per customer key; keys without a customer row then merge
+into one, and only per-customer figures meet the customer table's attributes, with
+repeated customer rows multiplying the sums.
 
 The product reports group by product attributes, so products with equal attributes
 merge; the product table is small enough to broadcast and is joined per line.
@@ -96,12 +95,11 @@ def regroup_customer_state(state: DataFrame) -> DataFrame:
     )
 
 
-def _figures_of_state(state: DataFrame, by: list, distinct: bool) -> DataFrame:
+def _figures_of_state(state: DataFrame) -> DataFrame:
     def count_kind(kind: str):
-        value = F.when(F.col("kind") == kind, F.col("value"))
-        return F.countDistinct(value) if distinct else F.count(value)
+        return F.count(F.when(F.col("kind") == kind, F.col("value")))
 
-    return state.groupBy(*by).agg(
+    return state.groupBy("customer_key").agg(
         count_kind("order").alias("total_orders"),
         F.sum("sales").cast("bigint").alias("total_sales"),
         count_kind("product").alias("total_products"),
@@ -126,11 +124,16 @@ def customer_figures_from_state(state: DataFrame, customers: DataFrame, as_of=No
         .groupBy("customer_key", "customer_number", "customer_name", "age")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    per_key = _figures_of_state(state, ["customer_key"], distinct=False)
-    matched = per_key.join(dim, "customer_key").select(
+    # Lines without a customer row share one report row, so their state is merged under a
+    # NULL key and an order or product that several of them name counts once.
+    known = dim.select("customer_key", F.lit(True).alias("known")).distinct()
+    named = state.join(known, "customer_key", "left")
+    named = named.withColumn("customer_key", F.when(F.col("known"), F.col("customer_key"))).drop("known")
+    rows = _figures_of_state(regroup_customer_state(named)).join(dim, "customer_key", "left")
+    return rows.withColumn("copies", F.coalesce("copies", F.lit(1))).select(
         "customer_key",
         "customer_number",
-        "customer_name",
+        F.coalesce("customer_name", F.lit(" ")).alias("customer_name"),
         "age",
         "total_orders",
         times("total_sales").alias("total_sales"),
@@ -139,27 +142,6 @@ def customer_figures_from_state(state: DataFrame, customers: DataFrame, as_of=No
         "first_order_date",
         "last_order_date",
     )
-    known = dim.select("customer_key").distinct()
-    orphan_keys = per_key.select("customer_key").join(known, "customer_key", "left_anti")
-    orphan_state = state.join(
-        orphan_keys.withColumnRenamed("customer_key", "orphan_key"),
-        F.col("customer_key").eqNullSafe(F.col("orphan_key")),
-        "left_semi",
-    )
-    # Grouping by a constant keeps "no unmatched lines" as no row at all.
-    orphans = _figures_of_state(orphan_state.withColumn("unmatched", F.lit(True)), ["unmatched"], distinct=True).select(
-        F.lit(None).cast("bigint").alias("customer_key"),
-        F.lit(None).cast("string").alias("customer_number"),
-        F.lit(" ").alias("customer_name"),
-        F.lit(None).cast("int").alias("age"),
-        "total_orders",
-        "total_sales",
-        "total_products",
-        "total_quantity",
-        "first_order_date",
-        "last_order_date",
-    )
-    return matched.unionByName(orphans)
 
 
 def customer_report_figures(lines: DataFrame, customers: DataFrame, as_of=None) -> DataFrame:

@@ -48,13 +48,14 @@ def sales_by_month(sales: DataFrame) -> DataFrame:
     return _period_trend(sales, month_start(F.col("order_date")), "order_month")
 
 
-def sales_by_period_label(sales: DataFrame, as_written: bool = False) -> DataFrame:
+def sales_by_period_label(sales: DataFrame, as_written: bool = False, pattern: str | None = None) -> DataFrame:
     """The monthly trend keyed by a text label such as ``2021-Mar``, ascending as text.
+    Another date ``pattern``, such as ``yyyy-'Q'q``, groups by its labels instead.
 
     With ``as_written`` the label uses the source's pattern, whose month part reads
     minutes, so every label is ``<year>-00`` and the grouping is yearly.
     """
-    return _period_trend(sales, period_label(F.col("order_date"), as_written), "period_label")
+    return _period_trend(sales, F.date_format("order_date", pattern) if pattern else period_label(F.col("order_date"), as_written), "period_label")
 
 
 def approx_customers_by_month(sales: DataFrame) -> DataFrame:

@@ -360,7 +360,7 @@ def customer_report_snapshot(spark: SparkSession, folder: str, as_of=CLOSE_DATE)
 def dedupe_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write the order lines with exact repeats collapsed, as a cleaned fact table."""
     path = f"{_location(spark, folder)}/fact_sales_clean"
-    return warehouse.replace_table(spark, checks.dedupe_sales_lines(read_star(spark, folder).sales), path, staged=False)
+    return warehouse.replace_table(spark, checks.dedupe_sales_lines(read_star(spark, folder).sales), path)
 
 
 def refresh_sales_marts(spark: SparkSession, folder: str, as_of=CLOSE_DATE) -> DataFrame:

@@ -3,9 +3,9 @@
 Tables are Parquet folders under one warehouse location, registered in the session
 catalog as external tables so that SQL and views can name them.  Every write is a full
 refresh of its table (or of one partition), so a rerun, or a rerun after a stop at any
-point, leaves the same rows.  Writes that could fail part-way are staged first: the new
-rows are materialised in a staging folder and only then copied over the table, so a
-failing input leaves the old rows in place.
+point, leaves the same rows.  Tables are staged: the new rows are computed into a staging
+folder and only then copied over the table, so a job that fails while it computes them
+leaves the old rows in place.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ from starsight.sources import landing as landing_files
 
 STAR_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
+#: Columns of the CSV files of each table; the load time of order lines is added on arrival.
+CSV_LAYOUTS = {"dim_customers": schema.CUSTOMERS, "dim_products": schema.PRODUCTS, "fact_sales": schema.SALES_FILE}
+
 
 def default_location(spark: SparkSession, source: str) -> str:
     """Warehouse location for the tables built from one source folder."""
@@ -57,18 +60,16 @@ def create_star_schema(spark: SparkSession, db: str, location: str, replace: boo
         )
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str, staged: bool = True) -> DataFrame:
+def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return the stored rows.
 
-    With ``staged``, ``df`` is first written to ``path``'s staging folder, so that an
-    input that fails to parse fails there, and a ``df`` that reads ``path`` itself is
-    materialised before ``path`` is overwritten.
+    ``df`` is first written to ``path``'s staging folder, so that an input that fails
+    fails there, and a ``df`` that reads ``path`` itself is complete before ``path`` is
+    overwritten.  A stop during the copy is mended by running the job again.
     """
-    if staged:
-        stage = f"{path.rstrip('/')}__staging"
-        df.write.mode("overwrite").parquet(stage)
-        df = spark.read.parquet(stage)
-    df.write.mode("overwrite").parquet(path)
+    stage = f"{path.rstrip('/')}__staging"
+    df.write.mode("overwrite").parquet(stage)
+    spark.read.schema(df.schema).parquet(stage).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -129,6 +130,53 @@ def read_csv(spark: SparkSession, path: str, struct: T.StructType, sep: str = ",
     return df
 
 
+def reload_from_csv(spark: SparkSession, folder: str, db: str, location: str) -> DataFrame:
+    """Replace each warehouse table in full with the CSV files in ``folder/<table>`` and
+    return a profile of every loaded column.  Repeated rows are kept; a malformed row
+    fails the load and leaves that table as it was."""
+    create_star_schema(spark, db, location, if_absent=True)
+    profile = None
+    for name, layout in CSV_LAYOUTS.items():
+        rows = read_csv(spark, f"{folder.rstrip('/')}/{name}", layout)
+        if name == "fact_sales":
+            rows = rows.withColumn("loaded_at", F.localtimestamp())
+        part = profile_columns(reload_table(spark, rows, db, name).select(*layout.names), name)
+        profile = part if profile is None else profile.unionByName(part)
+    return profile
+
+
+def profile_columns(table: DataFrame, name: str) -> DataFrame:
+    """One row per column of ``table``: rows, NULLs, distinct values, and the smallest and
+    largest value in the column's own order, as text."""
+    figures = table.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *(
+            F.struct(
+                F.count(c).alias("present"),
+                F.count_distinct(F.col(c)).alias("distinct"),
+                F.min(c).cast("string").alias("low"),
+                F.max(c).cast("string").alias("high"),
+            ).alias(c)
+            for c in table.columns
+        ),
+    )
+    columns = F.array(
+        *(
+            F.struct(
+                F.lit(name).alias("table_name"),
+                F.lit(c).alias("column_name"),
+                F.col("rows").alias("row_count"),
+                (F.col("rows") - F.col(c)["present"]).alias("null_count"),
+                F.col(c)["distinct"].alias("distinct_count"),
+                F.col(c)["low"].alias("min_value"),
+                F.col(c)["high"].alias("max_value"),
+            )
+            for c in table.columns
+        )
+    )
+    return figures.select(F.inline(columns))
+
+
 # Loads from landing lines.
 def load_entity(spark: SparkSession, landing: DataFrame, entity: str, location: str) -> DataFrame:
     """Parse one entity's landing files, replace its table in full with the good rows
@@ -136,7 +184,7 @@ def load_entity(spark: SparkSession, landing: DataFrame, entity: str, location:
     layout = landing_files.LAYOUTS[entity]
     _quarantine(spark, landing, entity, location)
     good = landing_files.good_rows(landing, entity)
-    return replace_table(spark, good, f"{location}/{layout.table}", staged=False)
+    return replace_table(spark, good, f"{location}/{layout.table}")
 
 
 def _quarantine(spark: SparkSession, landing: DataFrame, entity: str, location: str) -> None:
@@ -170,7 +218,7 @@ def load_warehouse(spark: SparkSession, landing: DataFrame, db: str, location: s
     create_star_schema(spark, db, location, if_absent=True)
     quarantine_bad_lines(spark, landing, location)
     for entity, layout in landing_files.LAYOUTS.items():
-        replace_table(spark, landing_files.good_rows(landing, entity), f"{location}/{layout.table}", staged=False)
+        replace_table(spark, landing_files.good_rows(landing, entity), f"{location}/{layout.table}")
     for name in STAR_TABLES:
         spark.catalog.refreshTable(f"`{db}`.`{name}`")
     rejected = read_quarantine(spark, location).groupBy("entity").agg(
@@ -191,9 +239,9 @@ def load_warehouse(spark: SparkSession, landing: DataFrame, db: str, location: s
 
 def merge_files(spark: SparkSession, current: DataFrame, landing: DataFrame, entity: str, key: str, path: str) -> DataFrame:
     """Upsert the entity's good landing lines into its table by ``key``, newest file
-    winning, and store the result (staged, since ``current`` may be the table itself)."""
+    winning, and store the result; ``current`` may be the table itself."""
     merged = landing_files.merge_by_key(current, landing, entity, key)
-    return replace_table(spark, merged, path, staged=True)
+    return replace_table(spark, merged, path)
 
 
 # The customer report as Spark SQL over catalog tables, for a view recomputed on each
@@ -312,7 +360,7 @@ def refresh_tables(spark: SparkSession, builders: dict[str, Callable[[], DataFra
     one row per table with its stored row count."""
     out = None
     for name, build in builders.items():
-        stored = replace_table(spark, build(), f"{location}/{name}", staged=False)
+        stored = replace_table(spark, build(), f"{location}/{name}")
         part = stored.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )

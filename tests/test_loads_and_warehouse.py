@@ -171,3 +171,36 @@ def test_stray_carriage_returns_in_integers_are_rejected(spark):
         (2, "bad integer in product_key"),
         (3, "bad integer in price"),
     ]
+
+
+def test_a_failing_job_leaves_the_old_table(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    warehouse.replace_table(spark, spark.range(3), path)
+    failing = spark.range(100).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error(F.lit("bad row"))).alias("id"))
+    with pytest.raises(Exception, match="bad row"):
+        warehouse.replace_table(spark, failing, path)
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_reload_from_csv_profiles_every_column(spark, scratch_dir):
+    files = {
+        "dim_customers": ["1,10,C1, Ann,\"Lee\",n/a,,F,1980-01-02,2020-01-01"] * 2,
+        "dim_products": ["9,90,P9,Bike,B,Bikes,Road,No,7,R,2020-01-01", "10,100,P10,,B,Bikes,Road,No,12,R,2020-01-01"],
+        "fact_sales": ["SO1,9,1,2024-01-01,,2024-01-09,14,2,7"],
+    }
+    for name, lines in files.items():
+        header = ",".join(warehouse.CSV_LAYOUTS[name].names)
+        os.makedirs(f"{scratch_dir}/{name}")
+        with open(f"{scratch_dir}/{name}/part.csv", "w", encoding="utf-8") as f:
+            f.write("\n".join([header, *lines]) + "\n")
+    db = f"csv_{os.path.basename(scratch_dir).replace('-', '_').lower()}"
+    for _ in range(2):
+        rows = warehouse.reload_from_csv(spark, scratch_dir, db, f"{scratch_dir}/warehouse").collect()
+        got = {(r["table_name"], r["column_name"]): tuple(r)[2:] for r in rows}
+        assert len(got) == 30
+        assert got["dim_customers", "first_name"] == (2, 0, 1, " Ann", " Ann")
+        assert got["dim_customers", "last_name"] == (2, 0, 1, '"Lee"', '"Lee"')
+        assert got["dim_customers", "marital_status"] == (2, 2, 0, None, None)
+        assert got["dim_products", "cost"] == (2, 0, 2, "7", "12")
+        assert got["dim_products", "product_name"] == (2, 1, 1, "Bike", "Bike")
+        assert got["fact_sales", "shipping_date"] == (1, 1, 0, None, None)

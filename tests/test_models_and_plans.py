@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsight import schema
-from starsight.operators import basket, clusters, forecast, performance, reports, trends
+from starsight.operators import basket, checks, clusters, forecast, performance, reports, trends
 from starsight.operators.components import connected_components
 from starsight.sources import read_star
 from tests.fixtures import EDGE_CUSTOMERS, EDGE_SALES, table
@@ -170,6 +170,31 @@ def test_plans_stay_in_the_jvm_and_prune_the_scan(spark, data_root, build):
     assert "loaded_at" not in text.split("ReadSchema")[1].split("\n")[0]
 
 
+def test_reports_read_the_order_lines_once(spark, data_root):
+    t = read_star(spark, f"{data_root}/sf0.01")
+    for df in (
+        reports.customer_report(t.sales, t.customers, "2025-01-01"),
+        checks.orphan_sales_lines(t.sales, t.customers, t.products),
+        checks.warehouse_control_totals(t.sales, t.customers, t.products),
+    ):
+        assert df._jdf.queryExecution().sparkPlan().toString().count("fact_sales.parquet") == 1
+
+
+def test_control_totals(spark):
+    day = dt.date(2024, 1, 1)
+    rows = [("O1", 1, 1, day, 5), ("O1", 1, 1, day, 5), ("O2", 9, 1, None, 7), ("O3", None, 8, day, None), ("O4", 2, None, day, 1)]
+    customers = spark.createDataFrame([(1,), (1,), (None,)], "customer_key long")
+    products = spark.createDataFrame([(1,), (2,), (None,)], "product_key long")
+    totals = lambda sales: [tuple(r) for r in checks.warehouse_control_totals(sales, customers, products).collect()]
+    assert totals(sales_rows(spark, rows)) == [(5, 1, 2, 2, 18, 11)]
+    assert totals(sales_rows(spark, rows).limit(0)) == [(0, 0, 0, 0, None, None)]
+
+
+def test_period_labels_of_another_pattern(spark):
+    sales = sales_rows(spark, [("O1", 1, 1, dt.date(2024, 2, 1), 5), ("O2", 1, 2, dt.date(2024, 3, 1), 6)])
+    assert [tuple(r) for r in trends.sales_by_period_label(sales, pattern="yyyy-'Q'q").collect()] == [("2024-Q1", 2, 2, 11)]
+
+
 def test_edge_sales_running_total_ends_at_dated_total(spark):
     sales = table(spark, EDGE_SALES, schema.SALES)
     last = trends.monthly_running_sales(sales).orderBy(F.col("order_month").desc()).first()
