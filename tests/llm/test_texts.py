@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from hashlib import sha256
@@ -132,6 +133,30 @@ def test_near_duplicates(docs, spark):
     assert near_duplicates.near_duplicates(stored(docs.limit(0), "none")).count() == 0
 
 
+def test_near_duplicates_around_the_threshold(spark):
+    # Made-up families of copies with words changed at random, so that many pairs share
+    # shingles and lie just above or below 0.8.
+    pick = random.Random(11)
+    texts = []
+    for family in range(12):
+        base = [f"w{family}x{i}" for i in range(pick.choice([30, 90, 300]))]
+        for _ in range(12):
+            copy = [*base]
+            for _ in range(pick.randint(0, len(base) // 25)):
+                copy[pick.randrange(len(copy))] = f"n{pick.random()}"
+            texts.append(" ".join(copy[: len(copy) - pick.randint(0, len(base) // 8)]))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    part = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b) and part[i] != part[j]:
+                low, high = sorted((part[i], part[j]))
+                part = [low if p == high else p for p in part]
+    docs = stored(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "docs")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == dict(enumerate(part)) and 12 < len(set(part)) < len(part)
+
+
 def test_repeated_passages(docs):
     size = 40
     seen = Counter()
