@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsight.llm.tables import spare, stored
+from starsight.llm.tables import numbered, spare, stored
 
 
 def _blanks_as_spaces(text: Column) -> Column:
@@ -23,11 +23,11 @@ def _blanks_as_spaces(text: Column) -> Column:
     return text
 
 
-def _keyed(docs: DataFrame, id_col: str, text_col: str, salts: int) -> DataFrame:
+def _keyed(docs: DataFrame, id_col: str, text_col: str, salts: int, row: Column) -> DataFrame:
     text = F.when(F.contains("text", F.lit("  ")), F.regexp_replace("text", " {2,}", " ")).otherwise(F.col("text"))
     keyed = docs.select(
         F.col(id_col).alias("id"),
-        F.monotonically_increasing_id().alias("row"),
+        row.alias("row"),
         F.pmod(F.spark_partition_id(), F.lit(salts)).alias("salt"),
         _blanks_as_spaces(F.col(text_col)).alias("text"),
     )
@@ -50,13 +50,16 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Texts are equal when they are identical after each run of blanks became one space; a
     null text counts as empty.  The row with the smallest id stays; a null id loses to any
-    other.  If a row is repeated with its id, one of the repeats stays.  ``docs`` must be
-    a stored table, since repeats are told apart by their place in it.
+    other.  If a row is repeated with its id, one of the repeats stays.
     """
-    keyed = _keyed(docs, id_col, text_col, salts)
+    # Only repeats need numbers, and those are told apart without their texts.
+    rows = _keyed(docs, id_col, text_col, salts, F.monotonically_increasing_id())
+    rows = stored(rows.select("id", "row", "digest"), "digests")
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row"))
+    kept = rows.groupBy("digest").agg(first["row"].alias("keep_row"))
+    groups = _groups(_keyed(docs, id_col, text_col, salts, F.lit(0))).drop("keep_row")
     return (
-        keyed.select("id", "row", "digest")
-        .join(_groups(keyed), "digest")
+        rows.join(groups.join(kept, "digest"), "digest")
         .select(
             F.col("id").alias(id_col),
             "keep_id",
@@ -73,12 +76,13 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Only the places of the dropped rows are joined back to the table, so the planner can
     broadcast them when they are few.
     """
-    keyed, row = _keyed(docs, id_col, text_col, salts), spare(docs, "row")
+    row = spare(docs, "row")
+    placed = numbered(docs, row)
+    keyed = _keyed(placed, id_col, text_col, salts, F.col(row))
     dropped = (
         keyed.select("row", "digest")
         .join(_groups(keyed).where(F.col("group_size") > 1), "digest")
         .where(F.col("row") != F.col("keep_row"))
         .select(F.col("row").alias(row))
     )
-    placed = docs.withColumn(row, F.monotonically_increasing_id())
     return placed.join(stored(dropped, "copies"), row, "left_anti").select(*docs.columns)

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsight.llm.tables import record_batch, spare, stored
+from starsight.llm.tables import numbered, record_batch, spare, stored
 from starsight.operators.components import connected_components
 
 _FACTORS = np.array(
@@ -151,17 +151,25 @@ def _compared(pairs: DataFrame, outlines: DataFrame, texts: DataFrame, width: in
 
 
 def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80, sample_rows: int = 2000
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    width: int = 5,
+    percent: int = 80,
+    sample_rows: int = 2000,
+    row_col: str | None = None,
 ) -> DataFrame:
-    """``id_col``, ``row`` (its place in the table), ``n_shingles``, ``component_id`` and
+    """``id_col``, ``row`` (a number of its own), ``n_shingles``, ``component_id`` and
     ``component_row`` for every row of ``docs``.
 
     Two documents are linked when their shingle sets have a Jaccard index of at least
     ``percent`` / 100; a component holds all documents connected by links and is named by
     its smallest id.  Null and empty texts have no shingles and stand alone.  Repeated rows
-    are linked like any copies.  ``docs`` must be a stored table.
+    are linked like any copies.  ``row_col`` names the rows' numbers if ``docs`` comes from
+    ``numbered``; otherwise they are made here.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
+    texts = docs.select(*([F.col(row_col).alias("row")] if row_col else []), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
+    texts = (texts if row_col else numbered(texts, "row")).select("row", "text", "id")
     frequent = _frequent(texts, width, sample_rows)
     backwards = np.sort(~frequent)
 
@@ -241,6 +249,6 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each component, the one with the smallest id; all
     columns intact.  Documents without words stay."""
     row = spare(docs, "row")
-    dropped = near_duplicates(docs, **options).where("row <> component_row").select(F.col("row").alias(row))
-    placed = docs.withColumn(row, F.monotonically_increasing_id())
+    placed = numbered(docs, row)
+    dropped = near_duplicates(placed, row_col=row, **options).where("row <> component_row").select(F.col("row").alias(row))
     return placed.join(stored(dropped, "near-copies"), row, "left_anti").select(*docs.columns)

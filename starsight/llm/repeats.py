@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsight.llm.tables import record_batch, stored
+from starsight.llm.tables import numbered, record_batch, stored
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -83,9 +83,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Texts are UTF-8 bytes; strings never cross documents.  A string is judged on the input,
     so all its occurrences go, the first included, and overlapping ones count.  Null and
     short texts lose nothing; repeated rows lose all they share.  Strings are compared by
-    64-bit hashes under a common 64-bit key.  ``docs`` must be a stored table.
+    64-bit hashes under a common 64-bit key.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
+    texts = numbered(docs.select(F.col(text_col).alias("text"), F.col(id_col).alias("id")), "row")
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsight.llm.tables import spare, stored, words
+from starsight.llm.tables import numbered, spare, stored, words
 
 
 def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -93,20 +93,22 @@ def score_quality(
     label_col: str = "quality",
     sample_rows: int = 20_000,
     site_weight: float = 0.5,
+    row_col: str | None = None,
 ) -> DataFrame:
-    """For every row of ``docs``: ``id_col``, ``row`` (its place in the table), ``text_score``,
+    """For every row of ``docs``: ``id_col``, ``row`` (a number of its own), ``text_score``,
     ``site_score`` and ``score``, the probability of good quality.
 
     ``levels`` names the columns of a site and of ever finer parts of it; a null there is a
     group of its own.  The text classifier is fitted on at most ``sample_rows`` labelled
     rows, the site record on all documents.  Null and empty texts are scored like others.
-    ``docs`` must be a stored table.
+    ``row_col`` names the rows' numbers if ``docs`` comes from ``numbered``; otherwise they
+    are made here.
     """
     sites = [f"_site{i}" for i in range(len(levels[-1]))]
     site_of = dict(zip(levels[-1], sites, strict=True))
     measured = text_measures(docs).select(
         F.col(id_col).alias("id"),
-        F.monotonically_increasing_id().alias("row"),
+        (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"),
         *(F.coalesce(F.col(c).cast("string"), F.lit("\x00")).alias(s) for c, s in site_of.items()),
         "_measures",
     )
@@ -130,6 +132,6 @@ def score_quality(
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, **options) -> DataFrame:
     """``docs`` without the rows that score below ``threshold``, all columns intact."""
     row = spare(docs, "row")
-    rejected = score_quality(docs, labels, **options).where(F.col("score") < threshold).select(F.col("row").alias(row))
-    placed = docs.withColumn(row, F.monotonically_increasing_id())
+    placed = numbered(docs, row)
+    rejected = score_quality(placed, labels, row_col=row, **options).where(F.col("score") < threshold).select(F.col("row").alias(row))
     return placed.join(stored(rejected, "rejected"), row, "left_anti").select(*docs.columns)

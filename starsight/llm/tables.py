@@ -31,6 +31,16 @@ def stored(df: DataFrame, what: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, row: str) -> DataFrame:
+    """``df`` with a number for each of its rows as ``row``, stored.
+
+    A number made while reading depends on how the files are split, which follows the cores
+    at hand: another scan could give it to another row.  All uses of the number must
+    therefore read this table.
+    """
+    return stored(df.withColumn(row, F.monotonically_increasing_id()), "numbered")
+
+
 def words(text: Column) -> Column:
     """The words of a text: maximal runs of characters other than the six ASCII blanks.
     A null text has none."""

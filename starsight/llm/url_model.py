@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsight.llm.tables import spare, stored
+from starsight.llm.tables import numbered, spare, stored
 
 #: Starts every URL, so that its first characters have a context too.
 _START = "\x02"
@@ -119,14 +119,11 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], url_col: str = "url", ord
 
     The longest fitting rule decides; without one the model does, on host and path.  Both
     models start equal, so a URL with no text, or a table in which rules label nothing,
-    scores 0 and is allowed.  ``pages`` must be a stored table; columns of the five names
-    are replaced.  Repeated rows get the same verdict.
+    scores 0 and is allowed.  Columns of the five names are replaced.  Repeated rows get the
+    same verdict.
     """
     row, rule = spare(pages, "row"), matching_rule(host_of(F.col(url_col)), path_of(F.col(url_col)), rules)
-    placed = (
-        pages.withColumn(row, F.monotonically_increasing_id())
-        .withColumns({"host": host_of(F.col(url_col)), "path": path_of(F.col(url_col)), "_rule": rule})
-    )
+    placed = numbered(pages, row).withColumns({"host": host_of(F.col(url_col)), "path": path_of(F.col(url_col)), "_rule": rule})
     texts = placed.select(
         F.col(row).alias("row"), F.col("_rule.allow").alias("allow"), F.concat("host", F.lower("path")).alias("text")
     )

@@ -10,8 +10,9 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from starsight.llm import exact_duplicates, near_duplicates, personal_data, quality_rules, repeats
+from starsight.llm import exact_duplicates, near_duplicates, personal_data, quality_rules, repeats, site_quality
 from starsight.llm.tables import stored
+from starsight.llm.url_model import UrlRule, judge_urls
 
 # Made-up texts, with invented personal data.
 TEXTS = [
@@ -175,3 +176,34 @@ def test_repeated_passages(docs):
     assert len(rows) == len(data)
     for r in rows:
         assert (bytes(r["kept"]), r["n_spans"]) == expected((TEXTS[r["doc_id"]] or "").encode())
+
+
+@pytest.mark.parametrize("operator", ["exact", "near", "quality", "repeats", "urls"])
+def test_results_do_not_depend_on_file_splits(spark, operator):
+    # Made-up texts in several files: every second one is a copy, or symbols instead of prose.
+    prose = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(40)]
+    rows = [(i, prose[i // 2 * 2], f"https://{'good' if i % 2 else 'spam'}{i}.org/", "a", None) for i in range(40)]
+    if operator == "quality":
+        rows = [(i, prose[i] if i % 2 else "### $$$ " * 30, *rest) for i, _, *rest in rows]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string, url string, source string, lang string").repartition(6), "docs")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    rules = [UrlRule(True, f"good{i}.org") for i in range(1, 20, 2)] + [UrlRule(False, f"spam{i}.org") for i in range(0, 20, 2)]
+    run = {
+        "exact": lambda: exact_duplicates.drop_exact_duplicates(docs),
+        "near": lambda: near_duplicates.drop_near_duplicates(docs),
+        "quality": lambda: site_quality.keep_good(docs, labels),
+        "repeats": lambda: repeats.remove_repeats(docs.where("doc_id < 20 or doc_id % 2 = 0")),
+        "urls": lambda: judge_urls(docs, rules).select("doc_id", "score", "verdict"),
+    }[operator]
+    want = sorted(run().collect(), key=lambda r: r["doc_id"])
+    later = run()
+    settings = {"spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        got = sorted(later.collect(), key=lambda r: r["doc_id"])
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert [r["doc_id"] for r in got] == [r["doc_id"] for r in want]
+    assert got == want if operator != "urls" else [r["score"] is None for r in got] == [False] * 40
