@@ -2,7 +2,7 @@
 
 A byte is repeated when a string of ``length`` bytes that covers it also starts elsewhere.
 Comparing all such strings would multiply the corpus by their number, so each is filed under
-the smallest hash of the short byte sequences it contains.  Equal strings have equal keys,
+the smallest hash of the shorter byte sequences it contains.  Equal strings have equal keys,
 and neighbouring strings mostly share theirs: a text becomes a few runs of strings per
 hundred bytes.  Runs with a key of their own are unique, runs with equal content are repeated;
 only the few that may partly agree have their strings compared one by one.
@@ -30,9 +30,11 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class Strings:
-    """Hashes of all strings of ``length`` bytes of a text, and of ``gram`` bytes."""
+    """Hashes of all strings of ``length`` bytes of a text, and of its sequences of a quarter to
+    half that length.  Passages shorter than those give texts no common key."""
 
-    def __init__(self, data: bytes, length: int, gram: int = 16):
+    def __init__(self, data: bytes, length: int):
+        gram = 1 << max(length // 2, 1).bit_length() - 1
         values = (np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)) * _ODD
         count = max(len(data) - length + 1, 0)
         self.whole, self.keys = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
@@ -123,38 +125,34 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     partly = texts.join(wanted, "row").select("row", "text", "firsts").mapInArrow(strings_of, "row long, first long, key long, strings binary")
 
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """All runs of a key are in one partition; each content came only once."""
-        rows = [r for batch in batches for r in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True)]
-        if not rows:
-            return
-        strings = [np.frombuffer(r[3], np.uint64) for r in rows]
-        keyed = np.concatenate([s ^ (np.array([r[2]], np.int64).view(np.uint64) * _ODD) for r, s in zip(rows, strings, strict=True)])
-        # A string twice in one run starts at two places, and so is repeated as well.
-        _, which, times = np.unique(keyed, return_inverse=True, return_counts=True)
-        twice, at, spans = times[which] > 1, 0, []
-        for (row, first, _, _), own in zip(rows, strings, strict=True):
-            edges = np.flatnonzero(np.diff(np.r_[False, twice[at : at + len(own)], False].astype(np.int8)))
-            spans += [(row, first + int(a), first + int(b) - 1 + length) for a, b in zip(edges[::2], edges[1::2], strict=True)]
-            at += len(own)
-        yield record_batch(spans, "row long, start long, end long")
-
-    parts = stored(partly, "strings").repartition("key").mapInArrow(repeated, "row long, start long, end long")
-    spans = whole.unionByName(parts).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, first, key = (batch.column(i).to_numpy() for i in range(3))
+            strings = batch.column(3).to_pylist()
+            sizes = np.array([len(s) // 8 for s in strings], np.int64)
+            place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            columns = (np.repeat(row, sizes), np.repeat(first, sizes) + place, np.repeat(key, sizes), np.frombuffer(b"".join(strings), np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "start", "key", "string"])
+
+    # Many texts may share a key, so strings are counted one by one and never gathered by key.
+    # A string twice in one run starts at two places, and so is repeated as well.
+    strings = stored(partly, "strings").mapInArrow(single, "row long, start long, key long, string long")
+    repeated = strings.groupBy("key", "string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    parts = strings.join(stored(repeated, "repeated"), ["key", "string"]).select("row", "start", (F.col("start") + length).alias("end"))
+    spans = whole.unionByName(parts).groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     schema = f"{id_col} long, n_bytes long, n_removed long, n_spans long, kept binary"
 
     def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for key, text, spans in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
+            for key, text, starts, ends in zip(batch.column(0).to_pylist(), *(batch.column(i) for i in range(1, 4)), strict=True):
                 data = np.frombuffer(_bytes(text), np.uint8)
                 depth = np.zeros(len(data) + 1, np.int64)
-                for span in spans or ():
-                    depth[span["start"]] += 1
-                    depth[span["end"]] -= 1
+                if starts.is_valid:
+                    depth += np.bincount(starts.values, minlength=len(depth)) - np.bincount(ends.values, minlength=len(depth))
                 gone = np.cumsum(depth)[:-1] > 0
-                starts = int(np.count_nonzero(np.diff(np.r_[False, gone].astype(np.int8)) == 1))
-                rows.append((key, len(data), int(gone.sum()), starts, data[~gone].tobytes()))
+                n_spans = int(np.count_nonzero(np.diff(np.r_[False, gone].astype(np.int8)) == 1))
+                rows.append((key, len(data), int(gone.sum()), n_spans, data[~gone].tobytes()))
             yield record_batch(rows, schema)
 
-    return texts.join(spans, "row", "left").select("id", "text", "spans").mapInArrow(without, schema)
+    return texts.join(spans, "row", "left").select("id", "text", "starts", "ends").mapInArrow(without, schema)

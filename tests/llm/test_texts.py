@@ -207,3 +207,15 @@ def test_results_do_not_depend_on_file_splits(spark, operator):
             spark.conf.unset(key)
     assert [r["doc_id"] for r in got] == [r["doc_id"] for r in want]
     assert got == want if operator != "urls" else [r["score"] is None for r in got] == [False] * 40
+
+
+def test_a_line_in_many_texts_is_not_gathered_in_one_task(spark):
+    # Made-up texts that share a line shorter than the strings compared; two share more.
+    line = "this line stands in all of the texts"
+    texts = [f"{i:04d}" * 12 + line + f"{i:04d}" * 12 for i in range(300)]
+    texts += ["x" + texts[7][30:], "y" + texts[7][30:] + "z"]
+    docs = stored(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "docs")
+    rest = repeats.remove_repeats(docs, length=50)
+    assert "REPARTITION_BY" not in rest._jdf.queryExecution().toString()
+    removed = {r["doc_id"]: r["n_removed"] for r in rest.collect() if r["n_removed"]}
+    assert removed == {7: len(texts[7]) - 30, 300: len(texts[7]) - 30, 301: len(texts[7]) - 30}
