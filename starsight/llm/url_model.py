@@ -117,9 +117,9 @@ def _threshold(scored: DataFrame, steps: int = 100) -> float:
 def judge_urls(pages: DataFrame, rules: list[UrlRule], url_col: str = "url", order: int = 4) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``score`` and ``verdict`` (allow or block).
 
-    The longest fitting rule decides; without one the model does, on host and path.  Both
-    models start equal, so a URL with no text, or a table in which rules label nothing,
-    scores 0 and is allowed.  Columns of the five names are replaced.  Repeated rows get the
+    The longest fitting rule decides; without one the model does, on host and path: scores
+    from the threshold on are allowed.  A URL with neither host nor path has no score and is
+    allowed.  If rules label nothing, all others score 0, which is the threshold then.  Columns of the five names are replaced.  Repeated rows get the
     same verdict.
     """
     row, rule = spare(pages, "row"), matching_rule(host_of(F.col(url_col)), path_of(F.col(url_col)), rules)
@@ -134,7 +134,7 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], url_col: str = "url", ord
         .agg(F.avg("ratio").alias("score"))
     )
     scores = stored(scores, "url-scores")
-    allowed = F.coalesce(F.col("_rule.allow"), F.coalesce(F.col("score"), F.lit(0.0)) >= min(_threshold(scores), 0.0))
+    allowed = F.coalesce(F.col("_rule.allow"), F.col("score") >= _threshold(scores), F.lit(True))
     return (
         placed.drop("score").join(scores.select(F.col("row").alias(row), "score"), row, "left")
         .withColumns({"rule": F.col("_rule.name"), "verdict": F.when(allowed, "allow").otherwise("block")})

@@ -104,13 +104,15 @@ def test_toxicity_of_unseen_documents(spark):
 
 def test_urls(spark):
     urls = [f"https://good{i}.a.com/p/{i}" for i in range(20)] + [f"http://spam{i}.b.net/x/{i}" for i in range(20)]
-    urls += ["http://WWW.B.net/x?y", "ftp://xb.net/x/", "http://b.net", "http://good77.org/p/77", "http://spam77.org/x/77", "nothing", None]
+    urls += ["http://WWW.B.net/x?y", "ftp://xb.net/x/", "http://b.net", "http://good77.org/p/77", "http://spam77.org/x/77", "nothing", None, "http://zq.org/"]
     pages = stored(spark.createDataFrame([(u, "r") for u in urls], "url string, rule string"), "pages")
     got = {r["url"]: r for r in judge_urls(pages, [UrlRule(True, "a.com"), UrlRule(False, "b.net", "/x/"), UrlRule(True, "www.b.net", "/x")]).collect()}
     assert len(got) == len(urls)
     assert got["http://WWW.B.net/x?y"][1:] and got["http://WWW.B.net/x?y"]["rule"] == "www.b.net/x"
     assert got["ftp://xb.net/x/"]["rule"] is None and got["http://b.net"]["rule"] is None
     assert got["http://good77.org/p/77"]["verdict"] == "allow" and got["http://spam77.org/x/77"]["verdict"] == "block"
+    # More like allowed URLs than blocked ones, but less so than any URL that a rule allows.
+    assert 0 < got["http://zq.org/"]["score"] < got["http://WWW.B.net/x?y"]["score"] and got["http://zq.org/"]["verdict"] == "block"
     assert (got[None]["host"], got["nothing"]["path"], got[None]["verdict"]) == ("", "", "allow")
 
 
