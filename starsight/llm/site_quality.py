@@ -56,6 +56,18 @@ def fit(sample: list[tuple[list[float], int]], ridge: float = 1.0, steps: int =
     return total
 
 
+def _labelled_sample(labelled: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` of ``labelled``, chosen by a hash of their id, so that neither their
+    order nor their place in the table matters.  A label too rare to have a hundredth of
+    ``rows`` among them gets that many, or all it has."""
+    good = F.col("label") > 0
+    counts = {r["good"]: r["count"] for r in labelled.groupBy(good.alias("good")).count().collect()}
+    share = rows / max(sum(counts.values()), rows)
+    shares = {kind: min(max(share, rows / 100 / n), 1.0) for kind, n in counts.items()}
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / float(1 << 40)
+    return labelled.where(place < F.when(good, shares.get(True, 0.0)).otherwise(shares.get(False, 0.0)))
+
+
 def _log_odds(p: Column) -> Column:
     held = F.greatest(F.least(p, F.lit(1 - 1e-6)), F.lit(1e-6))
     return F.log(held / (1 - held))
@@ -99,7 +111,7 @@ def score_quality(
     ``site_score`` and ``score``, the probability of good quality.
 
     ``levels`` names the columns of a site and of ever finer parts of it; a null there is a
-    group of its own.  The text classifier is fitted on at most ``sample_rows`` labelled
+    group of its own.  The text classifier is fitted on about ``sample_rows`` labelled
     rows, the site record on all documents.  Null and empty texts are scored like others.
     ``row_col`` names the rows' numbers if ``docs`` comes from ``numbered``; otherwise they
     are made here.
@@ -114,7 +126,7 @@ def score_quality(
     )
     measured = stored(measured, "measures")
     known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
-    chosen = measured.join(known, "id").select("_measures", "label").limit(sample_rows)
+    chosen = _labelled_sample(measured.join(known, "id"), sample_rows).select("_measures", "label")
     log_odds = fit([(r["_measures"], int(r["label"] > 0)) for r in chosen.collect()])
     evidence = measured.withColumn("log_odds", log_odds).withColumn("p", 1 / (1 + F.exp(-F.col("log_odds"))))
     prior = float(evidence.agg(F.avg("p")).first()[0] or 0.5)

@@ -127,3 +127,13 @@ def test_site_record_shifts_a_score(spark):
     assert len(got) == 202 and got[1]["score"] > 0.5 > got[10]["score"] and got[200]["score"] < got[1]["score"]
     kept = site_quality.keep_good(docs, labels)
     assert kept.columns == docs.columns and kept.where("doc_id % 2 = 1 and doc_id < 200").count() == 100
+
+
+def test_classifier_sees_both_labels_of_a_sorted_table(spark):
+    # Made-up texts: all prose comes first, and there are more of it than the sample takes.
+    prose = " ".join(f"word{i} and more" for i in range(40))
+    rows = [(i, prose if i < 900 else "### $$$ " * 30, "a", None) for i in range(1000)]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").coalesce(1), "docs")
+    labels = docs.select("doc_id", (F.col("doc_id") < 900).cast("int").alias("quality"))
+    kept = site_quality.keep_good(docs, labels, sample_rows=200)
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(900))
