@@ -68,17 +68,17 @@ def plan(lengths: dict[int, int], capacity: int) -> list[Bins]:
 
 
 def _dominant(left: dict[int, int], capacity: int) -> list[Bins]:
-    """Take from ``left`` the sets that dominate every other set with their longest piece:
-    a piece that nothing fits beside; a pair that fills the sequence; and, where only one
+    """Take from ``left`` the sets that dominate every other set with one of their pieces:
+    a piece that no other fits beside; a pair that fills the sequence; and, where only one
     more piece can fit, the longest that does."""
     fixed, sizes = [], sorted(left)
 
-    def take(longest: int, other: int | None) -> None:
-        pair = longest == other
-        n = left[longest] // 2 if pair else min(left[longest], left.get(other, left[longest]))
+    def take(piece: int, other: int | None) -> None:
+        pair = piece == other
+        n = left[piece] // 2 if pair else min(left[piece], left.get(other, left[piece]))
         if n:
-            fixed.append(Bins(n, [(longest, 2)] if pair else [(longest, 1)] + ([(other, 1)] if other else [])))
-        for w in {longest, other} - {None}:
+            fixed.append(Bins(n, [(piece, 2)] if pair else [(piece, 1)] + ([(other, 1)] if other else [])))
+        for w in {piece, other} - {None}:
             left[w] -= n * (2 if pair else 1)
             if not left[w]:
                 del left[w]
@@ -89,17 +89,15 @@ def _dominant(left: dict[int, int], capacity: int) -> list[Bins]:
             take(w, capacity - w)
         while w in left:
             room = capacity - w
-            shortest = sizes[0] if sizes[0] != w or left[w] > 1 else None
-            if shortest is None or shortest > room:
+            # The two shortest of all other pieces, longer ones than this included.
+            others = [s for s in sizes[:3] for _ in range(min(left[s] - (s == w), 2))][:2]
+            if not others or others[0] > room:
                 take(w, None)
                 continue
-            second = shortest if left[shortest] - (shortest == w) > 1 else next((s for s in sizes[1:2]), capacity)
-            if shortest + second <= room:
+            if len(others) == 2 and sum(others) <= room:
                 break
-            fitting = sizes[bisect_left(sizes, room + 1) - 1]
-            if fitting == w and left[w] < 2:
-                break
-            take(w, fitting)
+            at = bisect_left(sizes, room + 1) - 1
+            take(w, sizes[at - 1] if sizes[at] == w and left[w] < 2 else sizes[at])
     return fixed
 
 
