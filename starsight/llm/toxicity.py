@@ -111,43 +111,60 @@ def marginals(weights: np.ndarray, length: int, events: list[tuple[int, int]]) -
 
 
 class Sample:
-    """Documents with derived token labels, as arrays with a row per document.  Each is
-    given as (tokens, graded tokens, lowest grade that counts as toxic, 0 for none)."""
+    """Documents with derived token labels, each given as (tokens, graded tokens, lowest
+    grade that counts as toxic, 0 for none).
+
+    ``gap`` and ``kind`` hold, document by document, how many background tokens come before
+    each graded token, and its grade; a last entry of kind -1 holds those after it.
+    ``uses`` counts how often each weight applies to a document's labels.
+    """
 
     def __init__(self, documents: list[tuple[int, list[tuple[int, int]], int]]):
-        longest = max((len(events) for _, events, _ in documents), default=0)
-        self.length = np.array([n for n, _, _ in documents])
-        self.place = np.full((len(documents), longest), -1)
-        self.kind = np.zeros((len(documents), longest), dtype=int)
-        for i, (_, events, _) in enumerate(documents):
-            if events:
-                self.place[i, : len(events)], self.kind[i, : len(events)] = zip(*events, strict=True)
-        self.least = np.array([t or len(_GRADES) + 1 for _, _, t in documents])
+        gaps, kinds, owners = [], [], []
+        self.uses = np.zeros((len(documents), len(_GRADES) + 4))
+        for i, (length, events, least) in enumerate(documents):
+            places = np.array([-1, *(p for p, _ in events), length])
+            grades = np.array([g for _, g in events], dtype=int)
+            toxic = (grades >= least) & (least > 0)
+            # A toxic token starts a span unless the token just before it is toxic too.
+            follows = toxic[1:] & toxic[:-1] & (np.diff(places[1:-1]) == 1)
+            stays, last = int(follows.sum()), bool(len(events) and toxic[-1] and places[-2] == length - 1)
+            self.uses[i, : len(_GRADES) + 1] = np.bincount(grades[toxic], minlength=len(_GRADES) + 1)
+            self.uses[i, -3:] = toxic.sum() - stays, toxic.sum() - stays - last, stays
+            gaps.append(np.diff(places) - 1)
+            kinds.append(np.append(grades, -1))
+            owners.append(np.full(len(events) + 1, i))
+        self.gap, self.kind, self.owner = (np.concatenate([*parts, np.zeros(0, int)]) for parts in (gaps, kinds, owners))
+
+
+def _partition_logs(steps: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
+    """The log of the partition sum of each document, from its 2x2 steps in order.
+    Neighbouring steps are multiplied until each document has one left."""
+    logs = np.zeros(count)
+    while True:
+        first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
+        size = steps.sum((1, 2))
+        logs += np.bincount(owner, np.log(size), count)
+        steps = steps / size[:, None, None]
+        if len(first) == len(owner):
+            return logs + np.log(steps[:, 0].sum(1))
+        place = np.arange(len(owner)) - np.repeat(first, np.diff(np.r_[first, len(owner)]))
+        left = np.flatnonzero(place % 2 == 0)
+        paired = np.r_[place, 0][left + 1] % 2 == 1
+        joined = steps[left]
+        joined[paired] = joined[paired] @ steps[left[paired] + 1]
+        steps, owner = joined, owner[left]
 
 
 def _loss(weights: np.ndarray, sample: Sample, ridge: float = 0.01) -> float:
     """Mean negative log-likelihood of the derived token labels."""
     moves, grade, background = _messages(weights)
-    length, place, kind, least = sample.length, sample.place, sample.kind, sample.least
-    message, last, total = np.tile([1.0, 0.0], (len(length), 1)), np.full(len(length), -1), np.zeros(len(length))
-    score, before = np.zeros(len(length)), np.zeros(len(length), dtype=bool)
-    for k in range(place.shape[1]):
-        here = place[:, k] >= 0
-        gap = place[here, k] - last[here] - 1
-        power, logs = _powers(background, gap)
-        new = np.einsum("ni,nij->nj", message[here], power) @ moves
-        new[:, 1] *= grade[kind[here, k]]
-        size = new.sum(1)
-        total[here] += logs + np.log(size)
-        message[here], last[here] = new / size[:, None], place[here, k]
-        toxic, follows = kind[here, k] >= least[here], before[here] & (gap == 0)
-        ended = before[here] & ~(toxic & follows)
-        score[here] += toxic * (weights[kind[here, k]] + np.where(follows, weights[-1], weights[-3])) + ended * weights[-2]
-        before[here] = toxic
-    power, logs = _powers(background, length - last - 1)
-    total += logs + np.log(np.einsum("ni,nij->n", message, power))
-    score += (before & (last < length - 1)) * weights[-2]
-    return float((total - score).mean() + ridge * (weights**2).mean())
+    gaps, of = np.unique(sample.gap, return_inverse=True)
+    powers, logs = _powers(background, gaps)
+    after = np.stack([np.eye(2), *(moves * np.array([1.0, g]) for g in grade)])
+    total = _partition_logs(powers[of] @ after[sample.kind + 1], sample.owner, len(sample.uses))
+    total += np.bincount(sample.owner, logs[of], len(sample.uses))
+    return float((total - sample.uses @ weights).mean() + ridge * (weights**2).mean())
 
 
 def _minimised(loss, weights: np.ndarray, steps: int = 60) -> np.ndarray:
@@ -174,17 +191,18 @@ def _minimised(loss, weights: np.ndarray, steps: int = 60) -> np.ndarray:
 
 
 def fit(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 8000, fitted_rows: int = 1500, fitted_tokens: int = 40, least: int = 3
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 8000, fitted_rows: int = 1500, least: int = 3
 ) -> Field:
     """A field from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     At most ``sample_rows`` labelled documents are read, of which up to ``fitted_rows`` fit
-    the weights, each up to its graded token number ``fitted_tokens``; copies count once.  A feature needs ``least`` toxic documents.  Without
-    toxic or without other documents nothing is graded and every score is near 0.
+    the weights, all with their whole texts.  Copies count once, as toxic if any of them is
+    labelled so.  A feature needs ``least`` toxic documents.  Without toxic or without other
+    documents nothing is graded and every score is 0.
     """
     chosen = labels.where("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    rows = stored(labelled.where("text is not null").dropDuplicates(["text"]), "labelled")
+    rows = stored(labelled.where("text is not null").groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: tuple[Counter, Counter] = Counter(), Counter()
@@ -221,8 +239,6 @@ def fit(
             found = []
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 length, tokens = field.graded(text)
-                if len(tokens) > fitted_tokens:
-                    length, tokens = tokens[fitted_tokens][0], tokens[:fitted_tokens]
                 top = max((g for _, g in tokens), default=0) if toxic > 0 else 0
                 found.append((length, " ".join(f"{p}:{g}" for p, g in tokens), top))
             yield record_batch(found, "length long, tokens string, top int")
@@ -241,7 +257,8 @@ SCORES = "doc_id long, score double, spans string"
 def score_toxicity(docs: DataFrame, field: Field, least: float = 0.5) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``spans`` of every row of ``docs``.
 
-    The score is the chance that at least one token is toxic, from the tokens' marginals.
+    The score is the chance that at least one token is toxic: that of any path but the one
+    without toxic tokens, which weighs 1 in the partition sum.
     Spans are ``start:end`` in code points, comma-joined, of tokens at least ``least``
     likely to be toxic.  Null and empty texts score 0 and have no spans.
     """
@@ -257,11 +274,11 @@ def score_toxicity(docs: DataFrame, field: Field, least: float = 0.5) -> DataFra
                 if not events:
                     rows.append((doc_id, 0.0, ""))
                     continue
-                toxic, _ = marginals(model.weights, length, events)
+                toxic, log_total = marginals(model.weights, length, events)
                 places = {p for (p, _), t in zip(events, toxic, strict=True) if t >= least}
                 tokens = enumerate(re.finditer(r"\S+", text)) if places else ()
                 spans = ",".join(f"{m.start()}:{m.end()}" for i, m in tokens if i in places)
-                rows.append((doc_id, float(1 - np.prod(1 - toxic)), spans))
+                rows.append((doc_id, float(-np.expm1(-max(log_total, 0.0))), spans))
             yield record_batch(rows, SCORES)
 
     return docs.select("doc_id", "text").mapInArrow(score, SCORES)
