@@ -73,7 +73,7 @@ PHONE = Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _between(9, 15))
 IBAN = Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?+\b", mod_97)
 SECRET = Kind(
     "secret",
-    r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{16,64}+(?![A-Za-z0-9])",
+    r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{16,}+(?![A-Za-z0-9])",
     score=0.2,
     context=r"(?i)(?:password|passwd|secret|token|api.?key)[\x20\"':=]{1,6}$",
 )
@@ -166,6 +166,11 @@ def find_personal_data(
     )
 
 
+def count_of(kind: str, spans: Column) -> Column:
+    """How many of the spans are of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind))
+
+
 def joined(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, joined by commas."""
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))

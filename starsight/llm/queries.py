@@ -49,10 +49,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["rank"] < len(personal.BASE_KINDS))
     return found.select(
         "doc_id",
-        *(
-            F.size(F.filter("spans", lambda s, i=i: s["rank"] == i)).cast("long").alias(f"n_{k.name}")
-            for i, k in enumerate(personal.BASE_KINDS)
-        ),
+        *(personal.count_of(k.name, F.col("spans")).cast("long").alias(f"n_{k.name}") for k in personal.BASE_KINDS),
         F.sha2(personal.joined(base), 256).alias("base_sha256"),
         personal.joined(F.col("spans")).alias("spans"),
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import os
 import random
+from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -51,6 +53,39 @@ def test_plans_use_every_piece_once():
         assert used == lengths
 
 
+def fewest(lengths: dict[int, int], capacity: int) -> int:
+    """The fewest sequences that hold all pieces, by trying every way to fill each."""
+
+    @lru_cache(None)
+    def needed(rest: tuple[int, ...]) -> int:
+        if not rest:
+            return 0
+
+        def filled(at: int, room: int, left: tuple[int, ...]) -> int:
+            best = 1 + needed(left + rest[at:])
+            for i in range(at, len(rest)):
+                if rest[i] <= room:
+                    best = min(best, filled(i + 1, room - rest[i], left + rest[at:i]))
+            return best
+
+        return filled(1, capacity - rest[0], ())
+
+    return needed(tuple(sorted((w for w, n in lengths.items() for _ in range(n)), reverse=True)))
+
+
+def test_fixed_sets_keep_the_fewest_sequences_possible():
+    pick = random.Random(1)
+    for _ in range(300):
+        capacity = pick.choice([5, 10, 20, 30])
+        lengths = dict(Counter(pick.randint(1, capacity) for _ in range(pick.randint(1, 8))))
+        left = dict(lengths)
+        fixed = sum(b.count for b in packing._dominant(left, capacity))
+        assert fixed + fewest(left, capacity) == fewest(lengths, capacity)
+        used = sum(b.count for b in packing.plan(lengths, capacity))
+        assert used <= sum(b.count for b in packing._best_fit(dict(lengths), capacity))
+    assert len(packing.plan({5: 1, 3: 1, 2: 1}, 10)) == 1
+
+
 def test_packed_documents(spark, tokenizer_file):
     rows = [(1, "the " * 25), (2, None), (3, ""), (4, "cat " * 9), (4, "cat " * 9), (5, "dog " * 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
@@ -82,6 +117,20 @@ def test_marginals_equal_enumeration():
         assert np.allclose(found, [toxic[i] / total for i, _ in events]) and np.isclose(log_total, np.log(total))
 
 
+def test_loss_equals_enumeration():
+    pick = np.random.default_rng(3)
+    for _ in range(10):
+        weights, documents, want = pick.normal(size=9), [], []
+        for _ in range(4):
+            grades, least = pick.integers(0, 3, int(pick.integers(1, 8))), int(pick.integers(0, 3))
+            documents.append((len(grades), [(i, int(g)) for i, g in enumerate(grades) if g], least))
+            moves = {(0, 0): 0.0, (0, 1): weights[-3], (1, 0): weights[-2], (1, 1): weights[-1]}
+            score = lambda tags: sum(moves[m] for m in itertools.pairwise((0, *tags))) + sum(weights[g] for g, t in zip(grades, tags) if t)
+            total = np.log(sum(np.exp(score(tags)) for tags in itertools.product((0, 1), repeat=len(grades))))
+            want.append(total - score([int(0 < least <= g) for g in grades]))
+        assert np.isclose(toxicity._loss(weights, toxicity.Sample(documents), ridge=0.0), np.mean(want))
+
+
 def test_toxicity_of_unseen_documents(spark):
     # Made-up words; "gruk" and "zlob" stand for insults.
     pick = random.Random(1)
