@@ -13,6 +13,7 @@ from starsight.llm import exact_duplicates as exact
 from starsight.llm import near_duplicates as near
 from starsight.llm import personal_data as personal
 from starsight.llm import quality_rules as rules
+from starsight.llm.ranked_search import search
 from starsight.llm.repeats import remove_repeats
 from starsight.llm.tables import read, record_batch
 from starsight.llm.url_model import UrlRule, judge_urls
@@ -118,3 +119,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur more than once."""
     rest = remove_repeats(read(spark, sf_dir, "documents"))
     return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to spot leaked test items."""
+    return search(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark").select("item_id", "text").distinct())
