@@ -8,7 +8,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsight.llm import bpe, packing, site_quality, toxicity
+from starsight.llm import bpe, language_id, packing, site_quality, toxicity
 from starsight.llm import exact_duplicates as exact
 from starsight.llm import near_duplicates as near
 from starsight.llm import personal_data as personal
@@ -124,3 +124,11 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best, to spot leaked test items."""
     return search(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark").select("item_id", "text").distinct())
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learnt from the others but a held-out fifth."""
+    docs = read(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = language_id.identify(docs, language_id.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
