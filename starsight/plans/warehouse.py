@@ -1,11 +1,10 @@
 """Building, loading and publishing the warehouse.
 
-Tables are Parquet folders under one warehouse location, registered in the session
-catalog as external tables so that SQL and views can name them.  Every write is a full
-refresh of its table (or of one partition), so a rerun, or a rerun after a stop at any
-point, leaves the same rows.  Tables are staged: the new rows are computed into a staging
-folder and only then copied over the table, so a job that fails while it computes them
-leaves the old rows in place.
+Tables lie under one warehouse location and are registered in the session catalog as
+external tables, so that SQL and views can name them.  Every write is a full refresh of its
+table (or of one partition) and takes effect in one step (:mod:`starsight.plans.versions`):
+a job that stops at any point leaves the old rows or the new ones, and a rerun leaves the
+same rows.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import types as T
 
 from starsight import schema
 from starsight.operators.reports import CUSTOMER_REPORT_COLUMNS
+from starsight.plans import versions
 from starsight.session import source_tag, warehouse_root
 from starsight.sources import landing as landing_files
 
@@ -45,53 +45,44 @@ def create_star_schema(spark: SparkSession, db: str, location: str, replace: boo
 
     An existing namespace is an error unless ``replace`` (drop it first, with its
     views) or ``if_absent`` (keep it and add only missing tables).  Nothing is dropped
-    otherwise.  Table data lives at ``location/<table>`` and survives a drop.
+    otherwise.  Table data lives below ``location/<table>`` and survives a drop.
     """
     if spark.catalog.databaseExists(db):
         if replace:
             spark.sql(f"DROP DATABASE `{db}` CASCADE")
         elif not if_absent:
             raise ValueError(f"warehouse {db} exists; pass replace=True to rebuild it")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
+    # A folder of its own, since dropping a database removes its folder.
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}/database'")
     for name in STAR_TABLES:
+        path = f"{location}/{name}"
+        folder = versions.current_folder(spark, path) or versions.slot_folder(path, 0)
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{db}`.`{name}` ({_ddl(schema.TABLES[name])}) "
-            f"USING parquet LOCATION '{location}/{name}'"
+            f"CREATE TABLE IF NOT EXISTS `{db}`.`{name}` ({_ddl(schema.TABLES[name])}) USING parquet LOCATION '{folder}'"
         )
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return the stored rows.
-
-    ``df`` is first written to ``path``'s staging folder, so that an input that fails
-    fails there, and a ``df`` that reads ``path`` itself is complete before ``path`` is
-    overwritten.  A stop during the copy is mended by running the job again.
-    """
-    stage = f"{path.rstrip('/')}__staging"
-    df.write.mode("overwrite").parquet(stage)
-    spark.read.schema(df.schema).parquet(stage).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def replace_partition(spark: SparkSession, df: DataFrame, path: str, column: str, value: str) -> None:
-    """Replace one partition ``column=value`` of the table at ``path`` with ``df``
-    (which must not carry ``column``), leaving every other partition as it is.  An
-    empty ``df`` empties the partition."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+    """Replace the table at ``path`` with ``df``, which may read it, in one step; returns the
+    stored rows."""
+    return spark.read.schema(df.schema).parquet(versions.replace(spark, df, path))
 
 
 def reload_table(spark: SparkSession, df: DataFrame, db: str, table: str) -> DataFrame:
     """Full refresh of a catalog table from ``df``, matching columns by position as a
-    positional load does; the old rows stay if ``df`` fails."""
+    positional load does; queries see the old rows until all new ones are written."""
     target = spark.table(f"`{db}`.`{table}`")
     if len(df.columns) != len(target.columns):
         raise ValueError(f"{table} has {len(target.columns)} columns; the input has {len(df.columns)}")
     typed = df.select(
         *[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, target.schema.fields, strict=True)]
     )
-    stage = f"{_location_of(spark, db, table)}__staging"
-    typed.write.mode("overwrite").parquet(stage)
-    spark.read.parquet(stage).write.insertInto(f"`{db}`.`{table}`", overwrite=True)
+    return _show(spark, db, table, versions.replace(spark, typed, _location_of(spark, db, table).split("/rows/slot=")[0]))
+
+
+def _show(spark: SparkSession, db: str, table: str, folder: str) -> DataFrame:
+    """Let a catalog table read the rows in ``folder``."""
+    spark.sql(f"ALTER TABLE `{db}`.`{table}` SET LOCATION '{folder}'")
     spark.catalog.refreshTable(f"`{db}`.`{table}`")
     return spark.table(f"`{db}`.`{table}`")
 
@@ -178,24 +169,26 @@ def profile_columns(table: DataFrame, name: str) -> DataFrame:
 
 
 # Loads from landing lines.
+def _parsed(spark: SparkSession, landing: DataFrame, entity: str, location: str) -> DataFrame:
+    """The entity's lines, parsed once and stored, with the bad ones put in quarantine."""
+    layout = landing_files.LAYOUTS[entity]
+    lines = landing_files.parse_lines(landing, entity)
+    parsed = replace_table(spark, lines.select("file_name", "line_number", "line", "reason", *layout.schema.names), f"{location}/parsed/{entity}")
+    bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_number", "line", "reason")
+    versions.replace(spark, bad, f"{location}/quarantine_lines", f"entity={entity}")
+    return parsed.where(F.col("reason").isNull())
+
+
 def load_entity(spark: SparkSession, landing: DataFrame, entity: str, location: str) -> DataFrame:
     """Parse one entity's landing files, replace its table in full with the good rows
     and its part of the quarantine with the bad lines; returns the stored table."""
     layout = landing_files.LAYOUTS[entity]
-    _quarantine(spark, landing, entity, location)
-    good = landing_files.good_rows(landing, entity)
+    good = _parsed(spark, landing, entity, location).select(*layout.schema.names)
     return replace_table(spark, good, f"{location}/{layout.table}")
 
 
-def _quarantine(spark: SparkSession, landing: DataFrame, entity: str, location: str) -> None:
-    bad = landing_files.parse_lines(landing, entity).where(F.col("reason").isNotNull())
-    replace_partition(
-        spark, bad.select("file_name", "line_number", "line", "reason"), f"{location}/quarantine_lines", "entity", entity
-    )
-
-
 def read_quarantine(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(f"{location}/quarantine_lines").select(
+    return versions.read(spark, f"{location}/quarantine_lines").select(
         "file_name", "line_number", "line", F.col("entity").cast("string").alias("entity"), "reason"
     )
 
@@ -204,7 +197,7 @@ def quarantine_bad_lines(spark: SparkSession, landing: DataFrame, location: str)
     """Write every rejected landing line, with file, position, entity and reason, one
     partition per entity; returns the stored quarantine."""
     for entity in landing_files.LAYOUTS:
-        _quarantine(spark, landing, entity, location)
+        _parsed(spark, landing, entity, location)
     return read_quarantine(spark, location)
 
 
@@ -216,11 +209,9 @@ def load_warehouse(spark: SparkSession, landing: DataFrame, db: str, location: s
     same tables and counts.
     """
     create_star_schema(spark, db, location, if_absent=True)
-    quarantine_bad_lines(spark, landing, location)
     for entity, layout in landing_files.LAYOUTS.items():
-        replace_table(spark, landing_files.good_rows(landing, entity), f"{location}/{layout.table}")
-    for name in STAR_TABLES:
-        spark.catalog.refreshTable(f"`{db}`.`{name}`")
+        load_entity(spark, landing, entity, location)
+        _show(spark, db, layout.table, versions.current_folder(spark, f"{location}/{layout.table}"))
     rejected = read_quarantine(spark, location).groupBy("entity").agg(
         F.count(F.lit(1)).alias("rows_rejected")
     )
@@ -341,18 +332,22 @@ _CSV_OPTIONS = {
 
 def export_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as header CSV files to ``path``, replacing its contents, and return
-    the rows read back with ``df``'s schema."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    the rows read back with ``df``'s schema.
+
+    The rows are computed and stored beside ``path`` first, so a failing report leaves the
+    old files.  The files then replace them one after another, since other programs read the
+    folder as it is; after a stop at that point, run the export again."""
+    stored = replace_table(spark, df, f"{path.rstrip('/')}__rows")
+    stored.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
     return spark.read.schema(df.schema).options(**_CSV_OPTIONS).csv(path)
 
 
 def snapshot(spark: SparkSession, report: DataFrame, as_of, path: str) -> DataFrame:
     """Store ``report`` as the ``as_of`` partition of a history table, replacing only
     that partition; returns the stored rows of that partition."""
-    stamp = F.lit(str(as_of)).cast("date")
-    replace_partition(spark, report, path, "as_of", str(as_of))
-    stored = spark.read.parquet(path).where(F.col("as_of") == stamp)
-    return stored.select(F.col("as_of").cast("date").alias("as_of"), *report.columns)
+    folder = versions.replace(spark, report, path, f"as_of={as_of}")
+    stored = spark.read.schema(report.schema).parquet(folder)
+    return stored.select(F.lit(str(as_of)).cast("date").alias("as_of"), *report.columns)
 
 
 def refresh_tables(spark: SparkSession, builders: dict[str, Callable[[], DataFrame]], location: str) -> DataFrame:

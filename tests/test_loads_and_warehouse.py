@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsight import schema
 from starsight.operators import reports
-from starsight.plans import warehouse
+from starsight.plans import versions, warehouse
 from starsight.sources import landing
 from tests.fixtures import EDGE_CUSTOMERS, EDGE_SALES, table
 
@@ -160,7 +160,7 @@ def test_snapshot_replaces_only_its_partition(spark, scratch_dir):
     warehouse.snapshot(spark, reports.customer_report(sales, customers, "2015-02-01"), "2015-02-01", path)
     rerun = warehouse.snapshot(spark, reports.customer_report(sales, customers, "2014-02-01"), "2014-02-01", path)
     assert rerun.count() == first == 7
-    assert spark.read.parquet(path).count() == 14
+    assert versions.read(spark, path).count() == 14
 
 
 def test_stray_carriage_returns_in_integers_are_rejected(spark):
@@ -179,7 +179,49 @@ def test_a_failing_job_leaves_the_old_table(spark, scratch_dir):
     failing = spark.range(100).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error(F.lit("bad row"))).alias("id"))
     with pytest.raises(Exception, match="bad row"):
         warehouse.replace_table(spark, failing, path)
-    assert spark.read.parquet(path).count() == 3
+    assert versions.read(spark, path).count() == 3
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def test_a_stop_at_any_point_leaves_all_old_or_all_new_rows(spark, scratch_dir, monkeypatch):
+    db = f"stop_{os.path.basename(scratch_dir).replace('-', '_').lower()}"
+    warehouse.create_star_schema(spark, db, f"{scratch_dir}/dw")
+    customers = table(spark, EDGE_CUSTOMERS, schema.CUSTOMERS)
+    warehouse.reload_table(spark, customers.limit(3), db, "dim_customers")
+    rows = lambda: spark.table(f"{db}.dim_customers").count()
+
+    def stop(*_):
+        raise Stopped
+
+    # During the last write: the new rows are there, but not yet their version.
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(versions, "_switch", stop)
+        warehouse.reload_table(spark, customers, db, "dim_customers")
+    assert rows() == versions.read(spark, f"{scratch_dir}/dw/dim_customers").count() == 3
+    # After it: a new session finds the new version.
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(warehouse, "_show", stop)
+        warehouse.reload_table(spark, customers, db, "dim_customers")
+    assert rows() == 3 and versions.read(spark, f"{scratch_dir}/dw/dim_customers").count() == 8
+    warehouse.create_star_schema(spark, db, f"{scratch_dir}/dw", replace=True)
+    assert rows() == 8
+    for n in (2, 5, 4):
+        assert warehouse.reload_table(spark, customers.limit(n), db, "dim_customers").count() == n
+    assert sorted(os.listdir(f"{scratch_dir}/dw/dim_customers/rows")) == ["slot=0", "slot=1"]
+
+
+def test_a_failing_snapshot_or_export_leaves_the_old_files(spark, scratch_dir):
+    good = spark.range(5).withColumn("text", F.lit("a,b"))
+    failing = good.withColumn("text", F.when(F.col("id") == 4, F.raise_error(F.lit("bad row"))).otherwise("x"))
+    warehouse.export_csv(spark, good, f"{scratch_dir}/out")
+    warehouse.snapshot(spark, good, "2024-01-01", f"{scratch_dir}/history")
+    for write in (lambda: warehouse.export_csv(spark, failing, f"{scratch_dir}/out"), lambda: warehouse.snapshot(spark, failing, "2024-01-01", f"{scratch_dir}/history")):
+        with pytest.raises(Exception, match="bad row"):
+            write()
+    assert spark.read.csv(f"{scratch_dir}/out", header=True).count() == versions.read(spark, f"{scratch_dir}/history").count() == 5
 
 
 def test_reload_from_csv_profiles_every_column(spark, scratch_dir):
