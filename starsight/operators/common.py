@@ -48,6 +48,15 @@ def customer_copies(customers: DataFrame, *columns) -> DataFrame:
     )
 
 
+def product_copies(products: DataFrame, *columns) -> DataFrame:
+    """Like :func:`customer_copies`, for catalogue rows."""
+    return (
+        products.where(F.col("product_key").isNotNull())
+        .groupBy("product_key", *columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+
+
 def times(col: str, factor: str = "copies"):
     """``col`` multiplied by a row multiplicity, as bigint; NULL stays NULL."""
     return (F.col(col) * F.col(factor)).cast("bigint")

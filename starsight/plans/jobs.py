@@ -9,8 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsight.operators import basket, checks, clusters, forecast, performance, reports, segments, timeliness, trends
-from starsight.plans import incremental, warehouse
+from starsight.operators import (
+    basket,
+    checks,
+    clusters,
+    cube,
+    forecast,
+    history,
+    performance,
+    recommendations,
+    reports,
+    repurchase,
+    segments,
+    timeliness,
+    trends,
+)
+from starsight.plans import incremental, update, warehouse
 from starsight.session import checkpoint_root, source_tag
 from starsight.sources import landing as landing_files
 from starsight.sources import read_star, read_table
@@ -25,6 +39,7 @@ PERIOD_END = "2024-12-31"
 TOP_N = 5  # products listed per category
 MIN_ORDERS = 5  # orders two products must share to count as bought together
 GRACE_DAYS = 30  # days after a month closes that its lines still count as on time
+REPURCHASE_CUTOFF = "2024-07-01"  # date from which repurchase scores look ahead
 WIN_BACK_MONTHS = 6  # months without an order after which a customer is listed for win-back
 
 
@@ -122,6 +137,17 @@ def top_products_by_category(spark: SparkSession, folder: str, top_n: int = TOP_
     return performance.top_products_by_category(t.sales, t.products, top_n)
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by year, customer country and product category, with every subtotal."""
+    t = read_star(spark, folder)
+    return cube.sales_cube(t.sales, t.customers, t.products)
+
+
+def monthly_profit_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_star(spark, folder)
+    return history.monthly_profit_by_category(t.sales, history.product_history(t.products, t.landing))
+
+
 # Segments.
 def product_cost_segments(spark: SparkSession, folder: str) -> DataFrame:
     return segments.product_cost_segments(read_star(spark, folder).products)
@@ -333,6 +359,20 @@ def merge_product_files(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.merge_files(spark, t.products, t.landing, "products", "product_key", path)
 
 
+def product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the dated versions of every product and return them."""
+    t = read_star(spark, folder)
+    path = f"{_location(spark, folder)}/product_history"
+    return warehouse.replace_table(spark, history.product_history(t.products, t.landing), path)
+
+
+def update_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the folder's warehouse up to date with its landing files; sales by country and
+    category afterwards."""
+    t = read_star(spark, folder)
+    return update.update_warehouse(spark, t.sales, t.customers, t.products, t.landing, f"{_location(spark, folder)}/updated")
+
+
 def publish_customer_report_view(spark: SparkSession, folder: str, as_of=CLOSE_DATE, name: str = "customer_report") -> DataFrame:
     """Publish the customer report as a live view over the folder's tables and read it.
 
@@ -497,6 +537,16 @@ def basket_lift(spark: SparkSession, folder: str, min_orders: int = MIN_ORDERS)
     return basket.basket_lift(read_star(spark, folder).sales, min_orders)
 
 
+def customer_product_recommendations(
+    spark: SparkSession, folder: str, top_n: int = TOP_N, min_orders: int = MIN_ORDERS
+) -> DataFrame:
+    return recommendations.customer_product_recommendations(read_star(spark, folder).sales, top_n, min_orders)
+
+
+def customer_repurchase_scores(spark: SparkSession, folder: str, cutoff=REPURCHASE_CUTOFF, months: int = 6) -> DataFrame:
+    return repurchase.customer_repurchase_scores(read_star(spark, folder).sales, cutoff, months)
+
+
 def product_co_purchase_groups(spark: SparkSession, folder: str, min_orders: int = MIN_ORDERS) -> DataFrame:
     return basket.product_co_purchase_groups(read_star(spark, folder).sales, min_orders)
 

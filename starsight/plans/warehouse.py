@@ -174,11 +174,16 @@ def _parsed(spark: SparkSession, landing: DataFrame, entity: str, location: str)
     layout = landing_files.LAYOUTS[entity]
     lines = landing_files.parse_lines(landing, entity)
     parsed = replace_table(spark, lines.select("file_name", "line_number", "line", "reason", *layout.schema.names), f"{location}/parsed/{entity}")
-    bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_number", "line", "reason")
-    versions.replace(spark, bad, f"{location}/quarantine_lines", f"entity={entity}")
+    quarantine(spark, parsed.where(F.col("reason").isNotNull()), entity, location)
     return parsed.where(F.col("reason").isNull())
 
 
+def quarantine(spark: SparkSession, bad: DataFrame, entity: str, location: str) -> None:
+    """Replace the entity's part of the quarantine with the rejected lines ``bad``."""
+    rows = bad.select("file_name", "line_number", "line", "reason")
+    versions.replace(spark, rows, f"{location}/quarantine_lines", f"entity={entity}")
+
+
 def load_entity(spark: SparkSession, landing: DataFrame, entity: str, location: str) -> DataFrame:
     """Parse one entity's landing files, replace its table in full with the good rows
     and its part of the quarantine with the bad lines; returns the stored table."""

@@ -260,6 +260,13 @@ def _duck_load_sql(entity: str) -> str:
     return f"SELECT {values} FROM ({_duck_parsed(layout)}) WHERE good"
 
 
+def good_lines_sql(entity: str) -> str:
+    """The entity's good lines with their file name and line number."""
+    layout = LAYOUTS[entity]
+    values = ", ".join(_duck_value(i, f) for i, f in enumerate(layout.schema.fields))
+    return f"SELECT file_name, line_number, {values} FROM ({_duck_parsed(layout)}) WHERE good"
+
+
 LOAD_CUSTOMERS_CSV_SQL = _duck_load_sql("customers")
 LOAD_PRODUCTS_CSV_SQL = _duck_load_sql("products")
 LOAD_SALES_CSV_SQL = _duck_load_sql("sales")
