@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsight.llm.tables import numbered, spare, stored
+from starsight.llm.tables import placed, spare, stored
 
 
 def _blanks_as_spaces(text: Column) -> Column:
@@ -70,19 +70,22 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", salts: int = 8) -> DataFrame:
+def drop_exact_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", salts: int = 8, place: Column | None = None
+) -> DataFrame:
     """``docs`` without the rows whose text another row already has, all columns intact.
+    ``place`` names its rows, such as ``file_place()``; else a numbered copy is stored.
 
     Only the places of the dropped rows are joined back to the table, so the planner can
     broadcast them when they are few.
     """
     row = spare(docs, "row")
-    placed = numbered(docs, row)
-    keyed = _keyed(placed, id_col, text_col, salts, F.col(row))
+    rows = placed(docs, row, place)
+    keyed = _keyed(rows, id_col, text_col, salts, F.col(row))
     dropped = (
         keyed.select("row", "digest")
         .join(_groups(keyed).where(F.col("group_size") > 1), "digest")
         .where(F.col("row") != F.col("keep_row"))
         .select(F.col("row").alias(row))
     )
-    return placed.join(stored(dropped, "copies"), row, "left_anti").select(*docs.columns)
+    return rows.join(stored(dropped, "copies"), row, "left_anti").select(*docs.columns)

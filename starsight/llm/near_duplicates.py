@@ -3,16 +3,15 @@
 Under any fixed order of all shingles, two sets with a Jaccard index of t share a shingle
 among the first (1 - t) of each.  This holds for every order, so a pair must pass several:
 
-1. One order puts shingles that a sample shows to be frequent last.  Documents that share a
-   shingle of this prefix are candidates.
-2. A second order must give a common prefix shingle too, and the numbers of shingles in each
-   of many hash ranges must allow enough overlap.
+1. All shingles of the corpus are counted in hash slots, and the orders put those in fuller
+   slots last.  Documents that share a shingle of the first order's prefix are candidates.
+2. Candidates must share one in a second order's prefix too, and their sketches must not
+   differ by more than similar sets can.
 3. Only then are the full sets compared.
 
-Candidates of one shingle are first compared with a single one of them.  That links groups
-of copies without forming their pairs; afterwards only candidates that are still in
-different groups are compared with each other.  These must also leave room for enough overlap
-after the shared shingle, and their sketches must not differ by more than similar sets can.
+Groups of copies are linked without forming their pairs: the candidates of one shingle are
+first compared with a single one of them.  Afterwards only candidates that are still in
+different groups are compared with each other.
 """
 
 from __future__ import annotations
@@ -22,10 +21,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starsight.llm.tables import numbered, record_batch, spare, stored
+from starsight.llm.tables import numbered, placed, record_batch, spare, stored
 from starsight.operators.components import connected_components
 
 _FACTORS = np.array(
@@ -58,81 +58,91 @@ def _prefix(length: int, percent: int) -> int:
     return length - -(-percent * length // 100) + 1
 
 
-def _first(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """The prefix of ``tokens``, given in order, after moving frequent ones to the end."""
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-        last = frequent[at] == tokens
-        tokens = np.concatenate([tokens[~last], tokens[last]])
-    return tokens[: _prefix(len(tokens), percent)] if len(tokens) else tokens
+def _sketch(tokens: np.ndarray) -> np.ndarray:
+    """For each of at least 512 hash ranges, whether it holds an odd number of tokens.  Two
+    sketches differ in no more bits than their sets have tokens of their own."""
+    bits = 1 << max(9, int(len(tokens)).bit_length())
+    odd = np.bincount((tokens >> np.uint64(8)).astype(np.int64) & (bits - 1), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _spread(tokens: np.ndarray, ranges: int) -> np.ndarray:
-    return np.minimum(np.bincount((tokens >> np.uint64(20)).astype(np.int64) & (ranges - 1), minlength=ranges), 255).astype(np.uint8)
+def _folded(sketch: np.ndarray, words: int) -> np.ndarray:
+    """The same sketch over fewer hash ranges."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, words), axis=0)
 
 
-def _sketch(tokens: np.ndarray, words: int = 8) -> np.ndarray:
-    """For each of ``64 * words`` hash ranges, whether it holds an odd number of tokens.  Two
-    sketches differ in no more bits than their sets have tokens of their own."""
-    bits = 64 * words
-    odd = np.bincount((tokens >> np.uint64(8)).astype(np.int64) & (bits - 1), minlength=bits) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+def _may_be_similar(a: bytes, b: bytes, size_a: int, size_b: int, percent: int) -> bool:
+    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    words = min(len(x), len(y))
+    differing = int(np.bitwise_count(_folded(x, words) ^ _folded(y, words)).sum())
+    return (100 + percent) * differing <= (100 - percent) * (size_a + size_b)
 
 
-def _ranges(length: int) -> int:
-    return 1 << max(4, (length // 2).bit_length())
+#: Hash slots in which shingles are counted; a level of one byte for each is sent to the tasks.
+SLOTS = 1 << 22
+_BLOCK = 1 << 14
 
 
-def _may_overlap(a: bytes, b: bytes, size_a: int, size_b: int, percent: int) -> bool:
-    """Whether the hash ranges leave room for the overlap that the index asks for.  A full
-    counter (255) allows anything."""
-    x, y = np.frombuffer(a, np.uint8).astype(np.int64), np.frombuffer(b, np.uint8).astype(np.int64)
-    if max(x.max(initial=0), y.max(initial=0)) == 255:
-        return True
-    ranges = min(len(x), len(y))
-    common = np.minimum(x.reshape(-1, ranges).sum(0), y.reshape(-1, ranges).sum(0)).sum()
-    return 100 * common >= percent * (size_a + size_b - common)
+def _slot(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> np.uint64(20)).astype(np.int64) & (SLOTS - 1)
 
 
-def _frequent(docs: DataFrame, width: int, sample_rows: int, least: int = 4) -> np.ndarray:
-    """Shingles in at least ``least`` of up to ``sample_rows`` documents.  They only shape an
-    order, and any order finds all pairs."""
-    rows = docs.select(F.lit(0).alias("row"), "text").sample(0.2, seed=1).limit(sample_rows)
+def _levels(texts: DataFrame, width: int) -> np.ndarray:
+    """How full each slot is after counting the distinct shingles of every text: four levels
+    per doubling.  Slots can only overstate how frequent a shingle is, and they only shape
+    the orders; any order finds all pairs."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(counts: np.ndarray, kind: type) -> pa.RecordBatch:
+        parts = [(i, part.astype(kind).tobytes()) for i, part in enumerate(counts.reshape(-1, _BLOCK)) if part.any()]
+        return record_batch(parts, "block int, counts binary")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                np.add.at(counts, _slot(shingles(text.as_py(), width)), 1)
+        yield blocks(np.minimum(counts, 65535), np.uint16)
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            found = [shingles(t.as_py(), width) for t in batch.column(1)]
-            tokens, counts = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
-            yield record_batch([(int(t),) for t in tokens[counts >= least].view(np.int64)], "token long")
+            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.uint16).astype(np.int64)
+        levels = ((i, np.ceil(4 * np.log2(np.maximum(part, 1))).astype(np.uint8).tobytes()) for i, part in sums.items())
+        yield record_batch(list(levels), "block int, counts binary")
 
-    return np.unique(np.array([r[0] for r in rows.mapInArrow(sets, "token long").collect()], dtype=np.int64).view(np.uint64))
+    schema = "block int, counts binary"
+    summed = texts.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(total, schema)
+    levels = np.zeros((SLOTS // _BLOCK, _BLOCK), np.uint8)
+    for row in summed.collect():
+        levels[row["block"]] = np.frombuffer(row["counts"], np.uint8)
+    return levels.ravel()
 
 
 def _compared(pairs: DataFrame, outlines: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, as (src, dst)."""
-    left, right = (outlines.select(*(F.col(c).alias(f"{side}_{c}") for c in ("row", "size", "second", "spread"))) for side in "ab")
+    left, right = (outlines.select(*(F.col(c).alias(f"{side}_{c}") for c in ("row", "size", "second", "sketch"))) for side in "ab")
     both = pairs.join(left, F.col("a") == F.col("a_row")).join(right, F.col("b") == F.col("b_row"))
-    columns = [f"{side}_{c}" for c in ("size", "second", "spread") for side in "ab"]
+    columns = [f"{side}_{c}" for c in ("size", "second", "sketch") for side in "ab"]
 
     def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
             for a, b, na, nb, pa_, pb, sa, sb in zip(*(batch.column(i).to_pylist() for i in range(8)), strict=True):
-                if _may_overlap(sa, sb, na, nb, percent) and len(
-                    np.intersect1d(np.frombuffer(pa_, np.uint32), np.frombuffer(pb, np.uint32), assume_unique=False)
-                ):
+                if _may_be_similar(sa, sb, na, nb, percent) and len(np.intersect1d(np.frombuffer(pa_, np.uint16), np.frombuffer(pb, np.uint16))):
                     kept.append((a, b))
             yield record_batch(kept, "a long, b long")
 
     left_over = stored(both.select("a", "b", *columns).mapInArrow(promising, "a long, b long"), "pairs")
-    involved = stored(left_over.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "involved")
+    involved = left_over.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    wanted = stored(outlines.select("row", "place").join(involved, "row"), "involved")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(batch.column(0).to_pylist(), batch.column(1), strict=True)
             yield record_batch([(row, shingles(text.as_py(), width).tobytes()) for row, text in rows], "row long, tokens binary")
 
-    full = stored(texts.join(involved, "row", "left_semi").select("row", "text").mapInArrow(sets, "row long, tokens binary"), "sets")
+    full = stored(texts.join(wanted, "place").select("row", "text").mapInArrow(sets, "row long, tokens binary"), "sets")
     both = left_over.join(full.select(F.col("row").alias("a"), F.col("tokens").alias("x")), "a").join(
         full.select(F.col("row").alias("b"), F.col("tokens").alias("y")), "b"
     )
@@ -151,46 +161,49 @@ def _compared(pairs: DataFrame, outlines: DataFrame, texts: DataFrame, width: in
 
 
 def near_duplicates(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    width: int = 5,
-    percent: int = 80,
-    sample_rows: int = 2000,
-    row_col: str | None = None,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80, place: Column | None = None
 ) -> DataFrame:
-    """``id_col``, ``row`` (a number of its own), ``n_shingles``, ``component_id`` and
-    ``component_row`` for every row of ``docs``.
+    """``id_col``, ``n_shingles``, ``component_id``, ``kept`` and ``place`` for every row of
+    ``docs``.
 
     Two documents are linked when their shingle sets have a Jaccard index of at least
-    ``percent`` / 100; a component holds all documents connected by links and is named by
-    its smallest id.  Null and empty texts have no shingles and stand alone.  Repeated rows
-    are linked like any copies.  ``row_col`` names the rows' numbers if ``docs`` comes from
-    ``numbered``; otherwise they are made here.
+    ``percent`` / 100; a component holds all documents connected by links, is named by its
+    smallest id and keeps one row with that id.  Null and empty texts have no shingles and
+    stand alone.  Repeated rows are linked like any copies.  Ids are 64-bit integers.
+    ``place`` names the rows, such as ``file_place()``; else a numbered copy is stored.
     """
-    texts = docs.select(*([F.col(row_col).alias("row")] if row_col else []), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
-    texts = (texts if row_col else numbered(texts, "row")).select("row", "text", "id")
-    frequent = _frequent(texts, width, sample_rows)
-    backwards = np.sort(~frequent)
+    texts = docs.select(*([] if place is None else [place.alias("place")]), F.col(text_col).alias("text"), F.col(id_col).cast("long").alias("id"))
+    texts = (numbered(texts, "place") if place is None else texts).select("place", "text", "id")
+    shared = docs.sparkSession.sparkContext.broadcast(_levels(texts, width))
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels = shared.value
         for batch in batches:
             rows = []
-            for row, text, key in zip(*(batch.column(i) for i in range(3)), strict=True):
+            for text in batch.column(1):
                 found = shingles(text.as_py(), width)
-                first = _first(found, frequent, percent)
-                second = np.sort((_first(~found[::-1], backwards, percent) >> np.uint64(32)).astype(np.uint32))
+                level, first = levels[_slot(found)], _prefix(len(found), percent) if len(found) else 0
+                # One order takes the hashes within a level upwards, the other downwards.
+                order = np.argsort(level, kind="stable")[:first]
+                other = found[::-1][np.argsort(level[::-1], kind="stable")[:first]]
+                # A shingle in a slot of its own occurs in no other document.
+                places = np.flatnonzero(level[order])
+                second = np.unique((other[levels[_slot(other)] > 0] >> np.uint64(48)).astype(np.uint16))
+                sketch = _sketch(found)
                 rows.append(
-                    (row.as_py(), key.as_py(), len(found), xxhash.xxh3_128_digest(found.tobytes()), first.view(np.int64).tolist(),
-                     second.tobytes(), _spread(found, _ranges(len(found))).tobytes(), _sketch(found).tolist())
+                    (len(found), xxhash.xxh3_128_digest(found.tobytes()), found[order[places]].view(np.int64), places.astype(np.int32),
+                     second.tobytes(), _folded(sketch, 8), sketch.tobytes())
                 )
-            columns = zip(*rows, strict=True) if rows else [()] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
-
-    names = ["row", "id", "size", "digest", "first", "second", "spread", "sketch"]
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.list_(pa.int64())]
-    schema = "row long, id long, size int, digest binary, first array<long>, second binary, spread binary, sketch array<long>"
-    outlines = stored(texts.mapInArrow(outline, schema), "outlines")
+            columns = zip(*rows, strict=True) if rows else [()] * len(types)
+            made = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *made], schema.names)
+
+    types = [pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.int64()), pa.binary()]
+    schema = T.StructType(
+        [texts.schema["place"], texts.schema["id"]]
+        + T._parse_datatype_string("size int, digest binary, first array<long>, at array<int>, second binary, brief array<long>, sketch binary").fields
+    )
+    outlines = stored(texts.mapInArrow(outline, schema).withColumn("row", F.monotonically_increasing_id()), "outlines")
 
     # Documents with equal sets are one vertex: the row of the smallest id among them.
     name = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
@@ -198,7 +211,7 @@ def near_duplicates(
     same = stored(same.select("digest", "name", "vertex"), "classes")
     vertices = outlines.join(same.select(F.col("vertex").alias("row")), "row", "left_semi")
 
-    tokens = vertices.select("row", "size", F.posexplode("first").alias("at", "token"))
+    tokens = vertices.select("row", "size", F.explode(F.arrays_zip("first", "at")).alias("t")).select("row", "size", "t.at", F.col("t.first").alias("token"))
     pivots = tokens.groupBy("token").agg(F.min("row").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     groups = stored(tokens.join(pivots, "token"), "groups")
     stars = groups.where("row <> pivot").select(F.col("pivot").alias("a"), F.col("row").alias("b")).distinct()
@@ -210,15 +223,15 @@ def near_duplicates(
         "token", "row", "size", "at", F.coalesce("component", "row").alias("part")
     )
     open_tokens = labelled.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    apart = labelled.join(open_tokens.select("token"), "token").join(vertices.select("row", "sketch"), "row")
+    apart = labelled.join(open_tokens.select("token"), "token").join(vertices.select("row", "brief"), "row")
     apart = stored(apart, "apart")
     one, other = (
-        apart.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "size", "at", "part", "sketch"))) for side in "ab"
+        apart.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "size", "at", "part", "brief"))) for side in "ab"
     )
     # The first shingle that two sets share in the common order has all others behind it.
     both_sizes = F.col("size_a") + F.col("size_b")
     behind = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
-    differing = sum(F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(8))
+    differing = sum(F.bit_count(F.get("brief_a", F.lit(i)).bitwiseXOR(F.get("brief_b", F.lit(i)))) for i in range(8))
     rest = (
         one.join(other, "token")
         .where("row_a < row_b and part_a <> part_b")
@@ -236,19 +249,19 @@ def near_duplicates(
     )
     names_of = merged.groupBy("part").agg(F.min("name").alias("smallest"))
     classes = stored(merged.join(names_of, "part").select("digest", "smallest"), "named")
-    return outlines.select("row", "id", "size", "digest").join(classes, "digest", "left").select(
+    return outlines.select("row", "place", "id", "size", "digest").join(classes, "digest", "left").select(
         F.col("id").alias(id_col),
-        "row",
         F.col("size").cast("long").alias("n_shingles"),
         F.coalesce("smallest.id", "id").alias("component_id"),
-        F.coalesce("smallest.row", "row").alias("component_row"),
+        (F.coalesce("smallest.row", "row") == F.col("row")).alias("kept"),
+        "place",
     )
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, place: Column | None = None, **options) -> DataFrame:
     """``docs`` with one document of each component, the one with the smallest id; all
     columns intact.  Documents without words stay."""
     row = spare(docs, "row")
-    placed = numbered(docs, row)
-    dropped = near_duplicates(placed, row_col=row, **options).where("row <> component_row").select(F.col("row").alias(row))
-    return placed.join(stored(dropped, "near-copies"), row, "left_anti").select(*docs.columns)
+    rows = placed(docs, row, place)
+    dropped = near_duplicates(rows, place=F.col(row), **options).where(~F.col("kept")).select(F.col("place").alias(row))
+    return rows.join(stored(dropped, "near-copies"), row, "left_anti").select(*docs.columns)

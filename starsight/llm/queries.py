@@ -15,7 +15,7 @@ from starsight.llm import personal_data as personal
 from starsight.llm import quality_rules as rules
 from starsight.llm.ranked_search import search
 from starsight.llm.repeats import remove_repeats
-from starsight.llm.tables import read, record_batch
+from starsight.llm.tables import file_place, read, record_batch
 from starsight.llm.url_model import UrlRule, judge_urls
 
 
@@ -112,7 +112,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the smallest document it is connected to by near-duplicate links."""
-    return near.near_duplicates(read(spark, sf_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+    return near.near_duplicates(read(spark, sf_dir, "documents"), place=file_place()).select("doc_id", "n_shingles", "component_id")
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsight.llm.tables import numbered, spare, stored, words
+from starsight.llm.tables import placed, spare, stored, words
 
 
 def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -113,8 +113,8 @@ def score_quality(
     ``levels`` names the columns of a site and of ever finer parts of it; a null there is a
     group of its own.  The text classifier is fitted on about ``sample_rows`` labelled
     rows, the site record on all documents.  Null and empty texts are scored like others.
-    ``row_col`` names the rows' numbers if ``docs`` comes from ``numbered``; otherwise they
-    are made here.
+    ``row_col`` is a column that names the rows, the same in every scan; otherwise they are
+    numbered here.
     """
     sites = [f"_site{i}" for i in range(len(levels[-1]))]
     site_of = dict(zip(levels[-1], sites, strict=True))
@@ -141,9 +141,10 @@ def score_quality(
     )
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, **options) -> DataFrame:
-    """``docs`` without the rows that score below ``threshold``, all columns intact."""
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, place: Column | None = None, **options) -> DataFrame:
+    """``docs`` without the rows that score below ``threshold``, all columns intact.
+    ``place`` names its rows, such as ``file_place()``; else a numbered copy is stored."""
     row = spare(docs, "row")
-    placed = numbered(docs, row)
-    rejected = score_quality(placed, labels, row_col=row, **options).where(F.col("score") < threshold).select(F.col("row").alias(row))
-    return placed.join(stored(rejected, "rejected"), row, "left_anti").select(*docs.columns)
+    rows = placed(docs, row, place)
+    rejected = score_quality(rows, labels, row_col=row, **options).where(F.col("score") < threshold).select(F.col("row").alias(row))
+    return rows.join(stored(rejected, "rejected"), row, "left_anti").select(*docs.columns)

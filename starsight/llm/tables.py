@@ -41,6 +41,17 @@ def numbered(df: DataFrame, row: str) -> DataFrame:
     return stored(df.withColumn(row, F.monotonically_increasing_id()), "numbered")
 
 
+def file_place() -> Column:
+    """Names each row of a DataFrame just read from Parquet files by its file and place in it:
+    the same name in every scan, without storing anything."""
+    return F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+
+
+def placed(df: DataFrame, row: str, place: Column | None) -> DataFrame:
+    """``df`` with ``place``, which must name its rows, as ``row``; without one a numbered copy."""
+    return numbered(df, row) if place is None else df.withColumn(row, place)
+
+
 def words(text: Column) -> Column:
     """The words of a text: maximal runs of characters other than the six ASCII blanks.
     A null text has none."""
