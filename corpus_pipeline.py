@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame.  Its result is written
 as Parquet and read again as the next stage's ``docs``, so every stage works on all that the
-stage before it kept.  All but the last return the columns of ``documents``.
+stage before it kept.  All but the last return the columns of ``documents``.  ``docs`` must
+come straight from Parquet files, which name its rows without a numbered copy.
 """
 
 from __future__ import annotations
@@ -16,22 +17,22 @@ from starsight.llm.packing import pack_documents
 from starsight.llm.personal_data import mask_personal_data
 from starsight.llm.queries import word_tokenizer
 from starsight.llm.site_quality import keep_good
-from starsight.llm.tables import read, stored
+from starsight.llm.tables import file_place, read, stored
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return keep_good(docs, read(spark, sf_dir, "labels"))
+    return keep_good(docs, read(spark, sf_dir, "labels"), place=file_place())
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text."""
-    return drop_exact_duplicates(docs)
+    return drop_exact_duplicates(docs, place=file_place())
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, place=file_place())
 
 
 def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
