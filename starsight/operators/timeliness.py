@@ -15,14 +15,16 @@ def month_cutoff(order_date: Column, grace_days: int) -> Column:
     return F.date_add(F.add_months(month_start(order_date), 1), grace_days).cast("timestamp_ntz")
 
 
-def monthly_sales_on_time(sales: DataFrame, grace_days: int = 30) -> DataFrame:
+def monthly_sales_on_time(sales: DataFrame, grace_days: int = 30, *more: Column) -> DataFrame:
     """Per order month: sales of lines loaded before the month's cut-off, and the count
-    and sales of lines loaded later.  Works on a batch or a streaming DataFrame."""
+    and sales of lines loaded later, with any ``more`` aggregates.  Works on a batch or a
+    streaming DataFrame."""
     on_time = F.col("loaded_at") < month_cutoff(F.col("order_date"), grace_days)
     return dated(sales).groupBy(month_start(F.col("order_date")).alias("order_month")).agg(
         F.sum(F.when(on_time, F.col("sales_amount"))).cast("bigint").alias("on_time_sales"),
         F.count(F.when(~on_time, F.lit(1))).cast("bigint").alias("late_lines"),
         F.sum(F.when(~on_time, F.col("sales_amount"))).cast("bigint").alias("late_sales"),
+        *more,
     )
 
 

@@ -54,7 +54,7 @@ def fold_new_days(
         pending = pending.where((day <= F.lit(through_day).cast("date")) | day.isNull())
     days = sorted(r["d"] for r in pending.select(day.alias("d")).distinct().where("d is not null").collect())
     if commit is not None:
-        current = read_or_empty(spark, f"{base}/state/slot={commit['slot']}", state_schema)
+        current = spark.read.schema(state_schema).parquet(f"{base}/state/slot={commit['slot']}")
     else:
         current = spark.createDataFrame([], state_schema)
     version = 0 if commit is None else commit["version"] + 1

@@ -2,8 +2,8 @@
 analysis over the whole table.
 
 Each stream keeps a streaming aggregate at the finest grain its result needs (for a
-distinct count, the distinct pairs themselves), and the result is rolled up from the
-current state when read.  Late lines update the groups they belong to, however late:
+distinct count, the distinct pairs themselves), and the report is rolled up from the
+current groups and written to the stream's result table.  Late lines update the groups they belong to, however late:
 no watermark drops them, and the state is exactly what the result needs.
 """
 
@@ -16,17 +16,13 @@ from starsight.functions import month_start
 from starsight.operators import reports
 from starsight.operators.common import dated, join_products
 from starsight.operators.performance import _against_own_history
-from starsight.operators.timeliness import monthly_sales_on_time
+from starsight.operators.timeliness import month_cutoff, monthly_sales_on_time
 from starsight.functions import percent_text
-from starsight.streaming.runtime import StreamRun, current_rows, run_changelog_stream
+from starsight.plans import versions
+from starsight.streaming.runtime import StreamRun, run_aggregate
 from pyspark.sql import Window
 
 
-def _run(spark: SparkSession, aggregate: DataFrame, run: StreamRun, keys: list[str], available_now: bool) -> DataFrame:
-    run_changelog_stream(aggregate, run, available_now)
-    return current_rows(spark, run, aggregate.schema, keys)
-
-
 def _period_state(lines: DataFrame, period, name: str) -> DataFrame:
     return dated(lines).groupBy(period.alias(name), "customer_key").agg(
         F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("sales")
@@ -34,30 +30,33 @@ def _period_state(lines: DataFrame, period, name: str) -> DataFrame:
 
 
 def _period_result(state: DataFrame, name: str) -> DataFrame:
-    return (
-        state.groupBy(name)
-        .agg(
-            F.count("customer_key").alias("total_customers"),
-            F.sum("quantity").cast("bigint").alias("total_quantity"),
-            F.sum("sales").cast("bigint").alias("total_sales"),
-        )
-        .orderBy(name)
+    return state.groupBy(name).agg(
+        F.count("customer_key").alias("total_customers"),
+        F.sum("quantity").cast("bigint").alias("total_quantity"),
+        F.sum("sales").cast("bigint").alias("total_sales"),
     )
 
 
+def _sorted(result, *order):
+    """The rows of a finished run in order; the handle of one that goes on as it is."""
+    return result.orderBy(*order) if isinstance(result, DataFrame) else result
+
+
 def stream_monthly_sales(spark: SparkSession, lines: DataFrame, run: StreamRun, available_now: bool = True) -> DataFrame:
     """Monthly distinct customers, units and sales, kept current as lines arrive.
 
     State is one row per (month, customer), so each month's distinct customers are a
     count of its state rows."""
     agg = _period_state(lines, month_start(F.col("order_date")), "order_month")
-    return _period_result(_run(spark, agg, run, ["order_month", "customer_key"], available_now), "order_month")
+    result = run_aggregate(agg, run, ["order_month", "customer_key"], lambda state: _period_result(state, "order_month"), available_now)
+    return _sorted(result, "order_month")
 
 
 def stream_sales_by_year(spark: SparkSession, lines: DataFrame, run: StreamRun, available_now: bool = True) -> DataFrame:
     """Yearly distinct customers, units and sales, kept current as lines arrive."""
     agg = _period_state(lines, F.year("order_date").cast("int"), "order_year")
-    return _period_result(_run(spark, agg, run, ["order_year", "customer_key"], available_now), "order_year")
+    result = run_aggregate(agg, run, ["order_year", "customer_key"], lambda state: _period_result(state, "order_year"), available_now)
+    return _sorted(result, "order_year")
 
 
 def stream_monthly_running_sales(spark: SparkSession, lines: DataFrame, run: StreamRun, available_now: bool = True) -> DataFrame:
@@ -66,12 +65,8 @@ def stream_monthly_running_sales(spark: SparkSession, lines: DataFrame, run: Str
     agg = dated(lines).groupBy(month_start(F.col("order_date")).alias("order_month")).agg(
         F.sum("sales_amount").cast("bigint").alias("total_sales")
     )
-    monthly = _run(spark, agg, run, ["order_month"], available_now)
-    return monthly.select(
-        "order_month",
-        "total_sales",
-        F.sum("total_sales").over(Window.orderBy("order_month")).cast("bigint").alias("running_total_sales"),
-    )
+    running = F.sum("total_sales").over(Window.orderBy("order_month")).cast("bigint").alias("running_total_sales")
+    return run_aggregate(agg, run, ["order_month"], lambda monthly: monthly.select("order_month", "total_sales", running), available_now)
 
 
 def stream_product_yearly_performance(
@@ -83,8 +78,7 @@ def stream_product_yearly_performance(
     agg = joined.groupBy(F.year("order_date").cast("int").alias("order_year"), "product_name").agg(
         F.sum("sales_amount").cast("bigint").alias("current_sales")
     )
-    yearly = _run(spark, agg, run, ["order_year", "product_name"], available_now)
-    return _against_own_history(yearly, "product_name")
+    return run_aggregate(agg, run, ["order_year", "product_name"], lambda yearly: _against_own_history(yearly, "product_name"), available_now)
 
 
 def stream_category_share(
@@ -93,12 +87,13 @@ def stream_category_share(
     """Category sales (all lines) and their rounded shares, largest first."""
     joined = join_products(lines.select("product_key", "sales_amount"), products, ["category"])
     agg = joined.groupBy("category").agg(F.sum("sales_amount").cast("bigint").alias("total_sales"))
-    per_category = _run(spark, agg, run, ["category"], available_now)
-    return (
-        per_category.withColumn("overall_sales", F.sum("total_sales").over(Window.partitionBy()).cast("bigint"))
-        .withColumn("pct_of_total", percent_text(F.col("total_sales"), F.col("overall_sales")))
-        .orderBy(F.col("total_sales").desc(), F.col("category").asc_nulls_first())
-    )
+
+    def shares(per_category: DataFrame) -> DataFrame:
+        overall = per_category.withColumn("overall_sales", F.sum("total_sales").over(Window.partitionBy()).cast("bigint"))
+        return overall.withColumn("pct_of_total", percent_text(F.col("total_sales"), F.col("overall_sales")))
+
+    result = run_aggregate(agg, run, ["category"], shares, available_now)
+    return _sorted(result, F.col("total_sales").desc(), F.col("category").asc_nulls_first())
 
 
 def stream_customer_report(
@@ -108,8 +103,8 @@ def stream_customer_report(
     static.  The stream keeps the mergeable customer state (one row per customer and
     order, and per customer and product), and the report is rolled up from it."""
     state = reports.customer_state(dated(lines).select(*reports._LINE_COLUMNS))
-    current = _run(spark, state, run, ["customer_key", "kind", "value"], available_now)
-    return reports.customer_kpis(reports.customer_figures_from_state(current, customers, as_of), as_of)
+    report = lambda current: reports.customer_kpis(reports.customer_figures_from_state(current, customers, as_of), as_of)
+    return run_aggregate(state, run, ["customer_key", "kind", "value"], report, available_now)
 
 
 def stream_product_report(
@@ -120,16 +115,50 @@ def stream_product_report(
     and order, and per product group and customer), and the report is rolled up from
     it."""
     state = reports.product_state(lines, products)
-    current = _run(spark, state, run, reports.PRODUCT_GROUP + ["cost", "kind", "value"], available_now)
-    return reports.product_report_from_state(current, as_of)
+    keys = reports.PRODUCT_GROUP + ["cost", "kind", "value"]
+    return run_aggregate(state, run, keys, lambda current: reports.product_report_from_state(current, as_of), available_now)
+
+
+CLOSED_MONTHS = "order_month date, on_time_sales long, closed_at timestamp_ntz"
+
+
+def _close_months(months: DataFrame, path: str, grace_days: int) -> None:
+    """Write the on-time sales of each month whose cut-off the latest arrival has passed.  A
+    month is closed once and keeps its entry."""
+    spark = months.sparkSession
+    closed = versions.read(spark, path, spark.createDataFrame([], CLOSED_MONTHS).schema)
+    latest = months.agg(F.max("last_loaded")).first()[0]
+    due = months.where(month_cutoff(F.col("order_month"), grace_days) <= F.lit(latest).cast("timestamp_ntz"))
+    new = due.join(closed, "order_month", "left_anti")
+    if not new.isEmpty():
+        entries = new.select("order_month", "on_time_sales", F.lit(latest).cast("timestamp_ntz").alias("closed_at"))
+        versions.replace(spark, closed.unionByName(entries), path)
+
+
+def closed_months(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The months closed so far: their on-time sales then, and the arrival that closed them."""
+    return versions.read(spark, f"{run.table}/closed", spark.createDataFrame([], CLOSED_MONTHS).schema)
 
 
 def stream_monthly_sales_on_time(
     spark: SparkSession, lines: DataFrame, run: StreamRun, grace_days: int = 30, available_now: bool = True
 ) -> DataFrame:
-    """Monthly on-time sales, with late lines reported apart.  A line counts as on
-    time when it arrived before its month's cut-off, so a month's on-time figure is
-    final once the stream has passed the cut-off; later lines only add to the late
-    columns."""
-    agg = monthly_sales_on_time(lines, grace_days)
-    return _run(spark, agg, run, ["order_month"], available_now).orderBy("order_month")
+    """Monthly on-time sales, with late lines reported apart.
+
+    A month is closed as soon as a line arrives that was loaded at or after its cut-off: its
+    on-time sales are then written once to the table of closed months, and later lines only
+    add to the late columns.  The result also shows months that are still open, so that it
+    equals the batch analysis at any time.  A line loaded before the cut-off but delivered
+    after the close, such as one that is sent again, still counts as on time in the result;
+    the entry of the closed month then shows what was known at the close.
+    """
+    on_time = monthly_sales_on_time(lines, grace_days, F.max("loaded_at").alias("last_loaded"))
+    result = run_aggregate(
+        on_time,
+        run,
+        ["order_month"],
+        lambda months: months.drop("last_loaded"),
+        available_now,
+        after_batch=lambda months: _close_months(months, f"{run.table}/closed", grace_days),
+    )
+    return _sorted(result, "order_month")

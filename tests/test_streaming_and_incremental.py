@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starsight import schema
 from starsight.operators import checks, performance, reports, trends
 from starsight.operators.timeliness import monthly_sales_on_time
-from starsight.plans import incremental
+from starsight.plans import incremental, versions
 from starsight.streaming import analyses, loads, runtime
 from tests.fixtures import EDGE_CUSTOMERS, EDGE_PRODUCTS, EDGE_SALES, table
 
@@ -98,6 +98,37 @@ def test_streams_end_equal_to_batch(spark, scratch_dir):
         assert bag(got) == bag(want.select(*got.columns))
 
 
+def test_stored_state_does_not_grow_with_the_micro_batches(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(runtime, "KEPT_BATCHES", 2)
+    stamped, _ = arriving_sales(spark)
+    landing_dir = os.path.join(scratch_dir, "landing")
+    parts = [stamped.where("order_number <= 'O2'"), stamped.where("order_number = 'O3'")] + [stamped.where("order_number = 'O5'")] * 3
+    land(landing_dir, parts)
+    run = runtime.stream_run(spark, "t_size", landing_dir)
+    whole = parts[0]
+    for part in parts[1:]:
+        whole = whole.unionByName(part)
+    for _ in range(2):
+        got = analyses.stream_sales_by_year(spark, runtime.sales_stream(spark, landing_dir + "/*", 1), run)
+        assert bag(got) == bag(trends.sales_by_year(whole)) == bag(versions.read(spark, f"{run.table}/result"))
+    assert sorted(os.listdir(run.table.removeprefix("file:") + "/changes")) == ["place=0", "place=1"]
+
+
+def test_months_close_when_arrivals_pass_their_cutoff(spark, scratch_dir):
+    line = "order_number,order_date,sales_amount,loaded_at\n"
+    arrivals = ["A,2024-01-05,10,2024-01-06\nB,2024-01-20,5,2024-03-01\n", "C,2024-02-03,7,2024-03-02T00:00:00\n", "D,2024-01-09,3,2024-04-05\nE,2024-03-01,,2024-04-01\n"]
+    landing_dir, closed = os.path.join(scratch_dir, "landing"), []
+    run = runtime.stream_run(spark, "t_close", landing_dir)
+    for i, rows in enumerate(arrivals):
+        table(spark, line + rows, schema.SALES).coalesce(1).write.parquet(os.path.join(landing_dir, f"f{i}"))
+        got = analyses.stream_monthly_sales_on_time(spark, runtime.sales_stream(spark, landing_dir + "/*", 1), run, 30)
+        closed.append({r["order_month"].month: (r["on_time_sales"], str(r["closed_at"])) for r in analyses.closed_months(spark, run).collect()})
+    # January's cut-off is 2 March at midnight: only the second arrival reaches it.
+    january, february = (15, "2024-03-02 00:00:00"), (7, "2024-04-05 00:00:00")
+    assert closed == [{}, {1: january}, {1: january, 2: february}]
+    assert [tuple(r)[1:] for r in got.collect()] == [(15, 1, 3), (7, 0, None), (None, 0, None)]
+
+
 def test_late_lines_are_reported_apart(spark):
     stamped, _ = arriving_sales(spark)
     rows = {r["order_month"]: r for r in monthly_sales_on_time(stamped, 30).collect()}
