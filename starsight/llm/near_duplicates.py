@@ -121,7 +121,11 @@ def _levels(texts: DataFrame, width: int) -> np.ndarray:
 
 def _compared(pairs: DataFrame, outlines: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, as (src, dst)."""
-    left, right = (outlines.select(*(F.col(c).alias(f"{side}_{c}") for c in ("row", "size", "second", "sketch"))) for side in "ab")
+    # Only the outlines of rows in pairs are moved to where the pairs are.
+    pairs = stored(pairs.select("a", "b"), "candidates")
+    rows = stored(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "compared")
+    known = stored(outlines.select("row", "size", "second", "sketch").join(rows, "row", "left_semi"), "outlined")
+    left, right = (known.select(*(F.col(c).alias(f"{side}_{c}") for c in ("row", "size", "second", "sketch"))) for side in "ab")
     both = pairs.join(left, F.col("a") == F.col("a_row")).join(right, F.col("b") == F.col("b_row"))
     columns = [f"{side}_{c}" for c in ("size", "second", "sketch") for side in "ab"]
 
@@ -215,7 +219,7 @@ def near_duplicates(
     pivots = tokens.groupBy("token").agg(F.min("row").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     groups = stored(tokens.join(pivots, "token"), "groups")
     stars = groups.where("row <> pivot").select(F.col("pivot").alias("a"), F.col("row").alias("b")).distinct()
-    links = _compared(stars, vertices, texts, width, percent)
+    links = _compared(stars, outlines, texts, width, percent)
 
     # What the first comparison left apart, shingle by shingle.
     found = connected_components(links)
@@ -241,7 +245,7 @@ def near_duplicates(
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
     )
-    links = links.unionByName(_compared(rest, vertices, texts, width, percent))
+    links = links.unionByName(_compared(rest, outlines, texts, width, percent))
     components = stored(connected_components(links), "components")
 
     merged = same.join(components, same["vertex"] == components["vertex"], "left").select(
