@@ -13,6 +13,9 @@ from starsight.session import checkpoint_root
 #: A run of the white space that separates words, as a regular expression.
 GAP = r"[\x20\x09-\x0D]+"
 
+#: Whether Spark removes the shuffle files of a query as soon as it ends.
+_TIDY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a folder that holds one ``<name>.parquet`` per table."""
@@ -24,10 +27,16 @@ def stored(df: DataFrame, what: str) -> DataFrame:
 
     Later steps then neither repeat the work nor depend on executors that held it, and
     the planner knows the table's true size, so it broadcasts the table only when small.
+    The shuffle files behind it are of no more use and go at once.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/{what}-{uuid4().hex}"
-    df.write.parquet(path)
+    tidy = spark.conf.get(_TIDY, "false")
+    spark.conf.set(_TIDY, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_TIDY, tidy)
     return spark.read.schema(df.schema).parquet(path)
 
 
