@@ -1,11 +1,15 @@
 """Passages that occur more than once anywhere in a corpus, to the exact byte.
 
 A byte is repeated when a string of ``length`` bytes that covers it also starts elsewhere.
-Comparing all such strings would multiply the corpus by their number, so each is filed under
-the smallest hash of the shorter byte sequences it contains.  Equal strings have equal keys,
-and neighbouring strings mostly share theirs: a text becomes a few runs of strings per
-hundred bytes.  Runs with a key of their own are unique, runs with equal content are repeated;
-only the few that may partly agree have their strings compared one by one.
+Comparing all such strings would multiply the corpus by their number, so neighbouring ones
+are compared together.  Each string is filed under the smallest hash of the shorter byte
+sequences it contains, its anchor.  Equal strings have equal anchors, and neighbours mostly
+share theirs: a text becomes a few runs of strings per hundred bytes.
+
+A run whose anchor occurs nowhere else is unique, and runs with equal content are repeated.
+Only runs that may partly agree are cut into pieces at fixed distances from the anchor, and
+settled in the same way: all strings of a piece have a core of bytes in common, so a piece
+with a core of its own is unique.  What is still open then is compared string by string.
 """
 
 from __future__ import annotations
@@ -29,117 +33,96 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-class Strings:
-    """Hashes of all strings of ``length`` bytes of a text, and of its sequences of a quarter to
-    half that length.  Passages shorter than those give texts no common key."""
-
-    def __init__(self, data: bytes, length: int):
-        gram = 1 << max(length // 2, 1).bit_length() - 1
-        values = (np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)) * _ODD
-        count = max(len(data) - length + 1, 0)
-        self.whole, self.keys = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-        if not count:
-            return
-        # Hashes of 1, 2, 4, ... bytes; strings are joined from those that add up to them.
-        at, size, level = 0, 1, values
-        while size <= length:
-            if size == gram:
-                grams = level
-            if length & size:
-                part = level[at : at + count]
-                self.whole = part if not at else _joined(self.whole, part)
-                at += size
-            level = _joined(level[:-size], level[size:]) if len(level) > size else level[:0]
-            size *= 2
-        span, low = length - gram + 1, grams
-        self.grams, self.span = grams, span
-        reach = 1
-        while 2 * reach <= span:
-            low = np.minimum(low[:-reach], low[reach:])
-            reach *= 2
-        self.keys = np.minimum(low[:count], low[span - reach : span - reach + count])
-
-    def runs(self) -> tuple[np.ndarray, np.ndarray]:
-        """First and last start of each run of strings with one key."""
-        if not len(self.keys):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        first = np.flatnonzero(np.r_[True, self.keys[1:] != self.keys[:-1]])
-        return first, np.r_[first[1:], len(self.keys)] - 1
-
-
-    def content(self, first: int, last: int) -> tuple[int, bool]:
-        """A hash of a run's strings, and whether one of them may occur twice within it:
-        the short sequence that gives the key then occurs twice too."""
-        again = np.count_nonzero(self.grams[first : last + self.span] == self.keys[first]) > 1
-        return xxhash.xxh3_64_intdigest(self.whole[first : last + 1]), again
+def _runs(data: bytes, length: int) -> tuple[np.ndarray, ...]:
+    """The runs of strings of ``length`` bytes with one anchor: first and last start, place
+    and hash of the anchor.  Anchors are a quarter to half as long as strings; of equal ones
+    in a string the first counts."""
+    if len(data) < length:
+        return (np.zeros(0, np.int64),) * 4
+    gram = 1 << max(length // 2, 1).bit_length() - 1
+    low, size = (np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)) * _ODD, 1
+    while size < gram:
+        low, size = _joined(low[:-size], low[size:]), 2 * size
+    at = np.arange(len(low))
+    # The smallest of 2, 4, ... neighbours, and at last of all that a string contains.
+    span, reach = length - gram + 1, 1
+    while reach < span:
+        step = min(reach, span - reach)
+        left = low[:-step] <= low[step:]
+        low, at = np.where(left, low[:-step], low[step:]), np.where(left, at[:-step], at[step:])
+        reach += step
+    first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+    return first, np.r_[first[1:], len(at)] - 1, at[first], low[first].view(np.int64)
+
+
+def _hash(data: bytes) -> int:
+    """A signed 64-bit hash."""
+    return xxhash.xxh3_64_intdigest(data) - (1 << 63)
+
+
+def _pieces(data: bytes, first: int, last: int, anchor: int, size: int, length: int) -> Iterator[tuple]:
+    """A run in pieces of up to ``size`` strings, each with the hashes of its core and content."""
+    for piece in range((anchor - last) // size, (anchor - first) // size + 1):
+        high = anchor - piece * size
+        low = high - size + 1
+        start, end = max(first, low), min(last, high)
+        yield start, end, anchor, _hash(data[high : low + length]), _hash(data[start : end + length])
 
 
 def _bytes(text: pa.Scalar) -> bytes:
     return (text.as_py() or "").encode()
 
 
+def _settled(pieces: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """The repeated stretches (``row``, ``start``, ``end``) among pieces, and one piece of each
+    content that shares its core with other contents, to be cut further."""
+    shared = pieces.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    met = stored(pieces.join(shared, "core"), "shared")
+    one = F.min(F.struct("row", "first", "last", "anchor"))
+    contents = stored(met.groupBy("core", "content").agg(F.count(F.lit(1)).alias("copies"), one.alias("one")), "contents")
+    repeated = met.join(contents.where("copies > 1").select("core", "content"), ["core", "content"]).select(
+        "row", F.col("first").alias("start"), (F.col("last") + length).alias("end")
+    )
+    several = contents.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    return repeated, contents.join(several, "core").select("one.*")
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
     """``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the bytes that are
-    left) for every row of ``docs``.
+    left) for every row of ``docs``; no rows for an empty table.
 
     Texts are UTF-8 bytes; strings never cross documents.  A string is judged on the input,
     so all its occurrences go, the first included, and overlapping ones count.  Null and
-    short texts lose nothing; repeated rows lose all they share.  Strings are compared by
-    64-bit hashes under a common 64-bit key.
+    short texts lose nothing; repeated rows lose all they share.  Ids are 64-bit integers.
+    Strings are compared by 64-bit hashes of their core and of their content.
     """
     texts = numbered(docs.select(F.col(text_col).alias("text"), F.col(id_col).alias("id")), "row")
+    schema = "row long, first int, last int, anchor int, core long, content long"
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                strings = Strings(_bytes(text), length)
-                first, last = strings.runs()
-                if len(first):
-                    content, again = zip(*map(strings.content, first.tolist(), last.tolist()), strict=True)
-                    content = np.array(content, np.uint64)
-                    columns = (np.full(len(first), row), first, last, strings.keys[first].view(np.int64), content.view(np.int64), np.array(again))
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
-
-    names = ["row", "first", "last", "key", "content", "again"]
-    schema = "row long, first long, last long, key long, content long, again boolean"
-    found = stored(texts.select("row", "text").mapInArrow(runs, schema), "runs")
-    contents = found.groupBy("key", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "first")).alias("one"), F.max("again").alias("again"))
-    contents = stored(contents, "contents")
-    kinds = contents.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), F.sum("copies").alias("n"), F.max("again").alias("some")).where("n > 1 or some")
-    known = stored(contents.join(kinds.select("key", "kinds"), "key"), "shared")
-    whole = found.join(known.where("copies > 1").select("key", "content"), ["key", "content"]).select(
-        "row", F.col("first").alias("start"), (F.col("last") + length).alias("end")
-    )
-    # One run of each content goes on to be compared string by string.
-    compared = known.where("kinds > 1 or again").select("one.row", "one.first", "key")
-    wanted = compared.groupBy("row").agg(F.collect_list("first").alias("firsts"))
-
-    def strings_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, text, firsts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
-                strings = Strings(_bytes(text), length)
-                first, last = strings.runs()
-                chosen = np.isin(first, firsts)
-                rows = [(row, int(a), int(strings.keys[a].view(np.int64)), strings.whole[a : b + 1].tobytes()) for a, b in zip(first[chosen], last[chosen], strict=True)]
-                yield record_batch(rows, "row long, first long, key long, strings binary")
-
-    partly = texts.join(wanted, "row").select("row", "text", "firsts").mapInArrow(strings_of, "row long, first long, key long, strings binary")
-
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, first, key = (batch.column(i).to_numpy() for i in range(3))
-            strings = batch.column(3).to_pylist()
-            sizes = np.array([len(s) // 8 for s in strings], np.int64)
-            place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            columns = (np.repeat(row, sizes), np.repeat(first, sizes) + place, np.repeat(key, sizes), np.frombuffer(b"".join(strings), np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "start", "key", "string"])
-
-    # Many texts may share a key, so strings are counted one by one and never gathered by key.
-    # A string twice in one run starts at two places, and so is repeated as well.
-    strings = stored(partly, "strings").mapInArrow(single, "row long, start long, key long, string long")
-    repeated = strings.groupBy("key", "string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    parts = strings.join(stored(repeated, "repeated"), ["key", "string"]).select("row", "start", (F.col("start") + length).alias("end"))
-    spans = whole.unionByName(parts).groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+                data = _bytes(text)
+                found = zip(*(column.tolist() for column in _runs(data, length)), strict=True)
+                yield record_batch([(row, a, b, at, key, _hash(data[a : b + length])) for a, b, at, key in found], schema)
+
+    def cut(size: int):
+        def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
+                    data = _bytes(text)
+                    found = (p for r in wanted for p in _pieces(data, r["first"], r["last"], r["anchor"], size, length))
+                    yield record_batch([(row, *piece) for piece in found], schema)
+
+        return pieces
+
+    repeated, unsettled = _settled(stored(texts.select("row", "text").mapInArrow(runs, schema), "runs"), length)
+    for size in (min(8, length), 1):
+        wanted = unsettled.groupBy("row").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("wanted"))
+        pieces = texts.join(wanted, "row").select("row", "text", "wanted").mapInArrow(cut(size), schema)
+        more, unsettled = _settled(stored(pieces, "pieces"), length)
+        repeated = repeated.unionByName(more)
+    spans = repeated.groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     schema = f"{id_col} long, n_bytes long, n_removed long, n_spans long, kept binary"
 
     def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
