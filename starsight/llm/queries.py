@@ -117,7 +117,7 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur more than once."""
-    rest = remove_repeats(read(spark, sf_dir, "documents"))
+    rest = remove_repeats(read(spark, sf_dir, "documents"), place=file_place())
     return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 

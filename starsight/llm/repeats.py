@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsight.llm.tables import numbered, record_batch, stored
@@ -87,7 +87,9 @@ def _settled(pieces: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     return repeated, contents.join(several, "core").select("one.*")
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200, place: Column | None = None
+) -> DataFrame:
     """``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the bytes that are
     left) for every row of ``docs``; no rows for an empty table.
 
@@ -95,24 +97,32 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     so all its occurrences go, the first included, and overlapping ones count.  Null and
     short texts lose nothing; repeated rows lose all they share.  Ids are 64-bit integers.
     Strings are compared by 64-bit hashes of their core and of their content.
+    ``place`` names the rows, such as ``file_place()``; else a numbered copy is stored.
     """
-    texts = numbered(docs.select(F.col(text_col).alias("text"), F.col(id_col).alias("id")), "row")
-    schema = "row long, first int, last int, anchor int, core long, content long"
+    texts = docs.select(*([] if place is None else [place.alias("row")]), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
+    texts = numbered(texts, "row") if place is None else texts
+    kinds = "first int, last int, anchor int, core long, content long"
+    schema = f"row {texts.schema['row'].dataType.simpleString()}, {kinds}"
+
+    def of_row(batch: pa.RecordBatch, i: int, found: list[tuple]) -> pa.RecordBatch:
+        columns = record_batch(found, kinds)
+        rows = batch.column(0).take(pa.array([i] * len(found), pa.int64()))
+        return pa.RecordBatch.from_arrays([rows, *columns.columns], ["row", *columns.schema.names])
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for i, text in enumerate(batch.column(1)):
                 data = _bytes(text)
                 found = zip(*(column.tolist() for column in _runs(data, length)), strict=True)
-                yield record_batch([(row, a, b, at, key, _hash(data[a : b + length])) for a, b, at, key in found], schema)
+                yield of_row(batch, i, [(a, b, at, key, _hash(data[a : b + length])) for a, b, at, key in found])
 
     def cut(size: int):
         def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
+                for i, (text, wanted) in enumerate(zip(batch.column(1), batch.column(2), strict=True)):
                     data = _bytes(text)
-                    found = (p for r in wanted for p in _pieces(data, r["first"], r["last"], r["anchor"], size, length))
-                    yield record_batch([(row, *piece) for piece in found], schema)
+                    found = [p for r in wanted.as_py() for p in _pieces(data, r["first"], r["last"], r["anchor"], size, length)]
+                    yield of_row(batch, i, found)
 
         return pieces
 
