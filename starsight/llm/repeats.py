@@ -76,15 +76,18 @@ def _bytes(text: pa.Scalar) -> bytes:
 def _settled(pieces: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     """The repeated stretches (``row``, ``start``, ``end``) among pieces, and one piece of each
     content that shares its core with other contents, to be cut further."""
-    shared = pieces.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
-    met = stored(pieces.join(shared, "core"), "shared")
+
+    def frequent(rows: DataFrame) -> DataFrame:
+        # Stored, so that joins with it can be dealt anew when one core has many rows.
+        return stored(rows.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core"), "cores")
+
+    met = stored(pieces.join(frequent(pieces), "core"), "shared")
     one = F.min(F.struct("row", "first", "last", "anchor"))
     contents = stored(met.groupBy("core", "content").agg(F.count(F.lit(1)).alias("copies"), one.alias("one")), "contents")
     repeated = met.join(contents.where("copies > 1").select("core", "content"), ["core", "content"]).select(
         "row", F.col("first").alias("start"), (F.col("last") + length).alias("end")
     )
-    several = contents.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
-    return repeated, contents.join(several, "core").select("one.*")
+    return repeated, contents.join(frequent(contents), "core").select("one.*")
 
 
 def remove_repeats(
