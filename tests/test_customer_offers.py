@@ -9,7 +9,7 @@ from itertools import permutations
 from pyspark.sql import functions as F
 
 from starsight import schema
-from starsight.operators.recommendations import customer_product_recommendations
+from starsight.operators.recommendations import customer_product_recommendations, further_partners
 from starsight.operators.repurchase import customer_repurchase_scores
 
 
@@ -42,6 +42,18 @@ def test_recommendations_equal_brute_force(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want) and len(want) > 50
 
 
+def test_only_partners_that_may_still_rank_are_looked_at(spark):
+    # One customer who bought 40 products with 64 partners each, most of them weak.
+    partners = spark.createDataFrame(
+        [(a, 1000 + b, 10, 1 / b, b, max(b - 1, 0).bit_length() if b > 2 else 0) for a in range(40) for b in range(1, 65)],
+        "bought long, product_key long, pair_orders long, confidence double, place int, level int",
+    )
+    bought = spark.createDataFrame([(1, a) for a in range(40)], "customer_key long, bought long")
+    first = spark.createDataFrame([(1, 1001, 1.0), (1, 1002, 0.3)], "customer_key long, product_key long, confidence double")
+    rows = further_partners(bought, partners, first, top_n=2).collect()
+    assert {r["place"] for r in rows} == {3} and len(rows) == 40
+
+
 def test_repurchase_scores_rank_customers_and_ignore_later_lines(spark):
     # Made-up customers who order every 20 to 2,000 days, some of whom stop for good.
     pick, rows = random.Random(9), []
