@@ -5,30 +5,51 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsight.functions import as_date
 from starsight.operators.common import dated
+from starsight.session import checkpoint_root
 
 _RECENT = (30, 90, 180, 365)
 _FEATURES = ["since_last", "since_first", "orders", "order_days", "spend", "pace", *(f"last_{d}" for d in _RECENT)]
 
 
-def _behaviour(lines: DataFrame, day: Column) -> DataFrame:
-    """One row per customer with a line before ``day``: how often, how much and how recently
-    they bought until then."""
-    age = F.datediff(day, "order_date")
-    figures = lines.where(F.col("order_date") < day).groupBy("customer_key").agg(
-        F.min(age).alias("last"),
-        F.max(age).alias("first"),
-        F.count_distinct("order_date").alias("days"),
-        F.count_distinct("order_number").alias("n_orders"),
-        F.sum("sales_amount").alias("amount"),
-        *(F.count_distinct(F.when(age <= d, F.col("order_date"))).alias(f"days_{d}") for d in _RECENT),
+def _buying_days(lines: DataFrame) -> DataFrame:
+    """One row per customer and order date: the day's sales, and how many of the customer's
+    orders began on it, so that both add up over any span of days."""
+    begins = F.min("order_date").over(Window.partitionBy("customer_key", "order_number"))
+    return (
+        lines.groupBy("customer_key", "order_number", "order_date")
+        .agg(F.sum("sales_amount").alias("amount"))
+        .withColumn("begins", F.col("order_number").isNotNull() & (F.col("order_date") == begins))
+        .groupBy("customer_key", "order_date")
+        .agg(F.sum("amount").alias("amount"), F.count_if("begins").alias("n_orders"))
     )
+
+
+def _behaviour(day: Column, end: Column) -> Column:
+    """Aggregate over a customer's buying days: how often, how much and how recently they
+    bought before ``day`` (``last`` is NULL if never), and whether they did from then on and
+    before ``end``."""
+    age, date = F.datediff(day, "order_date"), F.col("order_date")
+    before = lambda value, within=None: F.when((date < day) & (F.lit(True) if within is None else age <= within), value)
+    return F.struct(
+        F.min(before(age)).alias("last"),
+        F.max(before(age)).alias("first"),
+        F.count(before(date)).alias("days"),
+        F.coalesce(F.sum(before(F.col("n_orders"))), F.lit(0)).alias("n_orders"),
+        F.sum(before(F.col("amount"))).alias("amount"),
+        *(F.count(before(date, d)).alias(f"days_{d}") for d in _RECENT),
+        (F.count_if((date >= day) & (date < end)) > 0).alias("bought_again"),
+    )
+
+
+def _with_features(figures: DataFrame) -> DataFrame:
     return figures.select(
         "customer_key",
+        "bought_again",
         F.log1p("last").alias("since_last"),
         F.log1p("first").alias("since_first"),
         F.log1p("n_orders").alias("orders"),
@@ -39,12 +60,6 @@ def _behaviour(lines: DataFrame, day: Column) -> DataFrame:
     )
 
 
-def _bought_within(lines: DataFrame, start: Column, end: Column) -> DataFrame:
-    """The customers with a line from ``start`` on and before ``end``."""
-    within = (F.col("order_date") >= start) & (F.col("order_date") < end)
-    return lines.where(within).select("customer_key", F.lit(True).alias("bought_again")).distinct()
-
-
 def customer_repurchase_scores(sales: DataFrame, cutoff, months: int = 6, lessons: int = 3) -> DataFrame:
     """For every customer with a dated line before ``cutoff``: the estimated chance (``score``)
     that they order again within ``months`` months from then, and whether they did.
@@ -57,21 +72,23 @@ def customer_repurchase_scores(sales: DataFrame, cutoff, months: int = 6, lesson
     """
     lines = dated(sales).where(F.col("customer_key").isNotNull())
     cut = as_date(cutoff)
-    taught = None
-    for lesson in range(1, lessons + 1):
-        start, end = F.add_months(cut, -months * lesson), F.add_months(cut, -months * (lesson - 1))
-        part = _behaviour(lines, start).join(_bought_within(lines, start, end), "customer_key", "left")
-        taught = part if taught is None else taught.unionByName(part)
+    # Period 0 is the one to score, the others are the lessons.  All are summed up in one pass
+    # and stored, since fitting the model reads them many times.
+    periods = [_behaviour(F.add_months(cut, -months * n), F.add_months(cut, -months * (n - 1))) for n in range(lessons + 1)]
+    checkpoint_root(sales.sparkSession)
+    figures = _buying_days(lines).groupBy("customer_key").agg(*(p.alias(f"period_{n}") for n, p in enumerate(periods))).checkpoint()
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    taught = assembler.transform(taught.withColumn("label", F.col("bought_again").isNotNull().cast("double"))).select("features", "label")
+
+    def period(*numbers: int) -> DataFrame:
+        rows = figures.select("customer_key", F.inline(F.array(*(f"period_{n}" for n in numbers))))
+        return assembler.transform(_with_features(rows.where("last IS NOT NULL")))
+
+    customers = period(0)
+    taught = period(*range(1, lessons + 1)).select("features", F.col("bought_again").cast("double").alias("label"))
     share = taught.agg(F.avg("label")).first()[0]
-    customers = assembler.transform(_behaviour(lines, cut))
     if share is None or share in (0.0, 1.0):
         scored = customers.withColumn("score", F.lit(0.5 if share is None else share))
     else:
         model = LogisticRegression(regParam=0.001, maxIter=50).fit(taught)
         scored = model.transform(customers).withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
-    after = _bought_within(lines, cut, F.add_months(cut, months))
-    return scored.join(after, "customer_key", "left").select(
-        "customer_key", "score", F.coalesce("bought_again", F.lit(False)).alias("bought_again")
-    )
+    return scored.select("customer_key", "score", "bought_again")

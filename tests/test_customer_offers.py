@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsight import schema
 from starsight.operators.recommendations import customer_product_recommendations, further_partners
-from starsight.operators.repurchase import customer_repurchase_scores
+from starsight.operators.repurchase import _buying_days, customer_repurchase_scores
 
 
 def test_recommendations_equal_brute_force(spark):
@@ -54,6 +54,14 @@ def test_only_partners_that_may_still_rank_are_looked_at(spark):
     assert {r["place"] for r in rows} == {3} and len(rows) == 40
 
 
+def test_repurchase_periods_are_summed_up_in_one_pass(spark):
+    # Made-up lines: order A goes on for two days, and one line has no order number.
+    rows = [("A", "2024-01-01", 5), ("A", "2024-01-01", 1), ("A", "2024-01-03", 2), (None, "2024-01-03", 4), ("B", "2024-01-03", None)]
+    lines = spark.createDataFrame(rows, "order_number string, order_date string, sales_amount int")
+    days = _buying_days(lines.withColumn("customer_key", F.lit(1)).withColumn("order_date", F.col("order_date").cast("date")))
+    assert sorted((r["order_date"].day, r["amount"], r["n_orders"]) for r in days.collect()) == [(1, 6, 1), (3, 6, 1)]
+
+
 def test_repurchase_scores_rank_customers_and_ignore_later_lines(spark):
     # Made-up customers who order every 20 to 2,000 days, some of whom stop for good.
     pick, rows = random.Random(9), []
