@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsight.operators.common import customer_copies, dated, product_copies
@@ -28,8 +28,9 @@ def sales_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     subtotal from the group of missing values.
 
     Distinct counts of a level don't add up to those of the next.  So the lines are first
-    reduced to the distinct orders and customers of each finest group, with the orders' sums,
-    and only these rows are regrouped for every level.
+    reduced to the finest groups that each order and each customer falls in.  These few groups
+    are then regrouped for every level at once, order by order and customer by customer, and
+    only counts are added up across them.
     """
     lines = _placed(dated(sales), customers, products, "left")
     as_struct = lambda kind, value, quantity, amount: F.struct(
@@ -42,22 +43,34 @@ def sales_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
         "category",
         F.inline(
             F.array(
-                as_struct("order", F.col("order_number"), F.col("quantity") * F.col("copies"), F.col("sales_amount") * F.col("copies")),
+                as_struct("order", F.col("order_number"), nothing, nothing),
                 as_struct("customer", F.col("customer_key"), nothing, nothing),
+                # Sums do add up: one row per finest group, dealt out by category.
+                as_struct("sums", F.col("category"), F.col("quantity") * F.col("copies"), F.col("sales_amount") * F.col("copies")),
             )
         ),
-    )
+    ).where("kind = 'sums' OR value IS NOT NULL")
     sums = (F.sum("quantity").alias("quantity"), F.sum("sales").alias("sales"))
     finest = finest.groupBy(*_LEVELS, "kind", "value").agg(*sums)
-    levels = [[*chosen, "kind", "value"] for n in range(len(_LEVELS) + 1) for chosen in combinations(_LEVELS, n)]
+    groups = finest.groupBy("kind", "value").agg(F.collect_list(F.struct(*_LEVELS, "quantity", "sales")).alias("groups"))
     flags = ["all_years", "all_countries", "all_categories"]
-    regrouped = finest.groupingSets(levels, *_LEVELS, "kind", "value").agg(
-        *sums, *((F.grouping(c) == 1).alias(flag) for c, flag in zip(_LEVELS, flags, strict=True))
-    )
-    count = lambda kind: F.count(F.when(F.col("kind") == kind, F.col("value")))
-    return regrouped.groupBy(*_LEVELS, *flags).agg(
-        count("customer").alias("total_customers"),
-        count("order").alias("total_orders"),
+
+    def at_level(chosen: tuple[str, ...]) -> Column:
+        def seen(group: Column) -> Column:
+            return F.struct(
+                *(F.when(F.lit(c in chosen), group[c]).alias(c) for c in _LEVELS),
+                *(F.lit(c not in chosen).alias(flag) for c, flag in zip(_LEVELS, flags, strict=True)),
+                group["quantity"].alias("quantity"),
+                group["sales"].alias("sales"),
+            )
+
+        placed = F.transform("groups", seen)
+        return F.when(F.col("kind") == "sums", placed).otherwise(F.array_distinct(placed))
+
+    levels = [at_level(chosen) for n in range(len(_LEVELS) + 1) for chosen in combinations(_LEVELS, n)]
+    return groups.select("kind", F.inline(F.flatten(F.array(*levels)))).groupBy(*_LEVELS, *flags).agg(
+        F.count_if(F.col("kind") == "customer").alias("total_customers"),
+        F.count_if(F.col("kind") == "order").alias("total_orders"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.sum("sales").cast("bigint").alias("total_sales"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starsight import schema
 from starsight.operators import cube, history
 from starsight.plans import update, versions, warehouse
-from tests.fixtures import table
+from tests.fixtures import edge_tables, table
 
 HEADERS = {"customers": schema.CUSTOMERS.names, "products": schema.PRODUCTS.names, "sales": schema.SALES_FILE.names}
 
@@ -144,3 +144,9 @@ def test_files_are_appended_once_whatever_stops(spark, scratch_dir, monkeypatch)
     assert sorted(map(tuple, bad)) == [("customers_20240101_a.csv", 4), ("sales_20240101_a.csv", 4)]
     added = update.updated_sales(spark, sales, f"{scratch_dir}/sales_loads").where(F.col("order_number").startswith("N"))
     assert added.where("loaded_at IS NULL").count() == 0 and added.count() == 3
+
+
+def test_distinct_counts_do_not_repeat_lines_per_level_or_column(spark):
+    sales, customers, products = edge_tables(spark)
+    for result in (cube.sales_cube(sales, customers, products),):
+        assert "Expand" not in result._jdf.queryExecution().optimizedPlan().toString()
