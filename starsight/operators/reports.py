@@ -279,10 +279,17 @@ def _product_figures(
     return figures.join(attributes, group).drop(*group)
 
 
-def multi_date_products(sales: DataFrame, products: DataFrame) -> DataFrame:
+def unit_cost_figures(sales: DataFrame, products: DataFrame, start=None, end=None) -> DataFrame:
+    """Figures per sold product group (name, category, subcategory, unit cost), which the
+    unit-cost product report and :func:`multi_date_products` are made of."""
+    return _product_figures(sales, products, PRODUCT_GROUP + ["cost"], start, end)
+
+
+def multi_date_products(sales: DataFrame, products: DataFrame, figures: DataFrame | None = None) -> DataFrame:
     """Data check: product groups (name, category, subcategory, unit cost) sold on more
-    than one distinct date, with first and last dates and totals."""
-    figures = _product_figures(sales, products, PRODUCT_GROUP + ["cost"])
+    than one distinct date, with first and last dates and totals.  ``figures`` are those of
+    :func:`unit_cost_figures` if a job has them already."""
+    figures = figures or unit_cost_figures(sales, products)
     return figures.where(F.col("first_order_date") != F.col("last_order_date")).select(
         *PRODUCT_GROUP,
         "cost",
@@ -411,10 +418,12 @@ def product_report(
     as_written: bool = False,
     start=None,
     end=None,
+    figures: DataFrame | None = None,
 ) -> DataFrame:
     """One KPI row per sold product group (name, category, subcategory, unit cost).
-    ``start`` and ``end`` restrict the lines to a period of order dates."""
-    figures = _product_figures(sales, products, PRODUCT_GROUP + ["cost"], start, end)
+    ``start`` and ``end`` restrict the lines to a period of order dates.  ``figures`` are those
+    of :func:`unit_cost_figures` if a job has them already."""
+    figures = figures or unit_cost_figures(sales, products, start, end)
     return _product_kpis(figures, "cost", as_of, high, mid, as_written)
 
 

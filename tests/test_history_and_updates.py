@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsight import schema
-from starsight.operators import cube, history
+from starsight.operators import cube, history, reports
 from starsight.plans import update, versions, warehouse
 from tests.fixtures import edge_tables, table
 
@@ -150,3 +150,10 @@ def test_distinct_counts_do_not_repeat_lines_per_level_or_column(spark):
     sales, customers, products = edge_tables(spark)
     for result in (cube.sales_cube(sales, customers, products),):
         assert "Expand" not in result._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_unit_cost_reports_use_figures_that_are_there(spark):
+    sales, _, products = edge_tables(spark)
+    figures = reports.unit_cost_figures(sales, products)
+    for report in (reports.product_report, reports.multi_date_products):
+        assert sorted(map(str, report(None, None, figures=figures).collect())) == sorted(map(str, report(sales, products).collect()))
