@@ -138,34 +138,20 @@ def reload_from_csv(spark: SparkSession, folder: str, db: str, location: str) ->
 
 def profile_columns(table: DataFrame, name: str) -> DataFrame:
     """One row per column of ``table``: rows, NULLs, distinct values, and the smallest and
-    largest value in the column's own order, as text."""
-    figures = table.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *(
-            F.struct(
-                F.count(c).alias("present"),
-                F.count_distinct(F.col(c)).alias("distinct"),
-                F.min(c).cast("string").alias("low"),
-                F.max(c).cast("string").alias("high"),
-            ).alias(c)
-            for c in table.columns
-        ),
-    )
-    columns = F.array(
-        *(
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(c).alias("column_name"),
-                F.col("rows").alias("row_count"),
-                (F.col("rows") - F.col(c)["present"]).alias("null_count"),
-                F.col(c)["distinct"].alias("distinct_count"),
-                F.col(c)["low"].alias("min_value"),
-                F.col(c)["high"].alias("max_value"),
-            )
-            for c in table.columns
-        )
-    )
-    return figures.select(F.inline(columns))
+    largest value in the column's own order, as text.  Each column is read and counted by
+    itself, so no line is repeated for every column."""
+    profile = None
+    for c in table.columns:
+        values = table.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        part = values.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.min("value").cast("string").alias("min_value"),
+            F.max("value").cast("string").alias("max_value"),
+        ).select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "*")
+        profile = part if profile is None else profile.unionByName(part)
+    return profile
 
 
 # Loads from landing lines.

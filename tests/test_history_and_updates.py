@@ -148,7 +148,7 @@ def test_files_are_appended_once_whatever_stops(spark, scratch_dir, monkeypatch)
 
 def test_distinct_counts_do_not_repeat_lines_per_level_or_column(spark):
     sales, customers, products = edge_tables(spark)
-    for result in (cube.sales_cube(sales, customers, products),):
+    for result in (cube.sales_cube(sales, customers, products), warehouse.profile_columns(sales, "fact_sales")):
         assert "Expand" not in result._jdf.queryExecution().optimizedPlan().toString()
 
 
