@@ -58,7 +58,12 @@ def customer_state(lines: DataFrame) -> DataFrame:
     batch, streaming and incremental runs share one roll-up.  Each line expands into
     two rows in one scan, the same work Spark's own rewrite of two distinct counts does.
     """
-    tagged = lines.select(
+    return regroup_customer_state(customer_state_rows(lines))
+
+
+def customer_state_rows(lines: DataFrame) -> DataFrame:
+    """The rows that dated lines add to a customer state, not yet regrouped."""
+    return lines.select(
         "customer_key",
         F.inline(
             F.array(
@@ -81,7 +86,6 @@ def customer_state(lines: DataFrame) -> DataFrame:
             )
         ),
     )
-    return regroup_customer_state(tagged)
 
 
 def regroup_customer_state(state: DataFrame) -> DataFrame:
@@ -302,59 +306,38 @@ def multi_date_products(sales: DataFrame, products: DataFrame, figures: DataFram
     )
 
 
-def product_state(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Mergeable state of dated lines per product group (name, category, subcategory,
-    unit cost): one row per (group, kind, value), kind 'order' carrying an order
-    number with that order's sums and dates, kind 'customer' a customer key."""
-    return regroup_product_state(_tagged(_product_lines(sales, products), [*PRODUCT_GROUP, "cost"]))
-
-
-def product_key_state(sales: DataFrame) -> DataFrame:
-    """The same for dated lines per product key: it stays valid when products are renamed."""
-    return regroup_product_key_state(_tagged(dated(sales).where("product_key is not null"), ["product_key"]))
-
-
-def regroup_product_key_state(state: DataFrame) -> DataFrame:
-    return _regrouped(state, ["product_key"])
-
-
-def with_current_products(state: DataFrame, products: DataFrame) -> DataFrame:
-    """A product key state as a state per product group, by the catalogue as it stands."""
-    return regroup_product_state(join_products(state, products, [*PRODUCT_GROUP, "cost"]))
-
-
-def _tagged(lines: DataFrame, by: list[str]) -> DataFrame:
-    return lines.select(
-        *by,
+def product_state_rows(sales: DataFrame) -> DataFrame:
+    """The rows that lines add to the mergeable product state, not yet regrouped: (product_key,
+    kind, value), where kind 'order' names an order, kind 'customer' a customer key, and kind
+    'total' carries sums and dates.  Kept per product key, the state stays valid when products
+    are renamed."""
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in _TOTALS.items()]
+    return dated(sales).where("product_key is not null").select(
+        "product_key",
         F.inline(
             F.array(
+                F.struct(F.lit("order").alias("kind"), F.col("order_number").alias("value"), *nothing),
+                F.struct(F.lit("customer").alias("kind"), F.col("customer_key").cast("string").alias("value"), *nothing),
                 F.struct(
-                    F.lit("order").alias("kind"),
-                    F.col("order_number").alias("value"),
+                    F.lit("total").alias("kind"),
+                    F.lit(None).cast("string").alias("value"),
                     F.col("sales_amount").cast("bigint").alias("sales"),
                     F.col("quantity").cast("bigint").alias("quantity"),
                     F.col("order_date").alias("first_order_date"),
                     F.col("order_date").alias("last_order_date"),
                 ),
-                F.struct(
-                    F.lit("customer").alias("kind"),
-                    F.col("customer_key").cast("string").alias("value"),
-                    F.lit(None).cast("bigint").alias("sales"),
-                    F.lit(None).cast("bigint").alias("quantity"),
-                    F.lit(None).cast("date").alias("first_order_date"),
-                    F.lit(None).cast("date").alias("last_order_date"),
-                ),
             )
         ),
     )
 
 
-def regroup_product_state(state: DataFrame) -> DataFrame:
-    return _regrouped(state, [*PRODUCT_GROUP, "cost"])
+_TOTALS = {"sales": "bigint", "quantity": "bigint", "first_order_date": "date", "last_order_date": "date"}
 
 
-def _regrouped(state: DataFrame, by: list[str]) -> DataFrame:
-    return state.groupBy(*by, "kind", "value").agg(
+def regroup_product_state(state: DataFrame, *by: str) -> DataFrame:
+    """Collapse state rows (or the union of several states) to one row per product key, or
+    per group ``by``, kind and value."""
+    return state.groupBy(*(by or ["product_key"]), "kind", "value").agg(
         F.sum("sales").alias("sales"),
         F.sum("quantity").alias("quantity"),
         F.min("first_order_date").alias("first_order_date"),
@@ -362,9 +345,13 @@ def _regrouped(state: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def product_report_from_state(state: DataFrame, as_of=None, high: int = 50000, mid: int = 10000) -> DataFrame:
-    """The unit-cost product report from a regrouped product state."""
-    figures = state.groupBy(*PRODUCT_GROUP, "cost").agg(
+def product_report_from_state(state: DataFrame, products: DataFrame, as_of=None, high: int = 50000, mid: int = 10000) -> DataFrame:
+    """The unit-cost product report from product state rows, regrouped or not, by the
+    catalogue as it stands."""
+    keys, group = [*PRODUCT_GROUP, "cost"], ["group_hash", "group_rank"]
+    mapping = product_groups(products, keys)
+    joined = state.join(mapping.select("product_key", *group), "product_key")
+    figures = regroup_product_state(joined, *group).groupBy(*group).agg(
         F.min("first_order_date").alias("first_order_date"),
         F.max("last_order_date").alias("last_order_date"),
         F.count(F.when(F.col("kind") == "customer", F.col("value"))).alias("total_customers"),
@@ -372,6 +359,7 @@ def product_report_from_state(state: DataFrame, as_of=None, high: int = 50000, m
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.sum("sales").cast("bigint").alias("total_sales"),
     )
+    figures = figures.join(mapping.select(*group, *keys).distinct(), group).drop(*group)
     return _product_kpis(figures, "cost", as_of, high, mid, False)
 
 

@@ -39,14 +39,15 @@ def fold_new_days(
     spark: SparkSession,
     sales: DataFrame,
     base: str,
-    to_state: Callable[[DataFrame], DataFrame],
+    to_rows: Callable[[DataFrame], DataFrame],
     regroup: Callable[[DataFrame], DataFrame],
     state_schema: T.StructType,
     through_day=None,
     days_per_commit: int = 1000,
 ) -> DataFrame:
     """Fold the days after the last committed one into the state kept at ``base`` and return
-    the state of all lines, those of the newest day and without a load time included."""
+    the state of all lines, those of the newest day and without a load time included.  The
+    rows of these last lines are not regrouped with the stored ones: the report does that."""
     commit = _last_commit(spark, base)
     day = F.to_date("loaded_at")
     pending = sales if commit is None else sales.where((day > F.lit(commit["last_day"])) | day.isNull())
@@ -62,14 +63,14 @@ def fold_new_days(
     for at in range(0, len(over), days_per_commit):
         batch = over[at : at + days_per_commit]
         slot = version % 2
-        merged = regroup(current.unionByName(to_state(pending.where(day.between(batch[0], batch[-1])))))
+        merged = regroup(current.unionByName(to_rows(pending.where(day.between(batch[0], batch[-1])))))
         merged.write.mode("overwrite").parquet(f"{base}/state/slot={slot}")
         entry = spark.createDataFrame([(version, batch[-1], slot)], _PROGRESS)
         entry.write.mode("overwrite").parquet(f"{base}/progress/version={version}")
         current = spark.read.schema(state_schema).parquet(f"{base}/state/slot={slot}")
         version += 1
     rest = pending.where((day == F.lit(days[-1])) | day.isNull()) if days else pending
-    return regroup(current.unionByName(to_state(rest)))
+    return regroup(current.unionByName(to_rows(rest)))
 
 
 def incremental_customer_report(
@@ -77,11 +78,11 @@ def incremental_customer_report(
 ) -> DataFrame:
     """The customer report kept current by folding in only newly loaded days."""
 
-    def to_state(lines: DataFrame) -> DataFrame:
-        return reports.customer_state(dated(lines).select(*reports._LINE_COLUMNS))
+    def to_rows(lines: DataFrame) -> DataFrame:
+        return reports.customer_state_rows(dated(lines).select(*reports._LINE_COLUMNS))
 
-    schema = to_state(sales).schema
-    state = fold_new_days(spark, sales, base, to_state, reports.regroup_customer_state, schema, through_day)
+    schema = to_rows(sales).schema
+    state = fold_new_days(spark, sales, base, to_rows, reports.regroup_customer_state, schema, through_day)
     return reports.customer_kpis(reports.customer_figures_from_state(state, customers, as_of), as_of)
 
 
@@ -91,8 +92,6 @@ def incremental_product_report(
     """The unit-cost product report kept current by folding in only newly loaded days.
     The product table is read as it stands at each run."""
 
-    schema = reports.product_key_state(sales).schema
-    state = fold_new_days(
-        spark, sales, base, reports.product_key_state, reports.regroup_product_key_state, schema, through_day
-    )
-    return reports.product_report_from_state(reports.with_current_products(state, products), as_of)
+    schema = reports.product_state_rows(sales).schema
+    state = fold_new_days(spark, sales, base, reports.product_state_rows, reports.regroup_product_state, schema, through_day)
+    return reports.product_report_from_state(state, products, as_of)

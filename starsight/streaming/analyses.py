@@ -19,7 +19,7 @@ from starsight.operators.performance import _against_own_history
 from starsight.operators.timeliness import month_cutoff, monthly_sales_on_time
 from starsight.functions import percent_text
 from starsight.plans import versions
-from starsight.streaming.runtime import StreamRun, run_aggregate
+from starsight.streaming.runtime import StreamRun, run_aggregate, run_merged
 from pyspark.sql import Window
 
 
@@ -102,21 +102,19 @@ def stream_customer_report(
     """The customer KPI report kept current as lines arrive; the customer table is
     static.  The stream keeps the mergeable customer state (one row per customer and
     order, and per customer and product), and the report is rolled up from it."""
-    state = reports.customer_state(dated(lines).select(*reports._LINE_COLUMNS))
+    to_rows = lambda batch: reports.customer_state_rows(dated(batch).select(*reports._LINE_COLUMNS))
     report = lambda current: reports.customer_kpis(reports.customer_figures_from_state(current, customers, as_of), as_of)
-    return run_aggregate(state, run, ["customer_key", "kind", "value"], report, available_now)
+    return run_merged(lines, run, to_rows, reports.regroup_customer_state, report, available_now)
 
 
 def stream_product_report(
     spark: SparkSession, lines: DataFrame, products: DataFrame, run: StreamRun, as_of=None, available_now: bool = True
 ) -> DataFrame:
     """The unit-cost product report kept current as lines arrive; the product table is
-    static.  The stream keeps the mergeable product state (one row per product group
-    and order, and per product group and customer), and the report is rolled up from
-    it."""
-    state = reports.product_state(lines, products)
-    keys = reports.PRODUCT_GROUP + ["cost", "kind", "value"]
-    return run_aggregate(state, run, keys, lambda current: reports.product_report_from_state(current, as_of), available_now)
+    static.  The stream keeps the mergeable product state (one row per product and order,
+    and per product and customer), and the report is rolled up from it."""
+    report = lambda current: reports.product_report_from_state(current, products, as_of)
+    return run_merged(lines, run, reports.product_state_rows, reports.regroup_product_state, report, available_now)
 
 
 CLOSED_MONTHS = "order_month date, on_time_sales long, closed_at timestamp_ntz"

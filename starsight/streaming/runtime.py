@@ -31,7 +31,7 @@ from starsight.session import checkpoint_root, source_tag
 
 # Bumped whenever the layout of stored stream state changes, so that old state is
 # never resumed by code that reads it differently.
-STATE_VERSION = "3"
+STATE_VERSION = "4"
 
 #: Micro-batches whose changes are kept apart before they are merged into the base table.
 KEPT_BATCHES = 16
@@ -111,6 +111,50 @@ def run_aggregate(
     return spark.read.schema(rows.schema).parquet(versions.replace(spark, rows, f"{run.table}/result"))
 
 
+def run_merged(
+    lines: DataFrame,
+    run: StreamRun,
+    to_rows: Callable[[DataFrame], DataFrame],
+    regroup: Callable[[DataFrame], DataFrame],
+    report: Callable[[DataFrame], DataFrame],
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> DataFrame | object:
+    """Like :func:`run_aggregate`, for a state whose rows merge by regrouping them.
+
+    Each micro-batch only stores the state rows of its own lines, and none are held in memory
+    between micro-batches.  When all places are full, their rows are merged into the base table,
+    which names the last micro-batch in it, so that a replayed one is not merged twice.
+    """
+    spark = lines.sparkSession
+    struct = to_rows(spark.createDataFrame([], lines.schema)).schema
+    stored = T.StructType([*struct.fields, T.StructField("batch_id", T.LongType())])
+
+    def current() -> tuple[DataFrame, int]:
+        """The state rows of all micro-batches, and the last one merged into the base table."""
+        base = versions.read(spark, f"{run.table}/base", stored)
+        merged = base.agg(F.max("batch_id")).first()[0]
+        merged = -1 if merged is None else merged
+        changes = read_or_empty(spark, f"{run.table}/changes", stored).where(F.col("batch_id") > merged)
+        return base.select(*struct.names).unionByName(changes.select(*struct.names)), merged
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > current()[1]:
+            numbered = lambda rows: rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            numbered(regroup(to_rows(batch))).write.mode("overwrite").parquet(f"{run.table}/changes/place={batch_id % KEPT_BATCHES}")
+            if batch_id % KEPT_BATCHES == KEPT_BATCHES - 1:
+                versions.replace(spark, numbered(regroup(current()[0])), f"{run.table}/base")
+        if not available_now:
+            versions.replace(spark, report(current()[0]), f"{run.table}/result")
+
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", run.checkpoint)
+    if not available_now:
+        return writer.trigger(processingTime=interval).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    rows = report(current()[0])
+    return spark.read.schema(rows.schema).parquet(versions.replace(spark, rows, f"{run.table}/result"))
+
+
 def read_or_empty(spark: SparkSession, path: str, struct: T.StructType) -> DataFrame:
     """The table at ``path``, or no rows if nothing was written there yet."""
     try:

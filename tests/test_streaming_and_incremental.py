@@ -196,3 +196,22 @@ def test_incremental_reports_take_later_lines_of_a_day_and_new_names(spark, scra
         got_p = incremental.incremental_product_report(spark, sales, catalogue, base + "p", "2014-02-01")
     assert bag(got_c) == bag(reports.customer_report(whole, customers, as_of="2014-02-01"))
     assert bag(got_p) == bag(reports.product_report(whole, renamed, as_of="2014-02-01"))
+
+
+def test_product_stream_holds_no_state_between_batches_and_merges_each_once(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(runtime, "KEPT_BATCHES", 2)
+    stamped, _ = arriving_sales(spark)
+    landing_dir, products = os.path.join(scratch_dir, "landing"), table(spark, EDGE_PRODUCTS, schema.PRODUCTS)
+    land(landing_dir, [stamped.where("order_number <= 'O2'"), stamped.where("order_number > 'O2'"), stamped.where("order_number = 'O3'")])
+    run = runtime.stream_run(spark, "t_merged", landing_dir)
+    whole = stamped.unionByName(stamped.where("order_number = 'O3'"))
+    for _ in range(2):
+        got = analyses.stream_product_report(spark, runtime.sales_stream(spark, landing_dir + "/*", 1), products, run, "2014-02-01")
+        assert bag(got) == bag(reports.product_report(whole, products, as_of="2014-02-01"))
+        # A job that stopped before its last commit gets that micro-batch again.
+        last = max(int(name) for name in os.listdir(run.checkpoint.removeprefix("file:") + "/commits") if name.isdigit())
+        for name in (f"{last}", f".{last}.crc"):
+            path = os.path.join(run.checkpoint.removeprefix("file:"), "commits", name)
+            if os.path.exists(path):
+                os.remove(path)
+    assert not os.path.exists(run.checkpoint.removeprefix("file:") + "/state")
