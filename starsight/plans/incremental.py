@@ -70,7 +70,7 @@ def fold_new_days(
         current = spark.read.schema(state_schema).parquet(f"{base}/state/slot={slot}")
         version += 1
     rest = pending.where((day == F.lit(days[-1])) | day.isNull()) if days else pending
-    return regroup(current.unionByName(to_rows(rest)))
+    return current.unionByName(to_rows(rest))
 
 
 def incremental_customer_report(

@@ -215,3 +215,18 @@ def test_product_stream_holds_no_state_between_batches_and_merges_each_once(spar
             if os.path.exists(path):
                 os.remove(path)
     assert not os.path.exists(run.checkpoint.removeprefix("file:") + "/state")
+
+
+def test_new_days_are_regrouped_once_per_commit(spark, scratch_dir):
+    stamped, _ = arriving_sales(spark)
+    calls = []
+
+    def regroup(state):
+        calls.append(state)
+        return reports.regroup_product_state(state)
+
+    three_days = stamped.withColumn("loaded_at", F.expr("timestamp_ntz'2014-01-01 00:00:00' + make_dt_interval(length(order_number) % 3)"))
+    days = three_days.select(F.to_date("loaded_at")).distinct().count()
+    struct = reports.product_state_rows(stamped).schema
+    incremental.fold_new_days(spark, three_days, os.path.join(scratch_dir, "f"), reports.product_state_rows, regroup, struct, days_per_commit=1)
+    assert len(calls) == days - 1
