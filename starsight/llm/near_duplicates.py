@@ -21,11 +21,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starsight.llm.tables import numbered, placed, record_batch, spare, stored
+from starsight.llm.tables import likely, numbered, placed, record_batch, spare, stored, without
 from starsight.operators.components import connected_components
 
 _FACTORS = np.array(
@@ -59,9 +59,9 @@ def _prefix(length: int, percent: int) -> int:
 
 
 def _sketch(tokens: np.ndarray) -> np.ndarray:
-    """For each of at least 512 hash ranges, whether it holds an odd number of tokens.  Two
+    """For each of at least 1024 hash ranges, whether it holds an odd number of tokens.  Two
     sketches differ in no more bits than their sets have tokens of their own."""
-    bits = 1 << max(9, int(len(tokens)).bit_length())
+    bits = 2 << max(9, int(len(tokens)).bit_length())
     odd = np.bincount((tokens >> np.uint64(8)).astype(np.int64) & (bits - 1), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
@@ -124,7 +124,8 @@ def _compared(pairs: DataFrame, outlines: DataFrame, texts: DataFrame, width: in
     # Only the outlines of rows in pairs are moved to where the pairs are.
     pairs = stored(pairs.select("a", "b"), "candidates")
     rows = stored(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "compared")
-    known = stored(outlines.select("row", "size", "second", "sketch").join(rows, "row", "left_semi"), "outlined")
+    known = likely(outlines.select("row", "place", "size", "second", "sketch"), rows, "row")
+    known = stored(known.join(rows, "row", "left_semi"), "outlined")
     left, right = (known.select(*(F.col(c).alias(f"{side}_{c}") for c in ("row", "size", "second", "sketch"))) for side in "ab")
     both = pairs.join(left, F.col("a") == F.col("a_row")).join(right, F.col("b") == F.col("b_row"))
     columns = [f"{side}_{c}" for c in ("size", "second", "sketch") for side in "ab"]
@@ -138,27 +139,28 @@ def _compared(pairs: DataFrame, outlines: DataFrame, texts: DataFrame, width: in
             yield record_batch(kept, "a long, b long")
 
     left_over = stored(both.select("a", "b", *columns).mapInArrow(promising, "a long, b long"), "pairs")
-    involved = left_over.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    wanted = stored(outlines.select("row", "place").join(involved, "row"), "involved")
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = zip(batch.column(0).to_pylist(), batch.column(1), strict=True)
-            yield record_batch([(row, shingles(text.as_py(), width).tobytes()) for row, text in rows], "row long, tokens binary")
+    places = (known.select(F.col("row").alias(side), F.col("place").alias(f"{side}_place")) for side in "ab")
+    wanted = stored(left_over.join(next(places), "a").join(next(places), "b"), "wanted")
 
-    full = stored(texts.join(wanted, "place").select("row", "text").mapInArrow(sets, "row long, tokens binary"), "sets")
-    both = left_over.join(full.select(F.col("row").alias("a"), F.col("tokens").alias("x")), "a").join(
-        full.select(F.col("row").alias("b"), F.col("tokens").alias("y")), "b"
+    # The texts come to the pairs: they take less room than their sets.
+    x, y = (
+        likely(texts.select(F.col("place").alias(f"{side}_place"), F.col("text").alias(name)), wanted, f"{side}_place")
+        for side, name in ("ax", "by")
     )
+    both = y.join(wanted, "b_place").join(x, "a_place")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, x = None, None
         for batch in batches:
             kept = []
-            for a, b, x, y in zip(*(batch.column(i) for i in range(4)), strict=True):
-                x, y = (np.frombuffer(s.as_py(), np.uint64) for s in (x, y))
+            for a, b, text, other in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), batch.column(3), strict=True):
+                if a != last:
+                    last, x = a, shingles(text.as_py(), width)
+                y = shingles(other.as_py(), width)
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 if 100 * common >= percent * (len(x) + len(y) - common):
-                    kept.append((a.as_py(), b.as_py()))
+                    kept.append((a, b))
             yield record_batch(kept, "src long, dst long")
 
     return stored(both.select("a", "b", "x", "y").mapInArrow(similar, "src long, dst long"), "links")
@@ -213,28 +215,34 @@ def near_duplicates(
     name = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
     same = outlines.where("size > 0").groupBy("digest").agg(F.min(name).alias("name"), F.min("row").alias("vertex"))
     same = stored(same.select("digest", "name", "vertex"), "classes")
-    vertices = outlines.join(same.select(F.col("vertex").alias("row")), "row", "left_semi")
+    copies = outlines.select("digest", "row").join(same.select("digest", "vertex"), "digest").where("row <> vertex")
+    vertices = without(outlines.where("size > 0").select("row", "size", "first", "at"), stored(copies.select("row"), "copies"), "row")
 
-    tokens = vertices.select("row", "size", F.explode(F.arrays_zip("first", "at")).alias("t")).select("row", "size", "t.at", F.col("t.first").alias("token"))
-    pivots = tokens.groupBy("token").agg(F.min("row").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    groups = stored(tokens.join(pivots, "token"), "groups")
+    # ``behind`` counts the shingles of the set from this one on.
+    tokens = vertices.select("row", "size", F.explode(F.arrays_zip("first", "at")).alias("t")).select(
+        F.col("t.first").alias("token"), "row", (F.col("size") - F.col("t.at")).alias("behind")
+    )
+    alike = Window.partitionBy("token")
+    groups = tokens.withColumns({"pivot": F.min("row").over(alike), "last": F.max("row").over(alike)}).where("pivot < last").drop("last")
+    groups = stored(groups, "groups")
     stars = groups.where("row <> pivot").select(F.col("pivot").alias("a"), F.col("row").alias("b")).distinct()
     links = _compared(stars, outlines, texts, width, percent)
 
     # What the first comparison left apart, shingle by shingle.
     found = connected_components(links)
     labelled = groups.join(found, groups["row"] == found["vertex"], "left").select(
-        "token", "row", "size", "at", F.coalesce("component", "row").alias("part")
+        "token", "row", "behind", F.coalesce("component", "row").alias("part")
     )
-    open_tokens = labelled.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    apart = labelled.join(open_tokens.select("token"), "token").join(vertices.select("row", "brief"), "row")
+    parts = {"low": F.min("part").over(alike), "high": F.max("part").over(alike)}
+    apart = stored(labelled.withColumns(parts).where("low < high").drop("low", "high"), "open")
+    apart = apart.join(likely(outlines.select("row", "size", "brief"), apart, "row"), "row")
     apart = stored(apart, "apart")
     one, other = (
-        apart.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "size", "at", "part", "brief"))) for side in "ab"
+        apart.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "size", "behind", "part", "brief"))) for side in "ab"
     )
     # The first shingle that two sets share in the common order has all others behind it.
     both_sizes = F.col("size_a") + F.col("size_b")
-    behind = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
+    behind = F.least("behind_a", "behind_b")
     differing = sum(F.bit_count(F.get("brief_a", F.lit(i)).bitwiseXOR(F.get("brief_b", F.lit(i)))) for i in range(8))
     rest = (
         one.join(other, "token")
@@ -268,4 +276,4 @@ def drop_near_duplicates(docs: DataFrame, place: Column | None = None, **options
     row = spare(docs, "row")
     rows = placed(docs, row, place)
     dropped = near_duplicates(rows, place=F.col(row), **options).where(~F.col("kept")).select(F.col("place").alias(row))
-    return rows.join(stored(dropped, "near-copies"), row, "left_anti").select(*docs.columns)
+    return without(rows, stored(dropped, "near-copies"), row).select(*docs.columns)

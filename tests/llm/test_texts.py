@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsight.llm import exact_duplicates, near_duplicates, personal_data, quality_rules, repeats, site_quality
-from starsight.llm.tables import stored
+from starsight.llm.tables import likely, stored, without
 from starsight.llm.url_model import UrlRule, judge_urls
 
 # Made-up texts, with invented personal data.
@@ -134,6 +134,16 @@ def test_near_duplicates(docs, spark):
     assert near_duplicates.near_duplicates(stored(docs.limit(0), "none")).count() == 0
 
 
+def test_rows_without_a_partner_are_left_in_place(spark):
+    rows = spark.range(20000).select("id", F.when(F.col("id") % 1000 > 0, F.col("id")).alias("key"))
+    keys = stored(spark.createDataFrame([(5,), (5,), (7777,), (30000,)], "key long"), "keys")
+    found = {r["id"] for r in likely(rows, keys, "key").collect()}
+    assert {5, 7777} <= found and len(found) < 100
+    rest = without(rows.union(rows), keys, "key")
+    assert rest.columns == rows.columns
+    assert Counter(r["id"] for r in rest.collect()) == {i: 2 for i in range(20000) if i not in (5, 7777)}
+
+
 def test_near_duplicates_around_the_threshold(spark):
     # Made-up families of copies with words changed at random, so that many pairs share
     # shingles and lie just above or below 0.8.
