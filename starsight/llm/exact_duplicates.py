@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsight.llm.tables import placed, spare, stored
+from starsight.llm.tables import placed, spare, stored, without
 
 
 def _blanks_as_spaces(text: Column) -> Column:
@@ -76,8 +76,8 @@ def drop_exact_duplicates(
     """``docs`` without the rows whose text another row already has, all columns intact.
     ``place`` names its rows, such as ``file_place()``; else a numbered copy is stored.
 
-    Only the places of the dropped rows are joined back to the table, so the planner can
-    broadcast them when they are few.
+    Only the places of the dropped rows are joined back to the table, and few of the rows
+    that stay are moved for it.
     """
     row = spare(docs, "row")
     rows = placed(docs, row, place)
@@ -88,4 +88,4 @@ def drop_exact_duplicates(
         .where(F.col("row") != F.col("keep_row"))
         .select(F.col("row").alias(row))
     )
-    return rows.join(stored(dropped, "copies"), row, "left_anti").select(*docs.columns)
+    return without(rows, stored(dropped, "copies"), row).select(*docs.columns)
