@@ -78,15 +78,21 @@ def sales_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
 
 def sales_by_country_and_category(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct orders, units and sales per customer country and product category, over all
-    lines that match a row of both tables."""
+    lines that match a row of both tables.
+
+    Orders are counted apart from the sums, which then need no memory for each order.
+    """
+    groups = _placed(sales, customers, products, "inner").groupBy("country", "category")
+    sums = groups.agg(
+        F.sum(F.col("quantity") * F.col("copies")).alias("total_quantity"),
+        F.sum(F.col("sales_amount") * F.col("copies")).alias("total_sales"),
+    )
+    orders = groups.agg(F.count_distinct("order_number").alias("total_orders"))
+    figures = ["total_orders", "total_quantity", "total_sales"]
     return (
-        _placed(sales, customers, products, "inner")
+        sums.unionByName(orders, allowMissingColumns=True)
         .groupBy("country", "category")
-        .agg(
-            F.count_distinct("order_number").alias("total_orders"),
-            F.sum(F.col("quantity") * F.col("copies")).cast("bigint").alias("total_quantity"),
-            F.sum(F.col("sales_amount") * F.col("copies")).cast("bigint").alias("total_sales"),
-        )
+        .agg(*(F.sum(c).cast("bigint").alias(c) for c in figures))
     )
 
 
