@@ -91,22 +91,25 @@ def sales_by_country_year(sales: DataFrame, customers: DataFrame) -> DataFrame:
 def country_monthly_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Monthly distinct customers, distinct orders, units and sales per customer
     country (dated lines matched to customers), ascending by country (NULL first) and
-    month.  Lines are summed per (customer, month, order) before meeting the customer
-    table, and repeated customer rows multiply the sums."""
-    per_order = (
-        dated(sales)
-        .groupBy("customer_key", month_start(F.col("order_date")).alias("order_month"), "order_number")
-        .agg(F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("sales"))
+    month.
+
+    Lines are summed per (customer, month) before meeting the customer table, and
+    repeated customer rows multiply the sums.  Each of these rows is one customer of the
+    month, so only orders are counted as distinct values, apart from the sums."""
+    lines = dated(sales).withColumn("order_month", month_start(F.col("order_date")))
+    places = customer_copies(customers, "country")
+    months = lines.groupBy("customer_key", "order_month").agg(F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("sales"))
+    buyers = months.join(places, "customer_key").groupBy("country", "order_month").agg(
+        F.count(F.lit(1)).alias("total_customers"),
+        F.sum(times("quantity")).alias("total_quantity"),
+        F.sum(times("sales")).alias("total_sales"),
     )
-    joined = per_order.join(customer_copies(customers, "country"), "customer_key")
+    orders = lines.join(places, "customer_key").groupBy("country", "order_month").agg(F.countDistinct("order_number").alias("total_orders"))
+    figures = ["total_customers", "total_orders", "total_quantity", "total_sales"]
     return (
-        joined.groupBy("country", "order_month")
-        .agg(
-            F.countDistinct("customer_key").alias("total_customers"),
-            F.countDistinct("order_number").alias("total_orders"),
-            F.sum(times("quantity")).cast("bigint").alias("total_quantity"),
-            F.sum(times("sales")).cast("bigint").alias("total_sales"),
-        )
+        buyers.unionByName(orders, allowMissingColumns=True)
+        .groupBy("country", "order_month")
+        .agg(*(F.sum(c).cast("bigint").alias(c) for c in figures))
         .orderBy(F.col("country").asc_nulls_first(), "order_month")
     )
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsight import schema
-from starsight.operators import cube, history, reports
+from starsight.operators import cube, history, reports, segments
 from starsight.plans import update, versions, warehouse
 from tests.fixtures import edge_tables, table
 
@@ -157,3 +157,13 @@ def test_unit_cost_reports_use_figures_that_are_there(spark):
     figures = reports.unit_cost_figures(sales, products)
     for report in (reports.product_report, reports.multi_date_products):
         assert sorted(map(str, report(None, None, figures=figures).collect())) == sorted(map(str, report(sales, products).collect()))
+
+
+def test_orders_are_counted_apart_from_sums(spark):
+    sales, customers, products = edge_tables(spark)
+    monthly = segments.country_monthly_sales(sales, customers)
+    placed = cube.sales_by_country_and_category(sales, customers, products)
+    for result in (monthly, placed):
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        counting = [line for line in plan.splitlines() if "Aggregate" in line and "count(distinct order_number" in line]
+        assert len(counting) == 1 and "sum(" not in counting[0] and "Expand" not in plan
